@@ -21,6 +21,13 @@ SUMMARY_KEYS = [
     "denial_reason_code", "denial_reason_description", "denial_category",
 ]
 
+# Order of a payer's rows for the running denied total. Rows of one month are
+# ordered by their other keys so that the running total is deterministic.
+RUNNING_TOTAL_ORDER = [
+    "denial_month", "denial_reason_code", "denial_reason_description",
+    "denial_category", "payer_name", "payer_type",
+]
+
 DENIAL_SUMMARY_COLUMNS = [
     "denial_summary_id", *SUMMARY_KEYS,
     "denial_count", "affected_claims", "affected_patients",
@@ -80,7 +87,7 @@ def summarize_denials(joined: DataFrame, run_ts: dt.datetime | None = None) -> D
     )
     running = (
         Window.partitionBy("payer_id")
-        .orderBy(*[F.col(c).asc_nulls_last() for c in SUMMARY_KEYS if c != "payer_id"])
+        .orderBy(*[F.col(c).asc_nulls_last() for c in RUNNING_TOTAL_ORDER])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return agg.select(

@@ -17,7 +17,7 @@ from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.aging import age_days, aging_bucket
 from rcmspark.functions.keys import surrogate_key
 from rcmspark.functions.numeric import half_up_ratio, money, pct
-from rcmspark.operators.aging import above_min_balance, with_claim_flags
+from rcmspark.operators.aging import above_min_balance, with_aging, with_claim_flags
 from rcmspark.operators.staging import run_ts_col
 
 AR_GROUP = ["payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order"]
@@ -223,3 +223,37 @@ def patient_open_balance(aged: DataFrame, patients: DataFrame) -> DataFrame:
         F.col("oldest_bucket_order").cast("int").alias("oldest_bucket_order"),
         F.coalesce(F.col("has_patient_record"), F.lit(False)).alias("has_patient_record"),
     )
+
+
+def ar_worklist(aged: DataFrame) -> DataFrame:
+    """Open claims over the last bound or with an open denial, ranked by balance within payer.
+
+    Ranks are positions 1, 2, 3 without gaps: balance descending, then claim
+    id ascending as text.
+    """
+    picked = open_ar(aged).where((F.col("ar_aging_bucket_order") == 4) | F.col("has_open_denial"))
+    w = Window.partitionBy("payer_id").orderBy(F.col("outstanding_balance").desc(), F.col("claim_id").asc())
+    return picked.select(
+        "claim_id", "payer_id", "ar_aging_bucket", "days_outstanding", "outstanding_balance", "has_open_denial",
+        F.row_number().over(w).cast("int").alias("payer_rank"),
+    )
+
+
+def balance_by_bucket(
+    claims: DataFrame,
+    keys: list[str],
+    *,
+    as_of: dt.date,
+    bounds: tuple[int, int, int] = DEFAULTS.bounds,
+    min_balance: Decimal = DEFAULTS.ar_min_balance,
+) -> DataFrame:
+    """Claims above the balance floor aged to ``as_of``: distinct claims and balance per key and bucket.
+
+    The claims need ``claim_id``, ``billed_date``, ``paid_date`` and
+    ``outstanding_balance`` plus the grouping ``keys``.
+    """
+    aged = with_aging(above_min_balance(claims, min_balance), as_of, bounds)
+    return aged.groupBy(*keys, "ar_aging_bucket").agg(
+        F.count_distinct("claim_id").alias("claim_count"),
+        F.sum("outstanding_balance").cast(SUM_TYPE).alias("outstanding_balance"),
+    )

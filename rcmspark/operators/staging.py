@@ -89,10 +89,11 @@ def version_order(columns: list[str]) -> list[Column]:
 
     Latest ``updated_at`` wins and a NULL one loses; ties go to the later
     ``created_at``, then to the remaining columns in output order, each
-    descending with NULLs last. Identical rows tie completely, so an exact
-    repeat of a row counts once.
+    descending with NULLs last (the load stamp is the same on every row and
+    is left out). Identical rows tie completely, so an exact repeat of a row
+    counts once.
     """
-    rest = [c for c in columns if c not in ("claim_id", "updated_at", "created_at")]
+    rest = [c for c in columns if c not in ("claim_id", "updated_at", "created_at", "_loaded_at")]
     return [F.col(c).desc_nulls_last() for c in ["updated_at", "created_at", *rest]]
 
 

@@ -143,3 +143,8 @@ def credit_balance_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         "claim_id", "payer_id", "claim_status_code", "outstanding_balance",
         (-F.col("outstanding_balance")).cast("decimal(14,2)").alias("credit"),
     )
+
+
+def ar_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Open claims over 90 days or with an open denial, ranked by balance within payer."""
+    return receivables.ar_worklist(inputs.aged_claims(spark, data_dir, as_of=as_of))

@@ -46,6 +46,17 @@ RAW_CLAIMS = _schema(
     "payer_type text, plan_name text, created_at ts, updated_at ts"
 )
 
+# Raw claims with the free-text remarks, for jobs that compare whole raw rows.
+RAW_CLAIMS_WITH_REMARKS = _schema(
+    "claim_id id, patient_id id, payer_id id, order_id id,"
+    "service_date date, billed_date date, paid_date date, posted_date date,"
+    "billed_amount money, allowed_amount money, paid_amount money,"
+    "adjustment_amount money, patient_responsibility money,"
+    "claim_status_code text, primary_icd10_code text, procedure_code text,"
+    "revenue_code text, place_of_service_code text, payer_name text,"
+    "payer_type text, plan_name text, created_at ts, updated_at ts, remarks text"
+)
+
 RAW_DENIALS = _schema(
     "denial_id id, claim_id id, patient_id id, payer_id id,"
     "denial_date date, appeal_date date, resolved_date date,"
