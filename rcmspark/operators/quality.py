@@ -83,7 +83,7 @@ def key_collisions(df: DataFrame, table: str, key: str, variant_cols: list[str])
     )
 
 
-def approx_distinct_patients(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patients(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct patients billed per month and payer (HyperLogLog++).
 
     Each group keeps a fixed-size sketch that merges across tasks, so the

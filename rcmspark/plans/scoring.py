@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rcmspark.config import DEFAULTS
 from rcmspark.operators import scoring as ops
 from rcmspark.operators.denials import attach_claim_payer
-from rcmspark.operators.receivables import open_ar
+from rcmspark.operators.aging import above_min_balance, with_claim_flags
 from rcmspark.plans import inputs
 
 
-def denial_risk_score(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
-    """Denial probability of each open claim, learned from which staged claims were denied."""
+def denial_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denial probability of each open claim, learned from which staged claims were denied.
+
+    Open claims are the staged claims that the aging counts as open
+    receivables (balance above the floor, status not closed).
+    """
     claims = inputs.claims(spark, data_dir)
     denials = inputs.denials(spark, data_dir)
-    open_claims = open_ar(inputs.aged_claims(spark, data_dir, as_of=as_of))
+    open_claims = with_claim_flags(above_min_balance(claims)).where("is_open_ar")
     scored, _ = ops.denial_risk(claims, denials, open_claims)
     return scored
 
