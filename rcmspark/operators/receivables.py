@@ -36,11 +36,17 @@ def open_ar(aged: DataFrame) -> DataFrame:
     return aged.where(F.col("is_open_ar"))
 
 
-def ar_by_payer_bucket(open_claims: DataFrame) -> DataFrame:
-    """Open receivables per payer spelling and bucket. Empty buckets give no row."""
+def ar_by_payer_bucket(open_claims: DataFrame, claims_unique: bool = False) -> DataFrame:
+    """Open receivables per payer spelling and bucket. Empty buckets give no row.
+
+    With ``claims_unique`` (one row per claim id, as aged claims built without
+    a patient join are) the distinct claim count is a plain row count, which
+    leaves a single distinct aggregate and so a smaller shuffle.
+    """
     bal = F.col("outstanding_balance")
+    claims = F.count(F.lit(1)) if claims_unique else F.count_distinct("claim_id")
     return open_claims.groupBy(*AR_GROUP).agg(
-        F.count_distinct("claim_id").alias("claim_count"),
+        claims.alias("claim_count"),
         F.count_distinct("patient_id").alias("patient_count"),
         F.sum(bal).cast(SUM_TYPE).alias("balance_sum"),
         F.count(F.lit(1)).alias("row_count"),
@@ -52,13 +58,13 @@ def ar_by_payer_bucket(open_claims: DataFrame) -> DataFrame:
     )
 
 
-def ar_aging_mart(aged: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+def ar_aging_mart(aged: DataFrame, run_ts: dt.datetime | None = None, claims_unique: bool = False) -> DataFrame:
     """Open AR by payer and bucket with totals, shares and open-denial exposure.
 
     ``avg_balance_per_claim`` is the balance sum over the row count, rounded
     once; shares are computed on unrounded sums and rounded half-up last.
     """
-    grouped = ar_by_payer_bucket(open_ar(aged))
+    grouped = ar_by_payer_bucket(open_ar(aged), claims_unique)
     by_payer = Window.partitionBy("payer_id")
     everything = Window.partitionBy()
     bal = F.col("balance_sum")

@@ -42,9 +42,14 @@ def aged_claims(
     as_of: dt.date = DEFAULTS.as_of,
     bounds: tuple[int, int, int] = DEFAULTS.bounds,
     run_ts: dt.datetime | None = None,
-    with_patients: bool = True,
+    with_patients: bool = False,
 ) -> DataFrame:
-    """Claims with aging from the staged claims, denials and patients."""
+    """Claims with aging from the staged claims and denials, and the patients on request.
+
+    Reports that read no patient attribute leave the patient join out: the
+    patient master holds each patient once, so the join changes no row, and
+    skipping it spares a shuffle of every aged claim by patient id.
+    """
     ts = run_ts or default_run_ts(as_of)
     return aging.claims_with_aging(
         claims(spark, data_dir, ts),

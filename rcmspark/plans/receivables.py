@@ -22,15 +22,21 @@ class ReconciliationError(RuntimeError):
 def claims_with_aging(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
                       run_ts: dt.datetime | None = None) -> DataFrame:
     """Per claim above the balance floor: age, bucket, denial history, patient, flags."""
-    return inputs.aged_claims(spark, data_dir, as_of=as_of, run_ts=run_ts)
+    return inputs.aged_claims(spark, data_dir, as_of=as_of, run_ts=run_ts, with_patients=True)
 
 
 def build_ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
                         bounds=DEFAULTS.bounds, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The AR aging mart as a lazy plan, not written."""
+    """The AR aging mart as a lazy plan, not written.
+
+    The mart reads no patient attribute and the patient master holds each
+    patient once, so the patient join cannot change it; the plan leaves the
+    join out, which spares a shuffle of every aged claim by patient id and
+    keeps one row per claim by construction.
+    """
     ts = run_ts or default_run_ts(as_of)
     aged = inputs.aged_claims(spark, data_dir, as_of=as_of, bounds=bounds, run_ts=ts)
-    return receivables.ar_aging_mart(aged, ts)
+    return receivables.ar_aging_mart(aged, ts, claims_unique=True)
 
 
 def ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
