@@ -11,6 +11,7 @@ from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.dates import month_start, week_start
 from rcmspark.functions.keys import surrogate_key
 from rcmspark.functions.numeric import half_up_ratio, pct
+from rcmspark.operators.ranking import rank_within
 from rcmspark.operators.staging import run_ts_col
 
 SUM_TYPE = "decimal(24,2)"
@@ -247,14 +248,13 @@ def appeal_worklist(denials: DataFrame, claims: DataFrame, as_of: dt.date = DEFA
     rank is dense over (denied amount descending, NULLs last; denial id).
     """
     open_rows = denials.where(F.col("is_open")).drop("_loaded_at").distinct()
-    with_payer = attach_claim_payer(open_rows, claims)
-    w = Window.partitionBy("payer_id").orderBy(F.col("denied_amount").desc_nulls_last(), F.col("denial_id").asc())
-    return with_payer.select(
+    with_payer = attach_claim_payer(open_rows, claims).select(
         "denial_id",
         "claim_id",
         "payer_id",
         "denial_reason_code",
         "denied_amount",
         F.datediff(F.lit(as_of), F.col("denial_date")).alias("age_days"),
-        F.dense_rank().over(w).cast("int").alias("payer_rank"),
     )
+    order = [F.col("denied_amount").desc_nulls_last(), F.col("denial_id").asc()]
+    return rank_within(with_payer, ["payer_id"], order, "payer_rank", dense=True)

@@ -18,6 +18,7 @@ from rcmspark.functions.aging import age_days, aging_bucket
 from rcmspark.functions.keys import surrogate_key
 from rcmspark.functions.numeric import half_up_ratio, money, pct
 from rcmspark.operators.aging import above_min_balance, with_aging, with_claim_flags
+from rcmspark.operators.ranking import rank_within
 from rcmspark.operators.staging import run_ts_col
 
 AR_GROUP = ["payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order"]
@@ -235,14 +236,14 @@ def ar_worklist(aged: DataFrame) -> DataFrame:
     """Open claims over the last bound or with an open denial, ranked by balance within payer.
 
     Ranks are positions 1, 2, 3 without gaps: balance descending, then claim
-    id ascending as text.
+    id ascending as text. The ranking splits a payer that holds most of the
+    list across tasks (see :func:`rank_within`).
     """
-    picked = open_ar(aged).where((F.col("ar_aging_bucket_order") == 4) | F.col("has_open_denial"))
-    w = Window.partitionBy("payer_id").orderBy(F.col("outstanding_balance").desc(), F.col("claim_id").asc())
-    return picked.select(
-        "claim_id", "payer_id", "ar_aging_bucket", "days_outstanding", "outstanding_balance", "has_open_denial",
-        F.row_number().over(w).cast("int").alias("payer_rank"),
+    picked = open_ar(aged).where((F.col("ar_aging_bucket_order") == 4) | F.col("has_open_denial")).select(
+        "claim_id", "payer_id", "ar_aging_bucket", "days_outstanding", "outstanding_balance", "has_open_denial"
     )
+    order = [F.col("outstanding_balance").desc(), F.col("claim_id").asc()]
+    return rank_within(picked, ["payer_id"], order, "payer_rank")
 
 
 def balance_by_bucket(

@@ -10,6 +10,7 @@ output), else the SQL warehouse folder.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,17 @@ def write_table(
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{table_root(spark, root)}/{_safe(name)}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once and return a DataFrame that reads the stored copy.
+
+    Uses a reliable checkpoint in the session's checkpoint folder; when the
+    session names none, writes a table under :func:`table_root` instead.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{table_root(spark)}/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
