@@ -41,23 +41,37 @@ def rank_within(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    w = Window.partitionBy(*group, "_slice").orderBy(*order)
-    local = materialize(sliced.withColumn("_local", (F.dense_rank() if dense else F.row_number()).over(w)))
-    sizes = local.groupBy(*group, "_slice").agg(F.max("_local").alias("_size"))
+    keys = [F.col(g) for g in group]
+    ranged = df.repartitionByRange(n, *keys, *order)
+    if dense:
+        sliced = ranged.withColumn("_slice", F.spark_partition_id())
+        w = Window.partitionBy(*group, "_slice").orderBy(*order)
+        local = materialize(sliced.withColumn("_local", F.dense_rank().over(w)))
+        sizes = local.groupBy(*group, "_slice").agg(F.max("_local").alias("_size"), F.lit(0).alias("_first"))
+    else:
+        # Sorting inside each range partition keeps the partitioning, so a row's
+        # position in its partition, minus that of its slice's first row, is its
+        # rank inside the slice without a further shuffle.
+        sliced = (
+            ranged.sortWithinPartitions(*keys, *order)
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id())
+        )
+        local = materialize(sliced)
+        sizes = local.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *[F.col(g).alias(f"_o_{g}") for g in group],
         F.col("_slice").alias("_o_slice"),
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        "_first",
     )
     cond = reduce(
         lambda a, b: a & b,
         [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group] + [F.col("_slice") == F.col("_o_slice")],
     )
     joined = local.join(F.broadcast(offsets), cond, "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_slice", "_local", "_offset", "_o_slice", *[f"_o_{g}" for g in group]
+    local_rank = F.col("_local") if dense else F.col("_pos") - F.col("_first") + 1
+    return joined.withColumn(name, (F.col("_offset") + local_rank).cast("int")).drop(
+        "_slice", "_local", "_pos", "_first", "_offset", "_o_slice", *[f"_o_{g}" for g in group]
     )
