@@ -46,3 +46,11 @@ def merge_claim_versions(stored: DataFrame, batch_raw: DataFrame, run_ts: dt.dat
     current = stored.select(*STAGED_CLAIM_COLUMNS).withColumn("_from_batch", F.lit(0))
     order = [*version_order(STAGED_CLAIM_COLUMNS), F.col("_from_batch").asc()]
     return latest_per_key(current.unionByName(incoming), "claim_id", order).drop("_from_batch")
+
+
+def claim_bucket(buckets: int):
+    """Stable hash bucket of a claim id, the partition column of a mergeable staged table.
+
+    The id is hashed as text, so raw (numeric) and staged (text) ids agree.
+    """
+    return F.pmod(F.xxhash64(F.col("claim_id").cast("string")), F.lit(buckets)).cast("int")

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from rcmspark.config import default_run_ts
 from rcmspark.operators import staging
 from rcmspark.operators.versions import claim_version_history as history
-from rcmspark.operators.versions import merge_claim_versions
+from rcmspark.operators.versions import claim_bucket, merge_claim_versions
 from rcmspark.plans import inputs
 from rcmspark.sources.readers import read_table
 from rcmspark.sources.schemas import RAW_CLAIMS_WITH_REMARKS
-from rcmspark.sources.sinks import write_table
+from rcmspark.sources.sinks import materialize, table_location
+
+# Partition column and default bucket count of a mergeable staged-claims table.
+BUCKET = "claim_bucket"
+DEFAULT_BUCKETS = 64
 
 
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +27,46 @@ def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(raw, inputs.claims(spark, data_dir))
 
 
+def write_staged_claims(staged: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write staged claims partitioned by claim bucket, replacing the table."""
+    staged.withColumn(BUCKET, claim_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def merge_into_staged_claims(spark: SparkSession, path: str, batch_raw: DataFrame, *,
+                             buckets: int = DEFAULT_BUCKETS, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Merge raw claim versions into the bucketed staged table at ``path``; return the table.
+
+    Only the buckets that the batch touches are read (a semi join on the
+    partition column, which Spark prunes at run time) and rewritten (a
+    dynamic partition overwrite); the merged buckets are checkpointed first,
+    so no partition is overwritten while it is being read. Merging the same
+    batch again leaves the table as it is.
+    """
+    batch = batch_raw.where(F.col("claim_id").isNotNull())
+    touched = batch.select(claim_bucket(buckets).alias(BUCKET)).distinct()
+    stored = spark.read.parquet(path)
+    current = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+    merged = merge_claim_versions(current, batch, run_ts).withColumn(BUCKET, claim_bucket(buckets))
+    materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BUCKET
+    ).parquet(path)
+    return spark.read.parquet(path).drop(BUCKET)
+
+
 def upsert_staged_claims(spark: SparkSession, data_dir: str, *, cutoff: dt.datetime = dt.datetime(2024, 7, 1),
-                         root: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+                         root: str | None = None, run_ts: dt.datetime | None = None,
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Stage the versions updated before ``cutoff``, then merge the later versions in.
 
-    The first load is written as ``staged_claims_initial``; the merge reads
-    it and writes ``staged_claims_merged`` (never the table it reads). The
-    result equals staging over all versions, apart from load stamps.
+    The first load is written as the bucketed table ``staged_claims_upsert``;
+    the later versions are merged into it bucket by bucket. The result equals
+    staging over all versions, apart from load stamps.
     """
     raw = read_table(spark, data_dir, "raw_claims")
     first = raw.where(F.col("updated_at").isNull() | (F.col("updated_at") < F.lit(cutoff)))
     batch = raw.where(F.col("updated_at") >= F.lit(cutoff))
     ts = run_ts or default_run_ts()
-    stored = write_table(staging.stage_claims(first, ts), "staged_claims_initial", root=root)
-    merged = write_table(merge_claim_versions(stored, batch, ts + dt.timedelta(days=1)), "staged_claims_merged",
-                         root=root)
+    path = table_location(spark, "staged_claims_upsert", root)
+    write_staged_claims(staging.stage_claims(first, ts), path, buckets)
+    merged = merge_into_staged_claims(spark, path, batch, buckets=buckets, run_ts=ts + dt.timedelta(days=1))
     return merged.drop("_loaded_at")

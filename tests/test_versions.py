@@ -47,3 +47,15 @@ def test_version_history(spark, small_dir):
     assert hist.where("version_count < 1").count() == 0
     joined = hist.join(staged.select("claim_id", "claim_status_code"), "claim_id")
     assert joined.where(~F.col("current_status").eqNullSafe(F.col("claim_status_code"))).count() == 0
+
+
+def test_bucketed_merge_is_repeatable(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_claims")
+    cutoff = dt.datetime(2024, 7, 1)
+    first = raw.where(F.col("updated_at").isNull() | (F.col("updated_at") < cutoff))
+    batch = raw.where(F.col("updated_at") >= cutoff)
+    path = tempfile.mkdtemp(prefix="bucketed-") + "/staged"
+    versions.write_staged_claims(staging.stage_claims(first), path, buckets=8)
+    once = rows(versions.merge_into_staged_claims(spark, path, batch, buckets=8))
+    twice = rows(versions.merge_into_staged_claims(spark, path, batch, buckets=8))
+    assert once == twice == rows(staging.stage_claims(raw))
