@@ -13,19 +13,19 @@ from rcmspark.sources.sinks import write_table
 
 def stage_payments(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Staged cash postings, one per payment id, written as table ``stage_payments``."""
-    return write_table(inputs.payments(spark, data_dir), "stage_payments", root=root)
+    return write_table(inputs.payments(spark, data_dir), "stage_payments", root=root, scope=data_dir)
 
 
 def cash_collections_daily(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Daily cash against expected collections, written as a mart table."""
     mart = ops.cash_collections(inputs.claims(spark, data_dir), "day")
-    return write_table(mart, "cash_collections_daily", root=root)
+    return write_table(mart, "cash_collections_daily", root=root, scope=data_dir)
 
 
 def cash_collections_monthly(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Monthly cash against expected collections, written as a mart table."""
     mart = ops.cash_collections(inputs.claims(spark, data_dir), "month")
-    return write_table(mart, "cash_collections_monthly", root=root)
+    return write_table(mart, "cash_collections_monthly", root=root, scope=data_dir)
 
 
 def cash_postings_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ YEAR_END = dt.date(2024, 12, 31)
 
 def stage_therapies(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Staged therapy episodes, written as table ``stage_therapies``."""
-    return write_table(inputs.therapies(spark, data_dir), "stage_therapies", root=root)
+    return write_table(inputs.therapies(spark, data_dir), "stage_therapies", root=root, scope=data_dir)
 
 
 def _episodes(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:

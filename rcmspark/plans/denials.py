@@ -28,7 +28,7 @@ def denial_summary_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date =
                         run_ts: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Rebuild the denial summary mart table in full and return it as written."""
     mart = build_denial_summary_mart(spark, data_dir, as_of=as_of, lookback_days=lookback_days, run_ts=run_ts)
-    return write_table(mart, "denial_summary_mart", root=root)
+    return write_table(mart, "denial_summary_mart", root=root, scope=data_dir)
 
 
 def denial_summary_lookback_30(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:

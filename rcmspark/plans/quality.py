@@ -118,7 +118,7 @@ def mart_data_tests(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFA
     table ``mart_data_tests`` and returns it. With ``strict`` the run fails
     with :class:`DataTestFailure` when any test fails.
     """
-    results = write_table(data_tests(_tables(spark, data_dir, as_of, marts)), "mart_data_tests", root=root)
+    results = write_table(data_tests(_tables(spark, data_dir, as_of, marts)), "mart_data_tests", root=root, scope=data_dir)
     if strict:
         failed = results.where(~F.col("passed")).count()
         if failed:

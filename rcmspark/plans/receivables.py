@@ -47,7 +47,7 @@ def ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAUL
     Returns the table as read back from storage. Raises
     :class:`ReconciliationError` when some payer's buckets miss its total.
     """
-    mart = write_table(build_ar_aging_mart(spark, data_dir, as_of=as_of, run_ts=run_ts), "ar_aging_mart", root=root)
+    mart = write_table(build_ar_aging_mart(spark, data_dir, as_of=as_of, run_ts=run_ts), "ar_aging_mart", root=root, scope=data_dir)
     if check:
         failures = receivables.reconcile_buckets(mart).first()["failure_count"]
         if failures:
@@ -131,7 +131,7 @@ def stage_patients(spark: SparkSession, data_dir: str, *, publish: bool = True)
 def quarantine_bad_claims(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Raw claim rows dropped by staging for a NULL claim id, written apart."""
     rows = staging.quarantine_claims(read_table(spark, data_dir, "raw_claims"))
-    return write_table(rows, "quarantine_claims", root=root)
+    return write_table(rows, "quarantine_claims", root=root, scope=data_dir)
 
 
 def claims_without_patient(spark: SparkSession, data_dir: str) -> DataFrame:

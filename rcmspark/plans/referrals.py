@@ -14,7 +14,7 @@ from rcmspark.sources.sinks import write_table
 
 def stage_referrals(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Staged referrals, one per referral id, written as table ``stage_referrals``."""
-    return write_table(inputs.referrals(spark, data_dir), "stage_referrals", root=root)
+    return write_table(inputs.referrals(spark, data_dir), "stage_referrals", root=root, scope=data_dir)
 
 
 def referral_to_start(spark: SparkSession, data_dir: str) -> DataFrame:

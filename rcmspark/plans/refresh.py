@@ -14,19 +14,21 @@ from rcmspark.plans.quality import data_tests
 from rcmspark.sources.sinks import write_table
 
 
-def _stage_all(spark: SparkSession, data_dir: str, ts: dt.datetime, root: str | None) -> dict[str, DataFrame]:
+def _stage_all(spark: SparkSession, data_dir: str, ts: dt.datetime, root: str | None,
+               scope: str) -> dict[str, DataFrame]:
     """Write the staged claims, denials and patients and return them as read back."""
     return {
-        "stage_claims": write_table(inputs.claims(spark, data_dir, ts), "stage_claims", root=root),
-        "stage_denials": write_table(inputs.denials(spark, data_dir, ts), "stage_denials", root=root),
-        "stage_patients": write_table(inputs.patients(spark, data_dir), "stage_patients", root=root),
+        "stage_claims": write_table(inputs.claims(spark, data_dir, ts), "stage_claims", root=root, scope=scope),
+        "stage_denials": write_table(inputs.denials(spark, data_dir, ts), "stage_denials", root=root, scope=scope),
+        "stage_patients": write_table(inputs.patients(spark, data_dir), "stage_patients", root=root, scope=scope),
     }
 
 
 def publish_staging(spark: SparkSession, data_dir: str, *, root: str | None = None,
                     run_ts: dt.datetime | None = None) -> DataFrame:
     """Publish staged claims, denials and patients as tables and views; report their sizes."""
-    staged = _stage_all(spark, data_dir, run_ts or default_run_ts(), root)
+    scope = f"{data_dir.rstrip('/')}#published"
+    staged = _stage_all(spark, data_dir, run_ts or default_run_ts(), root, scope)
     rows = [(name, df.count(), len(df.columns)) for name, df in staged.items()]
     return spark.createDataFrame(rows, "object_name string, row_count bigint, column_count int")
 
@@ -41,18 +43,20 @@ def refresh_revenue_cycle(spark: SparkSession, data_dir: str, *, as_of: dt.date
     rerun writes identical tables.
     """
     ts = run_ts or default_run_ts(as_of)
-    staged = _stage_all(spark, data_dir, ts, root)
+    scope = f"{data_dir.rstrip('/')}#nightly"
+    staged = _stage_all(spark, data_dir, ts, root, scope)
     aged = aging.claims_with_aging(
         staged["stage_claims"], staged["stage_denials"], staged["stage_patients"], as_of=as_of, run_ts=ts
     )
-    ar_mart = write_table(receivables.ar_aging_mart(aged, ts), "ar_aging_mart", root=root)
+    ar_mart = write_table(receivables.ar_aging_mart(aged, ts), "ar_aging_mart", root=root, scope=scope)
     denial_mart = write_table(
         denials.denial_summary(staged["stage_denials"], staged["stage_claims"], as_of=as_of, run_ts=ts),
         "denial_summary_mart",
         root=root,
+        scope=scope,
     )
     tables = {**staged, "ar_aging_mart": ar_mart, "denial_summary_mart": denial_mart}
-    tests = write_table(data_tests(tables), "mart_data_tests", root=root)
+    tests = write_table(data_tests(tables), "mart_data_tests", root=root, scope=scope)
     failed = tests.where(~F.col("passed")).count()
     rows = [(name, tables[name].count(), failed) for name in
             ("stage_claims", "stage_denials", "stage_patients", "ar_aging_mart", "denial_summary_mart")]

@@ -66,7 +66,7 @@ def upsert_staged_claims(spark: SparkSession, data_dir: str, *, cutoff: dt.datet
     first = raw.where(F.col("updated_at").isNull() | (F.col("updated_at") < F.lit(cutoff)))
     batch = raw.where(F.col("updated_at") >= F.lit(cutoff))
     ts = run_ts or default_run_ts()
-    path = table_location(spark, "staged_claims_upsert", root)
+    path = table_location(spark, "staged_claims_upsert", root, scope=data_dir)
     write_staged_claims(staging.stage_claims(first, ts), path, buckets)
     merged = merge_into_staged_claims(spark, path, batch, buckets=buckets, run_ts=ts + dt.timedelta(days=1))
     return merged.drop("_loaded_at")

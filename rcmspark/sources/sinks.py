@@ -9,6 +9,8 @@ output), else the SQL warehouse folder.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import re
 import uuid
 
@@ -39,21 +41,34 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def scope_folder(scope: str) -> str:
+    """Folder name for tables built from one source: its base name and a short hash."""
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(scope.rstrip("/#")) or "data")
+    return f"{base}-{hashlib.sha1(scope.encode()).hexdigest()[:10]}"
+
+
 def write_table(
     df: DataFrame,
     name: str,
     *,
     root: str | None = None,
+    scope: str | None = None,
     view: bool = True,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Replace table ``name`` in full and return it as read back from storage.
 
-    The write is an overwrite of the whole table folder, so the caller must
-    never pass a DataFrame that reads the same table.
+    ``scope`` (usually the source folder) keeps the tables built from
+    different sources, or by different runs such as the nightly refresh,
+    in separate folders. The write is an overwrite of the whole table
+    folder, so the caller must never pass a DataFrame that reads the same
+    table.
     """
     spark = df.sparkSession
-    path = f"{table_root(spark, root)}/{_safe(name)}"
+    base = table_root(spark, root)
+    if scope:
+        base = f"{base}/{scope_folder(scope)}"
+    path = f"{base}/{_safe(name)}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,8 +81,12 @@ def write_table(
     return out
 
 
-def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{table_root(spark, root)}/{_safe(name)}"
+def table_location(spark: SparkSession, name: str, root: str | None = None, scope: str | None = None) -> str:
+    """Where :func:`write_table` puts table ``name``."""
+    base = table_root(spark, root)
+    if scope:
+        base = f"{base}/{scope_folder(scope)}"
+    return f"{base}/{_safe(name)}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

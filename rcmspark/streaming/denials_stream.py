@@ -61,9 +61,11 @@ def stream_denial_summary(spark: SparkSession, data_dir: str, *, as_of: dt.date
                           lookback_days: int = DEFAULTS.denial_lookback_days, root: str | None = None,
                           timeout: dt.timedelta | None = None) -> DataFrame:
     """Stream the raw denials of ``data_dir`` against staged claims; return the summary table."""
-    claims = write_table(inputs.claims(spark, data_dir), "stream_static_claims", root=root, view=False)
+    claims = write_table(
+        inputs.claims(spark, data_dir), "stream_static_claims", root=root, scope=data_dir, view=False
+    )
     source = table_path(data_dir, "raw_denials").replace(".parquet", "*.parquet")
     query, sink = start(spark, source, claims, as_of=as_of, lookback_days=lookback_days, root=root)
     query.awaitTermination(timeout.total_seconds() if timeout else None)
     summary = summary_from_sink(spark, sink, claims, as_of)
-    return write_table(summary, "denial_summary_streamed", root=root).drop("refreshed_at")
+    return write_table(summary, "denial_summary_streamed", root=root, scope=data_dir).drop("refreshed_at")
