@@ -49,17 +49,20 @@ def with_aging(
     claims: DataFrame, as_of: dt.date, bounds: tuple[int, int, int] = DEFAULTS.bounds
 ) -> DataFrame:
     """Add ``days_outstanding`` (to paid date, else as-of), bucket label and order."""
-    aged = claims.withColumn("days_outstanding", age_days("billed_date", "paid_date", as_of))
+    aged = claims.select("*", age_days("billed_date", "paid_date", as_of).alias("days_outstanding"))
     label, order = aging_bucket("days_outstanding", bounds)
-    return aged.withColumn("ar_aging_bucket", label).withColumn("ar_aging_bucket_order", order)
+    return aged.select("*", label.alias("ar_aging_bucket"), order.alias("ar_aging_bucket_order"))
 
 
 def with_claim_flags(claims: DataFrame) -> DataFrame:
     """``is_paid`` and ``is_open_ar``; a NULL status makes ``is_open_ar`` false."""
     status = F.col("claim_status_code")
-    return claims.withColumn("is_paid", F.coalesce(status == "PAID", F.lit(False))).withColumn(
-        "is_open_ar",
-        F.coalesce((F.col("outstanding_balance") > 0) & ~status.isin(*CLOSED_CLAIM_STATUSES), F.lit(False)),
+    return claims.select(
+        "*",
+        F.coalesce(status == "PAID", F.lit(False)).alias("is_paid"),
+        F.coalesce((F.col("outstanding_balance") > 0) & ~status.isin(*CLOSED_CLAIM_STATUSES), F.lit(False)).alias(
+            "is_open_ar"
+        ),
     )
 
 
@@ -86,8 +89,8 @@ def claims_with_aging(
     if patients is not None:
         joined = joined.join(patients.select("patient_id", "patient_name", "date_of_birth"), "patient_id", "left")
     else:
-        joined = joined.withColumn("patient_name", F.lit(None).cast("string")).withColumn(
-            "date_of_birth", F.lit(None).cast("date")
+        joined = joined.select(
+            "*", F.lit(None).cast("string").alias("patient_name"), F.lit(None).cast("date").alias("date_of_birth")
         )
     total = F.coalesce(F.col("total_denials"), F.lit(0).cast("bigint"))
     return joined.select(

@@ -69,8 +69,10 @@ def ar_aging_mart(aged: DataFrame, run_ts: dt.datetime | None = None, claims_uni
     by_payer = Window.partitionBy("payer_id")
     everything = Window.partitionBy()
     bal = F.col("balance_sum")
-    with_totals = grouped.withColumn("payer_total_ar", F.sum(bal).over(by_payer).cast(SUM_TYPE)).withColumn(
-        "grand_total_ar", F.sum(bal).over(everything).cast(SUM_TYPE)
+    with_totals = grouped.select(
+        "*",
+        F.sum(bal).over(by_payer).cast(SUM_TYPE).alias("payer_total_ar"),
+        F.sum(bal).over(everything).cast(SUM_TYPE).alias("grand_total_ar"),
     )
     return with_totals.select(
         surrogate_key("payer_id", "ar_aging_bucket").alias("aging_id"),
@@ -78,12 +80,12 @@ def ar_aging_mart(aged: DataFrame, run_ts: dt.datetime | None = None, claims_uni
         "claim_count",
         "patient_count",
         money(bal).cast(SUM_TYPE).alias("outstanding_balance"),
-        half_up_ratio(bal, "row_count", out_type=SUM_TYPE).alias("avg_balance_per_claim"),
+        half_up_ratio("balance_sum", "row_count", out_type=SUM_TYPE).alias("avg_balance_per_claim"),
         money("total_billed").cast(SUM_TYPE).alias("total_billed"),
         money("payer_total_ar").cast(SUM_TYPE).alias("payer_total_ar"),
         money("grand_total_ar").cast(SUM_TYPE).alias("grand_total_ar"),
-        pct(bal, "payer_total_ar").alias("pct_of_payer_ar"),
-        pct(bal, "grand_total_ar").alias("pct_of_total_ar"),
+        pct("balance_sum", "payer_total_ar").alias("pct_of_payer_ar"),
+        pct("balance_sum", "grand_total_ar").alias("pct_of_total_ar"),
         "claims_with_open_denial",
         money("balance_with_open_denial").cast(SUM_TYPE).alias("balance_with_open_denial"),
         pct("claims_with_open_denial", "claim_count").alias("open_denial_rate_pct"),

@@ -79,9 +79,8 @@ def typed_claims(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame
         F.col("created_at").cast("timestamp_ntz").alias("created_at"),
         F.col("updated_at").cast("timestamp_ntz").alias("updated_at"),
     )
-    return typed.withColumn("outstanding_balance", outstanding_balance()).withColumn(
-        "_loaded_at", run_ts_col(run_ts)
-    ).select(*STAGED_CLAIM_COLUMNS)
+    extra = {"outstanding_balance": outstanding_balance(), "_loaded_at": run_ts_col(run_ts)}
+    return typed.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in STAGED_CLAIM_COLUMNS])
 
 
 def version_order(columns: list[str]) -> list[Column]:
@@ -104,7 +103,8 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     shuffle, so each task forwards at most one row per key.
     """
     w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    ranked = df.select("*", F.row_number().over(w).alias("_rank"))
+    return ranked.where(F.col("_rank") == 1).select(*df.columns)
 
 
 def stage_claims(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

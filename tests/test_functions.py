@@ -86,3 +86,21 @@ def test_week_starts_monday(spark):
 def test_month_ends():
     ends = month_ends(dt.date(2024, 1, 1), dt.date(2024, 12, 1))
     assert ends[0] == dt.date(2024, 1, 31) and ends[1] == dt.date(2024, 2, 29) and len(ends) == 12
+
+
+def test_ratio_paths_agree(spark):
+    # Made-up amounts: signs, zero, and large denominators where decimal division rounds its last digit.
+    rows = [(Decimal(n), Decimal(d)) for n, d in [
+        ("23.00", "160.00"), ("-5.00", "3.00"), ("1.00", "0.00"), ("0.00", "7.00"),
+        ("123456.78", "98765432.10"), ("333333.33", "-99999999.99"), ("12.34", "1234567.89"),
+    ]]
+    df = spark.createDataFrame(rows, "n decimal(24,2), d decimal(24,2)")
+    for factor, scale in ((100, 2), (1, 2), (1, 6)):
+        by_name = half_up_ratio("n", "d", factor=factor, scale=scale)
+        by_col = half_up_ratio(F.col("n"), F.col("d"), factor=factor, scale=scale)
+        got = df.select(by_name.alias("a"), by_col.alias("b"), "n", "d").collect()
+        for r in got:
+            assert r["a"] == r["b"]
+            if r["d"] != 0:
+                exact = (Decimal(factor) * r["n"] / r["d"]).quantize(Decimal(1).scaleb(-scale), rounding="ROUND_HALF_UP")
+                assert r["a"] == exact, (r, exact)
