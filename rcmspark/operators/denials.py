@@ -258,3 +258,18 @@ def appeal_worklist(denials: DataFrame, claims: DataFrame, as_of: dt.date = DEFA
     )
     order = [F.col("denied_amount").desc_nulls_last(), F.col("denial_id").asc()]
     return rank_within(with_payer, ["payer_id"], order, "payer_rank", dense=True)
+
+
+def denial_rate_by_month(claims: DataFrame, denials: DataFrame) -> DataFrame:
+    """Per billing month and claim payer: claims billed, claims denied at least once, and the rate."""
+    flagged = (
+        claims.where(F.col("billed_date").isNotNull())
+        .select("claim_id", "payer_id", month_start("billed_date").alias("billing_month"))
+        .join(denied_claims(denials).withColumn("_denied", F.lit(1)), "claim_id", "left")
+    )
+    agg = flagged.groupBy("billing_month", "payer_id").agg(
+        F.count_distinct("claim_id").alias("claims"),
+        F.count_distinct(F.when(F.col("_denied") == 1, F.col("claim_id"))).alias("denied_claims"),
+    )
+    return agg.select("billing_month", "payer_id", "claims", "denied_claims",
+                      pct("denied_claims", "claims").alias("denial_rate_pct"))

@@ -266,3 +266,29 @@ def balance_by_bucket(
         F.count_distinct("claim_id").alias("claim_count"),
         F.sum("outstanding_balance").cast(SUM_TYPE).alias("outstanding_balance"),
     )
+
+
+def days_in_ar(aged: DataFrame, claims: DataFrame, as_of: dt.date, window_days: int = 90) -> DataFrame:
+    """Days in A/R per payer: open AR over the average daily billing of the trailing window.
+
+    Billing counts claims billed in the ``window_days`` days before the as-of
+    date. Open AR and recent billing are combined by a union and one
+    aggregation, so payers with only one of the two keep a row.
+    """
+    start = as_of - dt.timedelta(days=window_days)
+    zero = F.lit(0).cast("decimal(14,2)")
+    ar = open_ar(aged).select("payer_id", F.col("outstanding_balance").alias("ar"), zero.alias("billed"))
+    recent = claims.where((F.col("billed_date") >= F.lit(start)) & (F.col("billed_date") < F.lit(as_of))).select(
+        "payer_id", zero.alias("ar"), F.coalesce(F.col("billed_amount"), F.lit(0)).cast("decimal(14,2)").alias("billed")
+    )
+    per_payer = ar.unionByName(recent).groupBy("payer_id").agg(
+        F.sum("ar").cast(SUM_TYPE).alias("open_ar"),
+        F.sum("billed").cast(SUM_TYPE).alias("billed_in_window"),
+    )
+    return per_payer.select(
+        "payer_id",
+        "open_ar",
+        "billed_in_window",
+        half_up_ratio("billed_in_window", F.lit(window_days), out_type=SUM_TYPE).alias("avg_daily_billed"),
+        half_up_ratio("open_ar", "billed_in_window", factor=window_days, out_type="decimal(12,2)").alias("days_in_ar"),
+    )

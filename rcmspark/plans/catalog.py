@@ -36,12 +36,14 @@ JOBS: dict[str, Job] = {
     "patient_open_balance": receivables.patient_open_balance,
     "claims_without_patient": receivables.claims_without_patient,
     "credit_balance_claims": receivables.credit_balance_claims,
+    "days_in_ar_by_payer": receivables.days_in_ar_by_payer,
     "denial_summary_mart": denials.denial_summary_mart,
     "denial_summary_lookback_30": denials.denial_summary_lookback_30,
     "denial_history_per_claim": denials.denial_history_per_claim,
     "denial_rate_by_payer": denials.denial_rate_by_payer,
     "denial_rate_by_service_line": denials.denial_rate_by_service_line,
     "denial_rate_by_reason": denials.denial_rate_by_reason,
+    "denial_rate_by_month": denials.denial_rate_by_month,
     "denial_weekly_trend": denials.denial_weekly_trend,
     "recovery_by_category": denials.recovery_by_category,
     "days_to_resolve_percentiles": denials.days_to_resolve_percentiles,

@@ -86,3 +86,8 @@ def orphan_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 def appeal_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Open denials ranked by denied amount within each claim payer."""
     return ops.appeal_worklist(inputs.denials(spark, data_dir), inputs.claims(spark, data_dir), as_of)
+
+
+def denial_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of billed claims denied at least once, per claim payer."""
+    return ops.denial_rate_by_month(inputs.claims(spark, data_dir), inputs.denials(spark, data_dir))

@@ -154,3 +154,10 @@ def credit_balance_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def ar_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Open claims over 90 days or with an open denial, ranked by balance within payer."""
     return receivables.ar_worklist(inputs.aged_claims(spark, data_dir, as_of=as_of))
+
+
+def days_in_ar_by_payer(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
+                        window_days: int = 90) -> DataFrame:
+    """Days in A/R per payer: open AR over average daily billing in the trailing window."""
+    aged = inputs.aged_claims(spark, data_dir, as_of=as_of)
+    return receivables.days_in_ar(aged, inputs.claims(spark, data_dir), as_of, window_days)
