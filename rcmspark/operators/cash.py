@@ -26,6 +26,7 @@ def cash_collections(claims: DataFrame, period: str = "day",
     Expected is allowed amount minus patient responsibility (NULL as 0); the
     variance percentage is rounded half-up and flagged beyond the threshold.
     Current claim versions only, so a correction moves cash between periods.
+    Staged claims hold one row per claim id, so the claim count is a row count.
     """
     if period not in ("day", "month"):
         raise ValueError("period must be 'day' or 'month'")
@@ -36,7 +37,7 @@ def cash_collections(claims: DataFrame, period: str = "day",
         .withColumn(key, when)
         .groupBy(key)
         .agg(
-            F.count_distinct("claim_id").alias("claims"),
+            F.count(F.lit(1)).alias("claims"),
             F.sum("paid_amount").cast(SUM_TYPE).alias("cash"),
             F.sum(_zero("allowed_amount") - _zero("patient_responsibility")).cast(SUM_TYPE).alias("expected"),
         )
@@ -110,14 +111,15 @@ def payer_mix_monthly(claims: DataFrame) -> DataFrame:
     """Billed amount per month and payer type, with its share of the month.
 
     The month total is a window over the aggregated rows (a handful per
-    month), never over claims.
+    month), never over claims. Staged claims hold one row per claim id, so
+    the claim count is a row count.
     """
     agg = (
         claims.where(F.col("billed_date").isNotNull())
         .withColumn("billing_month", month_start("billed_date"))
         .groupBy("billing_month", "payer_type")
         .agg(
-            F.count_distinct("claim_id").alias("claims"),
+            F.count(F.lit(1)).alias("claims"),
             F.coalesce(F.sum("billed_amount"), F.lit(0)).cast(SUM_TYPE).alias("billed"),
         )
     )

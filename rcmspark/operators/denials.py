@@ -136,14 +136,16 @@ def denial_rate_by(claims: DataFrame, denials: DataFrame, by: str) -> DataFrame:
 
     Denials are reduced to distinct claim ids before the join, so the join
     neither fans out nor carries denial columns; denials of unknown claims
-    find no partner and drop out.
+    find no partner and drop out. Staged claims hold one row per claim id,
+    so after this one-to-one join the distinct counts are plain counts,
+    which aggregate map-side without a shuffle per claim id.
     """
     flagged = claims.select("claim_id", by).join(
         denied_claims(denials).withColumn("_denied", F.lit(1)), "claim_id", "left"
     )
     agg = flagged.groupBy(by).agg(
-        F.count_distinct("claim_id").alias("claims"),
-        F.count_distinct(F.when(F.col("_denied") == 1, F.col("claim_id"))).alias("denied_claims"),
+        F.count(F.lit(1)).alias("claims"),
+        F.count("_denied").alias("denied_claims"),
     )
     return agg.select(by, "claims", "denied_claims", pct("denied_claims", "claims").alias("denial_rate_pct"))
 
@@ -158,7 +160,7 @@ def denial_rate_by_reason(claims: DataFrame, denials: DataFrame) -> DataFrame:
     staged_ids = claims.select("claim_id")
     matched = denials.select("claim_id", "denial_reason_code").join(staged_ids, "claim_id", "left_semi")
     per_reason = matched.groupBy("denial_reason_code").agg(F.count_distinct("claim_id").alias("denied_claims"))
-    total = staged_ids.agg(F.count_distinct("claim_id").alias("_claims")).withColumn("_k", F.lit(1))
+    total = staged_ids.agg(F.count(F.lit(1)).alias("_claims")).withColumn("_k", F.lit(1))
     out = per_reason.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k", "inner")
     return out.select("denial_reason_code", "denied_claims", pct("denied_claims", "_claims").alias("denial_rate_pct"))
 
@@ -261,15 +263,18 @@ def appeal_worklist(denials: DataFrame, claims: DataFrame, as_of: dt.date = DEFA
 
 
 def denial_rate_by_month(claims: DataFrame, denials: DataFrame) -> DataFrame:
-    """Per billing month and claim payer: claims billed, claims denied at least once, and the rate."""
+    """Per billing month and claim payer: claims billed, claims denied at least once, and the rate.
+
+    As in :func:`denial_rate_by`, one staged row per claim makes the counts plain counts.
+    """
     flagged = (
         claims.where(F.col("billed_date").isNotNull())
         .select("claim_id", "payer_id", month_start("billed_date").alias("billing_month"))
         .join(denied_claims(denials).withColumn("_denied", F.lit(1)), "claim_id", "left")
     )
     agg = flagged.groupBy("billing_month", "payer_id").agg(
-        F.count_distinct("claim_id").alias("claims"),
-        F.count_distinct(F.when(F.col("_denied") == 1, F.col("claim_id"))).alias("denied_claims"),
+        F.count(F.lit(1)).alias("claims"),
+        F.count("_denied").alias("denied_claims"),
     )
     return agg.select("billing_month", "payer_id", "claims", "denied_claims",
                       pct("denied_claims", "claims").alias("denial_rate_pct"))
