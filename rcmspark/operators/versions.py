@@ -16,9 +16,14 @@ def claim_version_history(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
     Exact repeats are removed first (a partial aggregate on the whole row),
     then versions are summarised per claim and joined to the version staging
-    keeps, which is already partitioned by claim id.
+    keeps, which is already partitioned by claim id. Long free-text columns
+    (``remarks``) take part in the comparison through their SHA-256 digest,
+    so the shuffle carries 32 bytes instead of the text.
     """
-    versions = raw.where(F.col("claim_id").isNotNull()).dropDuplicates()
+    rows = raw.where(F.col("claim_id").isNotNull())
+    if "remarks" in rows.columns:
+        rows = rows.withColumn("remarks", F.sha2(F.col("remarks"), 256))
+    versions = rows.dropDuplicates()
     status = normalize_code("claim_status_code")
     summary = versions.groupBy(F.col("claim_id").cast("string").alias("claim_id")).agg(
         F.count(F.lit(1)).alias("version_count"),
