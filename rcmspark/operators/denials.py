@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.dates import month_start, week_start
-from rcmspark.functions.keys import surrogate_key
 from rcmspark.functions.numeric import half_up_ratio, pct
+from rcmspark.operators.metrics import (
+    with_days_to_resolve,
+    with_percentage,
+    with_run_timestamp,
+    with_running_total,
+    with_surrogate_key,
+)
 from rcmspark.operators.ranking import rank_within
-from rcmspark.operators.staging import run_ts_col
 
 SUM_TYPE = "decimal(24,2)"
 AVG_TYPE = "decimal(20,6)"
@@ -67,14 +72,14 @@ def denial_summary(
 ) -> DataFrame:
     """Recent denials by month, claim payer and reason, with rates and a running total."""
     recent = within_lookback(denials, "denial_date", as_of, lookback_days)
-    joined = attach_claim_payer(recent, claims).withColumn("denial_month", month_start("denial_date"))
+    joined = attach_claim_payer(recent, claims).select("*", month_start("denial_date").alias("denial_month"))
     return summarize_denials(joined, run_ts=run_ts or default_run_ts(as_of))
 
 
 def summarize_denials(joined: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Group payer-attached denials on the seven summary keys and finish the mart."""
-    days = F.datediff("resolved_date", "denial_date")
-    agg = joined.groupBy(*SUMMARY_KEYS).agg(
+    days = F.col("days_to_resolve")
+    agg = with_days_to_resolve(joined).groupBy(*SUMMARY_KEYS).agg(
         F.count_distinct("denial_id").alias("denial_count"),
         F.count_distinct("claim_id").alias("affected_claims"),
         F.count_distinct("patient_id").alias("affected_patients"),
@@ -86,28 +91,17 @@ def summarize_denials(joined: DataFrame, run_ts: dt.datetime | None = None) -> D
         F.sum(F.when(F.col("resolved_date").isNotNull(), days)).alias("_days_sum"),
         F.count(F.when(F.col("resolved_date").isNotNull(), days)).alias("_days_n"),
     )
-    running = (
-        Window.partitionBy("payer_id")
-        .orderBy(*[F.col(c).asc_nulls_last() for c in RUNNING_TOTAL_ORDER])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return agg.select(
-        surrogate_key("denial_month", "payer_id", "denial_reason_code").alias("denial_summary_id"),
-        *SUMMARY_KEYS,
-        "denial_count",
-        "affected_claims",
-        "affected_patients",
-        "total_denied_amount",
+    t = agg.select(
+        "*",
         half_up_ratio("total_denied_amount", "_denied_n", scale=6, out_type=AVG_TYPE).alias("avg_denied_amount"),
-        "total_recovered_amount",
-        "recovered_count",
-        "open_count",
-        pct("recovered_count", "denial_count").alias("recovery_rate_pct"),
-        pct("total_recovered_amount", "total_denied_amount").alias("recovery_dollar_rate_pct"),
         half_up_ratio("_days_sum", "_days_n", scale=6, out_type=AVG_TYPE).alias("avg_days_to_resolve"),
-        F.sum("total_denied_amount").over(running).cast(SUM_TYPE).alias("cumulative_denied_by_payer"),
-        run_ts_col(run_ts).alias("refreshed_at"),
     )
+    t = with_percentage(t, "recovery_rate_pct", "recovered_count", "denial_count")
+    t = with_percentage(t, "recovery_dollar_rate_pct", "total_recovered_amount", "total_denied_amount")
+    order = [F.col(c).asc_nulls_last() for c in RUNNING_TOTAL_ORDER]
+    t = with_running_total(t, "cumulative_denied_by_payer", "total_denied_amount", ["payer_id"], order)
+    t = with_surrogate_key(t, "denial_summary_id", ["denial_month", "payer_id", "denial_reason_code"])
+    return with_run_timestamp(t, "refreshed_at", run_ts).select(*DENIAL_SUMMARY_COLUMNS)
 
 
 def reduced_denial_summary(

@@ -13,13 +13,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rcmspark.config import DEFAULTS, default_run_ts
+from rcmspark.config import DEFAULTS
 from rcmspark.functions.aging import age_days, aging_bucket
-from rcmspark.functions.keys import surrogate_key
-from rcmspark.functions.numeric import half_up_ratio, money, pct
+from rcmspark.functions.numeric import half_up_ratio, pct
 from rcmspark.operators.aging import above_min_balance, with_aging, with_claim_flags
+from rcmspark.operators.metrics import (
+    round_money,
+    with_grand_total,
+    with_group_total,
+    with_percentage,
+    with_run_timestamp,
+    with_shares,
+    with_surrogate_key,
+)
 from rcmspark.operators.ranking import rank_within
-from rcmspark.operators.staging import run_ts_col
 
 AR_GROUP = ["payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order"]
 SUM_TYPE = "decimal(24,2)"
@@ -66,31 +73,19 @@ def ar_aging_mart(aged: DataFrame, run_ts: dt.datetime | None = None, claims_uni
     once; shares are computed on unrounded sums and rounded half-up last.
     """
     grouped = ar_by_payer_bucket(open_ar(aged), claims_unique)
-    by_payer = Window.partitionBy("payer_id")
-    everything = Window.partitionBy()
-    bal = F.col("balance_sum")
-    with_totals = grouped.select(
+    t = with_group_total(grouped, "payer_total_ar", "balance_sum", ["payer_id"])
+    t = with_grand_total(t, "grand_total_ar", "balance_sum")
+    t = with_shares(t, "balance_sum", {"pct_of_payer_ar": "payer_total_ar", "pct_of_total_ar": "grand_total_ar"})
+    t = with_percentage(t, "open_denial_rate_pct", "claims_with_open_denial", "claim_count")
+    t = t.select(
         "*",
-        F.sum(bal).over(by_payer).cast(SUM_TYPE).alias("payer_total_ar"),
-        F.sum(bal).over(everything).cast(SUM_TYPE).alias("grand_total_ar"),
-    )
-    return with_totals.select(
-        surrogate_key("payer_id", "ar_aging_bucket").alias("aging_id"),
-        *AR_GROUP,
-        "claim_count",
-        "patient_count",
-        money(bal).cast(SUM_TYPE).alias("outstanding_balance"),
+        F.col("balance_sum").alias("outstanding_balance"),
         half_up_ratio("balance_sum", "row_count", out_type=SUM_TYPE).alias("avg_balance_per_claim"),
-        money("total_billed").cast(SUM_TYPE).alias("total_billed"),
-        money("payer_total_ar").cast(SUM_TYPE).alias("payer_total_ar"),
-        money("grand_total_ar").cast(SUM_TYPE).alias("grand_total_ar"),
-        pct("balance_sum", "payer_total_ar").alias("pct_of_payer_ar"),
-        pct("balance_sum", "grand_total_ar").alias("pct_of_total_ar"),
-        "claims_with_open_denial",
-        money("balance_with_open_denial").cast(SUM_TYPE).alias("balance_with_open_denial"),
-        pct("claims_with_open_denial", "claim_count").alias("open_denial_rate_pct"),
-        run_ts_col(run_ts or default_run_ts()).alias("refreshed_at"),
     )
+    t = round_money(t, ["outstanding_balance", "total_billed", "payer_total_ar", "grand_total_ar",
+                        "balance_with_open_denial"])
+    t = with_surrogate_key(t, "aging_id", ["payer_id", "ar_aging_bucket"])
+    return with_run_timestamp(t, "refreshed_at", run_ts).select(*AR_MART_COLUMNS)
 
 
 def ar_aging_by_bounds(aged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rcmspark.config import default_run_ts
-from rcmspark.functions.text import normalize_code, trim_spaces
+from rcmspark.operators.cleaning import conform, drop_null_keys, normalize_text, stage_table
 
 MONEY = "decimal(12,2)"
 
@@ -55,30 +55,33 @@ def outstanding_balance(billed="billed_amount", paid="paid_amount", adjusted="ad
     ).cast("decimal(14,2)")
 
 
+# Raw claim columns as staged, in output order (the diagnosis code is renamed).
+CLAIM_SCHEMA = {
+    "claim_id": "string", "patient_id": "string", "payer_id": "string", "order_id": "string",
+    "service_date": "date", "billed_date": "date", "paid_date": "date", "posted_date": "date",
+    "billed_amount": MONEY, "allowed_amount": MONEY, "paid_amount": MONEY, "adjustment_amount": MONEY,
+    "patient_responsibility": MONEY,
+    "claim_status_code": "string", "primary_diagnosis_code": "string", "procedure_code": "string",
+    "revenue_code": "string", "place_of_service_code": "string",
+    "payer_name": "string", "payer_type": "string", "plan_name": "string",
+    "created_at": "timestamp_ntz", "updated_at": "timestamp_ntz",
+}
+CLAIM_CODES = [
+    "claim_status_code", "primary_diagnosis_code", "procedure_code", "revenue_code",
+    "place_of_service_code", "payer_type",
+]
+CLAIM_LABELS = ["payer_name", "plan_name"]
+
+
+def with_outstanding_balance(claims: DataFrame) -> DataFrame:
+    """Add ``outstanding_balance``: billed minus paid minus adjustment, NULLs as 0."""
+    return claims.select("*", outstanding_balance().alias("outstanding_balance"))
+
+
 def typed_claims(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Every raw claim version with a key, typed and normalised, before version choice."""
-    c = raw.where(F.col("claim_id").isNotNull())
-    typed = c.select(
-        id_text("claim_id"),
-        id_text("patient_id"),
-        id_text("payer_id"),
-        id_text("order_id"),
-        *[F.col(n).cast("date").alias(n) for n in ("service_date", "billed_date", "paid_date", "posted_date")],
-        *[
-            F.col(n).cast(MONEY).alias(n)
-            for n in ("billed_amount", "allowed_amount", "paid_amount", "adjustment_amount", "patient_responsibility")
-        ],
-        normalize_code("claim_status_code").alias("claim_status_code"),
-        normalize_code("primary_icd10_code").alias("primary_diagnosis_code"),
-        normalize_code("procedure_code").alias("procedure_code"),
-        normalize_code("revenue_code").alias("revenue_code"),
-        normalize_code("place_of_service_code").alias("place_of_service_code"),
-        trim_spaces("payer_name").alias("payer_name"),
-        normalize_code("payer_type").alias("payer_type"),
-        trim_spaces("plan_name").alias("plan_name"),
-        F.col("created_at").cast("timestamp_ntz").alias("created_at"),
-        F.col("updated_at").cast("timestamp_ntz").alias("updated_at"),
-    )
+    conformed = conform(drop_null_keys(raw, "claim_id"), CLAIM_SCHEMA, {"primary_icd10_code": "primary_diagnosis_code"})
+    typed = normalize_text(conformed, CLAIM_CODES, CLAIM_LABELS)
     extra = {"outstanding_balance": outstanding_balance(), "_loaded_at": run_ts_col(run_ts)}
     return typed.select(*[extra[c].alias(c) if c in extra else F.col(c) for c in STAGED_CLAIM_COLUMNS])
 
@@ -134,92 +137,86 @@ STAGED_DENIAL_COLUMNS = [
 ]
 
 
-def stage_denials(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Typed, normalised denial events with recovered and open flags; repeats stay.
+DENIAL_SCHEMA = {
+    "denial_id": "string", "claim_id": "string", "patient_id": "string", "payer_id": "string",
+    "denial_date": "date", "appeal_date": "date", "resolved_date": "date",
+    "denial_reason_code": "string", "denial_reason_description": "string", "denial_category": "string",
+    "appeal_status": "string", "appeal_amount": MONEY, "recovered_amount": MONEY, "denied_amount": MONEY,
+    "created_at": "timestamp_ntz",
+}
+
+
+def with_denial_flags(denials: DataFrame) -> DataFrame:
+    """Add ``is_recovered`` and ``is_open`` from the normalised appeal status.
 
     ``is_open``: no resolved date and an appeal status other than UPHELD or
     OVERTURNED. A NULL status leaves the comparison unknown, which reads as
     not open; an empty or unknown status is open. Neither flag is ever NULL.
     """
-    d = raw.where(F.col("denial_id").isNotNull()).select(
-        id_text("denial_id"),
-        id_text("claim_id"),
-        id_text("patient_id"),
-        id_text("payer_id"),
-        *[F.col(n).cast("date").alias(n) for n in ("denial_date", "appeal_date", "resolved_date")],
-        normalize_code("denial_reason_code").alias("denial_reason_code"),
-        trim_spaces("denial_reason_description").alias("denial_reason_description"),
-        normalize_code("denial_category").alias("denial_category"),
-        normalize_code("appeal_status").alias("appeal_status"),
-        *[F.col(n).cast(MONEY).alias(n) for n in ("appeal_amount", "recovered_amount", "denied_amount")],
-        F.col("created_at").cast("timestamp_ntz").alias("created_at"),
-    )
     status = F.col("appeal_status")
-    return d.select(
-        *STAGED_DENIAL_COLUMNS[:14],
+    return denials.select(
+        "*",
         F.coalesce(status == "OVERTURNED", F.lit(False)).alias("is_recovered"),
         F.coalesce(
             F.col("resolved_date").isNull() & ~status.isin(*RESOLVED_APPEAL_STATUSES), F.lit(False)
         ).alias("is_open"),
-        "created_at",
-        run_ts_col(run_ts).alias("_loaded_at"),
     )
 
 
+def stage_denials(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Typed, normalised denial events with recovered and open flags; repeats stay."""
+    typed = stage_table(
+        raw, DENIAL_SCHEMA, "denial_id",
+        codes=["denial_reason_code", "denial_category", "appeal_status"],
+        labels=["denial_reason_description"],
+    )
+    flagged = with_denial_flags(typed).select("*", run_ts_col(run_ts).alias("_loaded_at"))
+    return flagged.select(*STAGED_DENIAL_COLUMNS)
+
+
+PATIENT_SCHEMA = {
+    "patient_id": "string", "patient_name": "string", "date_of_birth": "date",
+    "primary_insurance_id": "string", "secondary_insurance_id": "string",
+}
+PAYMENT_SCHEMA = {
+    "payment_id": "string", "claim_id": "string", "payer_id": "string", "posted_date": "date",
+    "deposit_date": "date", "payment_amount": MONEY, "payment_method": "string", "check_number": "string",
+    "created_at": "timestamp_ntz",
+}
+REFERRAL_SCHEMA = {
+    "referral_id": "string", "patient_id": "string", "referral_date": "date", "start_date": "date",
+    "therapy_type": "string", "referral_source": "string", "referral_status": "string",
+    "created_at": "timestamp_ntz",
+}
+THERAPY_SCHEMA = {
+    "therapy_id": "string", "patient_id": "string", "referral_id": "string", "therapy_type": "string",
+    "start_date": "date", "end_date": "date", "discharge_reason": "string",
+}
+
+
 def stage_patients(raw: DataFrame) -> DataFrame:
     """The five patient columns the aging reads, ids as text, names trimmed."""
-    return raw.where(F.col("patient_id").isNotNull()).select(
-        id_text("patient_id"),
-        trim_spaces("patient_name").alias("patient_name"),
-        F.col("date_of_birth").cast("date").alias("date_of_birth"),
-        F.col("primary_insurance_id").cast("string").alias("primary_insurance_id"),
-        F.col("secondary_insurance_id").cast("string").alias("secondary_insurance_id"),
-    )
+    return stage_table(raw, PATIENT_SCHEMA, "patient_id", labels=["patient_name"])
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:
     """One row per payment id; methods normalised; reversals and unapplied cash kept.
 
-    Rows sharing a payment id are copies, so any one of them stands for all;
-    ``dropDuplicates`` on the id aggregates partially before its shuffle.
+    Rows sharing a payment id are copies, so any one of them stands for all.
     """
-    p = raw.where(F.col("payment_id").isNotNull()).select(
-        id_text("payment_id"),
-        id_text("claim_id"),
-        id_text("payer_id"),
-        F.col("posted_date").cast("date").alias("posted_date"),
-        F.col("deposit_date").cast("date").alias("deposit_date"),
-        F.col("payment_amount").cast(MONEY).alias("payment_amount"),
-        normalize_code("payment_method").alias("payment_method"),
-        trim_spaces("check_number").alias("check_number"),
-        F.col("created_at").cast("timestamp_ntz").alias("created_at"),
+    return stage_table(
+        raw, PAYMENT_SCHEMA, "payment_id", codes=["payment_method"], labels=["check_number"], one_per_key=True
     )
-    return p.dropDuplicates(["payment_id"])
 
 
 def stage_referrals(raw: DataFrame) -> DataFrame:
     """One row per referral id (repeats are copies); type and status normalised."""
-    r = raw.where(F.col("referral_id").isNotNull()).select(
-        id_text("referral_id"),
-        id_text("patient_id"),
-        F.col("referral_date").cast("date").alias("referral_date"),
-        F.col("start_date").cast("date").alias("start_date"),
-        normalize_code("therapy_type").alias("therapy_type"),
-        trim_spaces("referral_source").alias("referral_source"),
-        normalize_code("referral_status").alias("referral_status"),
-        F.col("created_at").cast("timestamp_ntz").alias("created_at"),
+    return stage_table(
+        raw, REFERRAL_SCHEMA, "referral_id", codes=["therapy_type", "referral_status"], labels=["referral_source"],
+        one_per_key=True,
     )
-    return r.dropDuplicates(["referral_id"])
 
 
 def stage_therapies(raw: DataFrame) -> DataFrame:
     """Therapy episodes as given: ids as text, type normalised, reason trimmed."""
-    return raw.select(
-        id_text("therapy_id"),
-        id_text("patient_id"),
-        id_text("referral_id"),
-        normalize_code("therapy_type").alias("therapy_type"),
-        F.col("start_date").cast("date").alias("start_date"),
-        F.col("end_date").cast("date").alias("end_date"),
-        trim_spaces("discharge_reason").alias("discharge_reason"),
-    )
+    return stage_table(raw, THERAPY_SCHEMA, codes=["therapy_type"], labels=["discharge_reason"])
