@@ -45,10 +45,10 @@ def refresh_revenue_cycle(spark: SparkSession, data_dir: str, *, as_of: dt.date
     ts = run_ts or default_run_ts(as_of)
     scope = f"{data_dir.rstrip('/')}#nightly"
     staged = _stage_all(spark, data_dir, ts, root, scope)
-    aged = aging.claims_with_aging(
-        staged["stage_claims"], staged["stage_denials"], staged["stage_patients"], as_of=as_of, run_ts=ts
-    )
-    ar_mart = write_table(receivables.ar_aging_mart(aged, ts), "ar_aging_mart", root=root, scope=scope)
+    # The AR mart reads no patient column, so the aging leaves the patient join out.
+    aged = aging.claims_with_aging(staged["stage_claims"], staged["stage_denials"], as_of=as_of, run_ts=ts)
+    ar_mart = write_table(receivables.ar_aging_mart(aged, ts, claims_unique=True), "ar_aging_mart", root=root,
+                          scope=scope)
     denial_mart = write_table(
         denials.denial_summary(staged["stage_denials"], staged["stage_claims"], as_of=as_of, run_ts=ts),
         "denial_summary_mart",
