@@ -81,7 +81,10 @@ def claims_with_aging(
     Joins are left joins on the claim and patient ids, so claims without
     denials or without a patient record stay. Neither join side is broadcast
     by force: both grow with the data, and adaptive execution switches to a
-    broadcast join only when the runtime size is small.
+    broadcast join only when the runtime size is small. The claims arrive
+    partitioned by claim id from the version choice, so the denial-history
+    join shuffles only the (already aggregated) history side. Without
+    ``patients`` the patient columns are NULL and no patient join runs.
     """
     base = with_claim_flags(with_aging(above_min_balance(claims, min_balance), as_of, bounds))
     history = denial_history(denials)
@@ -93,11 +96,9 @@ def claims_with_aging(
             "*", F.lit(None).cast("string").alias("patient_name"), F.lit(None).cast("date").alias("date_of_birth")
         )
     total = F.coalesce(F.col("total_denials"), F.lit(0).cast("bigint"))
+    claim_part = AGED_CLAIM_COLUMNS[: AGED_CLAIM_COLUMNS.index("total_denials")]
     return joined.select(
-        *[
-            c
-            for c in AGED_CLAIM_COLUMNS[:23]
-        ],
+        *claim_part,
         total.alias("total_denials"),
         F.coalesce(F.col("has_open_denial"), F.lit(False)).alias("has_open_denial"),
         "most_recent_denial_date",
