@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.aging import age_days, aging_bucket
+from rcmspark.operators.joins import join_nullable_key
 from rcmspark.operators.staging import CLOSED_CLAIM_STATUSES, run_ts_col
 
 AGED_CLAIM_COLUMNS = [
@@ -90,7 +91,9 @@ def claims_with_aging(
     history = denial_history(denials)
     joined = base.join(history, "claim_id", "left")
     if patients is not None:
-        joined = joined.join(patients.select("patient_id", "patient_name", "date_of_birth"), "patient_id", "left")
+        joined = join_nullable_key(
+            joined, patients.select("patient_id", "patient_name", "date_of_birth"), "patient_id", "left"
+        )
     else:
         joined = joined.select(
             "*", F.lit(None).cast("string").alias("patient_name"), F.lit(None).cast("date").alias("date_of_birth")

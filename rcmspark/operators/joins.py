@@ -1,0 +1,33 @@
+"""Joins on keys that may be NULL.
+
+In a shuffle join every row with a NULL key hashes to the same partition, so
+if many rows lack the key (unapplied cash, denials of unknown claims, claims
+without a patient) one task would take all of them, though a NULL key can
+never match. These joins pass NULL-key rows around the shuffle and union them
+back, which gives the same rows as the plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_nullable_key(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``left.join(right, key, how)`` with NULL keys kept out of the shuffle.
+
+    Supported ``how``: ``left``, ``left_anti``, ``left_semi`` and ``inner``.
+    For a left join the NULL-key rows come back with NULL right-side columns;
+    for an anti join they come back unchanged, since they match nothing.
+    """
+    if how not in ("left", "left_anti", "left_semi", "inner"):
+        raise ValueError(f"unsupported join: {how}")
+    has_key = F.col(key).isNotNull()
+    keyed = left.where(has_key).join(right.where(has_key), key, how)
+    if how in ("inner", "left_semi"):
+        return keyed
+    nulls = left.where(~has_key)
+    if how == "left":
+        extra = [f for f in right.schema.fields if f.name != key]
+        nulls = nulls.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return keyed.unionByName(nulls.select(*keyed.columns))

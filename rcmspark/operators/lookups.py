@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rcmspark.functions.text import clean_diagnosis_code
+from rcmspark.operators.joins import join_nullable_key
 
 # Largest reference list broadcast to every task; longer lists are joined by shuffle.
 BROADCAST_MAX_ROWS = 100_000
@@ -32,7 +33,7 @@ def attach_denial_reason_lookup(denials: DataFrame, reasons: DataFrame) -> DataF
             F.lit(True).alias("_known"),
         )
     )
-    joined = denials.select("denial_id", "denial_reason_code").join(ref, "denial_reason_code", "left")
+    joined = join_nullable_key(denials.select("denial_id", "denial_reason_code"), ref, "denial_reason_code", "left")
     return joined.select(
         "denial_id",
         "denial_reason_code",
@@ -58,7 +59,7 @@ def attach_diagnosis_lookup(claims: DataFrame, codes: DataFrame) -> DataFrame:
             F.col("icd10_code").alias("clean_code"), "description", "chapter", F.lit(True).alias("_known")
         )
     )
-    joined = clean_diagnosis_codes(claims).join(ref, "clean_code", "left")
+    joined = join_nullable_key(clean_diagnosis_codes(claims), ref, "clean_code", "left")
     return joined.select(
         "claim_id", "clean_code", "description", "chapter",
         F.coalesce(F.col("_known"), F.lit(False)).alias("is_known_code"),

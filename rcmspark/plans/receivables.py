@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.dates import month_ends
 from rcmspark.operators import aging, receivables, staging
+from rcmspark.operators.joins import join_nullable_key
 from rcmspark.plans import inputs
 from rcmspark.sources.readers import read_table
 from rcmspark.sources.sinks import write_table
@@ -137,7 +138,7 @@ def quarantine_bad_claims(spark: SparkSession, data_dir: str, *, root: str | Non
 def claims_without_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged claims whose patient is NULL or missing from the patient master."""
     known = inputs.patients(spark, data_dir).select("patient_id")
-    return inputs.claims(spark, data_dir).join(known, "patient_id", "left_anti").select(
+    return join_nullable_key(inputs.claims(spark, data_dir), known, "patient_id", "left_anti").select(
         "claim_id", "patient_id", "payer_id", "outstanding_balance"
     )
 

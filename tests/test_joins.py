@@ -1,0 +1,20 @@
+"""Joins on nullable keys give the rows of the plain joins."""
+
+from __future__ import annotations
+
+import pytest
+
+from rcmspark.operators.joins import join_nullable_key
+from tests.compare import normalise
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi", "inner"])
+def test_same_rows_as_plain_join(spark, how):
+    # Made-up rows: many NULL keys on both sides, a repeated key and an unmatched key.
+    left = spark.createDataFrame([(None, 1), (None, 2), ("a", 3), ("a", 4), ("b", 5), ("c", 6)] + [(None, i) for i in range(7, 40)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("a", "x"), ("b", "y"), (None, "z"), ("d", "w")], "k string, w string")
+    got = join_nullable_key(left, right, "k", how)
+    want = left.join(right, "k", how)
+    assert got.columns == want.columns
+    assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
