@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.dates import month_start, week_start
 from rcmspark.functions.numeric import half_up_ratio, pct
-from rcmspark.operators.joins import join_nullable_key
 from rcmspark.operators.metrics import (
     with_days_to_resolve,
     with_percentage,
@@ -57,10 +56,13 @@ def attach_claim_payer(denials: DataFrame, claims: DataFrame) -> DataFrame:
     """Replace each denial's payer with its claim's payer id, name and type.
 
     The denial's own payer is dropped; denials whose claim is not staged keep
-    a NULL payer.
+    a NULL payer. Denials with a NULL or very frequent claim id all hash to
+    one shuffle partition; adaptive execution's skew-join handling splits
+    that partition of the denial side across tasks, so no key is routed
+    around the join (which would evaluate the denial side twice).
     """
     payer = claims.select("claim_id", "payer_id", "payer_name", "payer_type")
-    return join_nullable_key(denials.drop("payer_id"), payer, "claim_id", "left")
+    return denials.drop("payer_id").join(payer, "claim_id", "left")
 
 
 def denial_summary(
@@ -153,7 +155,7 @@ def denial_rate_by_reason(claims: DataFrame, denials: DataFrame) -> DataFrame:
     of that single row.
     """
     staged_ids = claims.select("claim_id")
-    matched = join_nullable_key(denials.select("claim_id", "denial_reason_code"), staged_ids, "claim_id", "left_semi")
+    matched = denials.select("claim_id", "denial_reason_code").join(staged_ids, "claim_id", "left_semi")
     per_reason = matched.groupBy("denial_reason_code").agg(F.count_distinct("claim_id").alias("denied_claims"))
     total = staged_ids.agg(F.count(F.lit(1)).alias("_claims")).withColumn("_k", F.lit(1))
     out = per_reason.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k", "inner")
@@ -233,7 +235,7 @@ def duplicate_denials(denials: DataFrame) -> DataFrame:
 
 def orphan_denials(denials: DataFrame, claims: DataFrame) -> DataFrame:
     """Denials whose claim is not staged (or NULL), with the denial's own payer."""
-    return join_nullable_key(denials, claims.select("claim_id"), "claim_id", "left_anti").select(
+    return denials.join(claims.select("claim_id"), "claim_id", "left_anti").select(
         "denial_id", "claim_id", "payer_id", "denial_date", "denied_amount"
     )
 
