@@ -141,25 +141,31 @@ def ar_rollforward_monthly(
 ) -> DataFrame:
     """Billed, paid and adjusted per month and the running closing balance.
 
-    Each claim contributes a billed-month event and a posted-month event;
-    both are summed per month in one aggregation, months without activity
-    are filled from a calendar, and the running sum runs over the months.
+    Each claim row is exploded into a billed-month event and a posted-month
+    event in one pass; both are summed per month in one aggregation, months
+    without activity are filled from a calendar, and the running sum runs
+    over the months.
     """
     zero = F.lit(0).cast("decimal(12,2)")
-    billed = claims.select(
+    event = "struct<month: date, billed: decimal(12,2), paid: decimal(12,2), adjusted: decimal(12,2)>"
+    billed_event = F.struct(
         month_start("billed_date").alias("month"),
         _zero("billed_amount").alias("billed"),
         zero.alias("paid"),
         _zero("adjustment_amount").alias("adjusted"),
-    )
-    posted = claims.where(F.col("posted_date").isNotNull()).select(
-        month_start("posted_date").alias("month"),
-        zero.alias("billed"),
-        _zero("paid_amount").alias("paid"),
-        zero.alias("adjusted"),
+    ).cast(event)
+    posted_event = F.when(
+        F.col("posted_date").isNotNull(),
+        F.struct(month_start("posted_date").alias("month"), zero.alias("billed"), _zero("paid_amount").alias("paid"),
+                 zero.alias("adjusted")).cast(event),
     )
     lo, hi = first.replace(day=1), last.replace(day=1)
-    events = billed.unionByName(posted).where(F.col("month").between(F.lit(lo), F.lit(hi)))
+    events = (
+        claims.select(F.explode(F.array(billed_event, posted_event)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select("e.*")
+        .where(F.col("month").between(F.lit(lo), F.lit(hi)))
+    )
     per_month = events.groupBy("month").agg(
         *[F.sum(c).cast(SUM_TYPE).alias(c) for c in ("billed", "paid", "adjusted")]
     )

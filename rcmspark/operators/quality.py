@@ -53,20 +53,23 @@ def unaccepted_values(df: DataFrame, table: str, column: str, accepted: list[str
 def payer_name_variants(claims: DataFrame) -> DataFrame:
     """Payer ids seen under more than one payer name or payer type spelling.
 
-    Counting (payer, name) pairs first keeps the work per payer bounded by
-    its number of spellings, however many claims a payer holds.
+    Claims are counted per (payer, name, type) spelling in one pass; every
+    later step works on those few rows per payer, however many claims a
+    payer holds.
     """
     with_payer = claims.where(F.col("payer_id").isNotNull())
-    per_name = with_payer.groupBy("payer_id", "payer_name").agg(F.count(F.lit(1)).alias("n"))
-    names = per_name.groupBy("payer_id").agg(
-        F.count("payer_name").alias("name_variants"),
+    per_spelling = with_payer.groupBy("payer_id", "payer_name", "payer_type").agg(F.count(F.lit(1)).alias("n"))
+    named = per_spelling.select("*", F.sum("n").over(Window.partitionBy("payer_id", "payer_name")).alias("name_n"))
+    out = named.groupBy("payer_id").agg(
+        F.count_distinct("payer_name").alias("name_variants"),
+        F.count_distinct("payer_type").alias("type_variants"),
         F.sum("n").alias("claims"),
         F.min_by(
-            "payer_name", F.when(F.col("payer_name").isNotNull(), F.struct((-F.col("n")).alias("n"), "payer_name"))
+            "payer_name",
+            F.when(F.col("payer_name").isNotNull(), F.struct((-F.col("name_n")).alias("n"), "payer_name")),
         ).alias("top_name"),
     )
-    types = with_payer.groupBy("payer_id").agg(F.count_distinct("payer_type").alias("type_variants"))
-    out = names.join(types, "payer_id").where((F.col("name_variants") > 1) | (F.col("type_variants") > 1))
+    out = out.where((F.col("name_variants") > 1) | (F.col("type_variants") > 1))
     return out.select("payer_id", "name_variants", "type_variants", F.col("claims").cast("bigint"), "top_name")
 
 

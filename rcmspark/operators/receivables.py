@@ -263,23 +263,31 @@ def balance_by_bucket(
     )
 
 
-def days_in_ar(aged: DataFrame, claims: DataFrame, as_of: dt.date, window_days: int = 90) -> DataFrame:
+def days_in_ar(
+    claims: DataFrame,
+    as_of: dt.date,
+    window_days: int = 90,
+    min_balance: Decimal = DEFAULTS.ar_min_balance,
+) -> DataFrame:
     """Days in A/R per payer: open AR over the average daily billing of the trailing window.
 
-    Billing counts claims billed in the ``window_days`` days before the as-of
-    date. Open AR and recent billing are combined by a union and one
-    aggregation, so payers with only one of the two keep a row.
+    Open AR is the balance of staged claims that the aging counts as open
+    receivables; billing counts claims billed in the ``window_days`` days
+    before the as-of date. Both come from one pass over the staged claims,
+    so payers with only one of the two keep a row.
     """
     start = as_of - dt.timedelta(days=window_days)
+    flagged = with_claim_flags(claims)
+    is_open = (F.col("outstanding_balance") > F.lit(Decimal(str(min_balance)))) & F.col("is_open_ar")
+    in_window = (F.col("billed_date") >= F.lit(start)) & (F.col("billed_date") < F.lit(as_of))
     zero = F.lit(0).cast("decimal(14,2)")
-    ar = open_ar(aged).select("payer_id", F.col("outstanding_balance").alias("ar"), zero.alias("billed"))
-    recent = claims.where((F.col("billed_date") >= F.lit(start)) & (F.col("billed_date") < F.lit(as_of))).select(
-        "payer_id", zero.alias("ar"), F.coalesce(F.col("billed_amount"), F.lit(0)).cast("decimal(14,2)").alias("billed")
-    )
-    per_payer = ar.unionByName(recent).groupBy("payer_id").agg(
-        F.sum("ar").cast(SUM_TYPE).alias("open_ar"),
-        F.sum("billed").cast(SUM_TYPE).alias("billed_in_window"),
-    )
+    per_payer = flagged.groupBy("payer_id").agg(
+        F.sum(F.when(is_open, F.col("outstanding_balance")).otherwise(zero)).cast(SUM_TYPE).alias("open_ar"),
+        F.sum(F.when(in_window, F.coalesce(F.col("billed_amount"), F.lit(0))).otherwise(zero)).cast(SUM_TYPE).alias(
+            "billed_in_window"
+        ),
+        F.max(is_open | in_window).alias("_relevant"),
+    ).where("_relevant")
     return per_payer.select(
         "payer_id",
         "open_ar",

@@ -159,5 +159,4 @@ def ar_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS
 def days_in_ar_by_payer(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
                         window_days: int = 90) -> DataFrame:
     """Days in A/R per payer: open AR over average daily billing in the trailing window."""
-    aged = inputs.aged_claims(spark, data_dir, as_of=as_of)
-    return receivables.days_in_ar(aged, inputs.claims(spark, data_dir), as_of, window_days)
+    return receivables.days_in_ar(inputs.claims(spark, data_dir), as_of, window_days)
