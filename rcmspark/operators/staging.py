@@ -95,8 +95,13 @@ def version_order(columns: list[str]) -> list[Column]:
     is left out). Identical rows tie completely, so an exact repeat of a row
     counts once.
     """
+    return [F.col(c).desc_nulls_last() for c in version_order_columns(columns)]
+
+
+def version_order_columns(columns: list[str]) -> list[str]:
+    """Columns of the version order, most significant first."""
     rest = [c for c in columns if c not in ("claim_id", "updated_at", "created_at", "_loaded_at")]
-    return [F.col(c).desc_nulls_last() for c in ["updated_at", "created_at", *rest]]
+    return ["updated_at", "created_at", *rest]
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:

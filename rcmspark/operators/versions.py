@@ -7,35 +7,43 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rcmspark.functions.text import normalize_code
-from rcmspark.operators.staging import STAGED_CLAIM_COLUMNS, latest_per_key, typed_claims, version_order
+from rcmspark.operators.staging import (
+    STAGED_CLAIM_COLUMNS,
+    latest_per_key,
+    typed_claims,
+    version_order,
+    version_order_columns,
+)
 
 
-def claim_version_history(raw: DataFrame, staged: DataFrame) -> DataFrame:
+def claim_version_history(raw: DataFrame) -> DataFrame:
     """Per claim: distinct raw versions, update-time range, NULL-stamped versions, status change.
 
-    Exact repeats are removed first (a partial aggregate on the whole row),
-    then versions are summarised per claim and joined to the version staging
-    keeps, which is already partitioned by claim id. Long free-text columns
-    (``remarks``) take part in the comparison through their SHA-256 digest,
+    One pass over the raw rows: exact repeats are removed first (a partial
+    aggregate on the whole row), then each claim's versions are summarised in
+    one aggregation, where the current status is the status of the version
+    that wins under the staging order (the maximum of a struct of the typed
+    columns in that order, NULLs lowest). Long free-text columns
+    (``remarks``) take part in the repeat check through their SHA-256 digest,
     so the shuffle carries 32 bytes instead of the text.
     """
     rows = raw.where(F.col("claim_id").isNotNull())
     if "remarks" in rows.columns:
         rows = rows.withColumn("remarks", F.sha2(F.col("remarks"), 256))
     versions = rows.dropDuplicates()
-    status = normalize_code("claim_status_code")
-    summary = versions.groupBy(F.col("claim_id").cast("string").alias("claim_id")).agg(
+    typed = typed_claims(versions).drop("_loaded_at")
+    order = [c for c in version_order_columns(STAGED_CLAIM_COLUMNS)]
+    summary = typed.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("version_count"),
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),
         F.count_if(F.col("updated_at").isNull()).alias("null_updated_versions"),
-        (F.count_distinct(F.struct(status.alias("s"))) > 1).alias("status_changed"),
+        F.max(F.struct(*order)).alias("_current"),
+        (F.count_distinct(F.struct(F.col("claim_status_code").alias("s"))) > 1).alias("status_changed"),
     )
-    current = staged.select("claim_id", F.col("claim_status_code").alias("current_status"))
-    return summary.join(current, "claim_id", "left").select(
+    return summary.select(
         "claim_id", "version_count", "first_updated_at", "last_updated_at", "null_updated_versions",
-        "current_status", "status_changed",
+        F.col("_current.claim_status_code").alias("current_status"), "status_changed",
     )
 
 

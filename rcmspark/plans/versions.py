@@ -11,7 +11,6 @@ from rcmspark.config import default_run_ts
 from rcmspark.operators import staging
 from rcmspark.operators.versions import claim_version_history as history
 from rcmspark.operators.versions import claim_bucket, merge_claim_versions
-from rcmspark.plans import inputs
 from rcmspark.sources.readers import read_table
 from rcmspark.sources.schemas import RAW_CLAIMS_WITH_REMARKS
 from rcmspark.sources.sinks import materialize, table_location
@@ -23,8 +22,7 @@ DEFAULT_BUCKETS = 64
 
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim: versions seen, update-time range and whether the status changed."""
-    raw = read_table(spark, data_dir, "raw_claims", RAW_CLAIMS_WITH_REMARKS)
-    return history(raw, inputs.claims(spark, data_dir))
+    return history(read_table(spark, data_dir, "raw_claims", RAW_CLAIMS_WITH_REMARKS))
 
 
 def write_staged_claims(staged: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
