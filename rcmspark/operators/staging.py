@@ -121,6 +121,21 @@ def stage_claims(raw: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame
     return latest_per_key(typed, "claim_id", version_order(STAGED_CLAIM_COLUMNS))
 
 
+def stage_claims_for(raw: DataFrame, claim_ids: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Current versions of only the claims named in ``claim_ids`` (a ``claim_id`` column).
+
+    All versions of a named claim are kept, so the version chosen is the one
+    full staging would choose; claims nobody asks for are never sorted. When
+    the id side is small, adaptive execution broadcasts it and the semi join
+    filters claim versions before their shuffle; otherwise the semi join and
+    the version choice share one shuffle on the claim id.
+    """
+    typed = typed_claims(raw, run_ts)
+    ids = claim_ids.select("claim_id").where(F.col("claim_id").isNotNull())
+    wanted = typed.join(ids, "claim_id", "left_semi")
+    return latest_per_key(wanted, "claim_id", version_order(STAGED_CLAIM_COLUMNS))
+
+
 def quarantine_claims(raw: DataFrame) -> DataFrame:
     """Raw claim rows staging drops for a NULL claim id, repeats kept, with the reason."""
     return raw.where(F.col("claim_id").isNull()).select(

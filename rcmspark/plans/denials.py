@@ -15,12 +15,16 @@ from rcmspark.sources.sinks import write_table
 def build_denial_summary_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
                               lookback_days: int = DEFAULTS.denial_lookback_days,
                               run_ts: dt.datetime | None = None) -> DataFrame:
-    """The denial summary mart as a lazy plan, not written."""
+    """The denial summary mart as a lazy plan, not written.
+
+    Only the claims named by denials in the lookback are staged, since only
+    their payer is needed.
+    """
     ts = run_ts or default_run_ts(as_of)
-    return ops.denial_summary(
-        inputs.denials(spark, data_dir, ts), inputs.claims(spark, data_dir, ts),
-        as_of=as_of, lookback_days=lookback_days, run_ts=ts,
-    )
+    denials = inputs.denials(spark, data_dir, ts)
+    recent = ops.within_lookback(denials, "denial_date", as_of, lookback_days)
+    claims = inputs.claims_for(spark, data_dir, recent, ts)
+    return ops.denial_summary(denials, claims, as_of=as_of, lookback_days=lookback_days, run_ts=ts)
 
 
 def denial_summary_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
@@ -33,9 +37,9 @@ def denial_summary_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date =
 
 def denial_summary_lookback_30(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Denial summary over a 30-day lookback, reduced to month, claim payer and reason."""
-    return ops.reduced_denial_summary(
-        inputs.denials(spark, data_dir), inputs.claims(spark, data_dir), as_of=as_of, lookback_days=30
-    )
+    denials = inputs.denials(spark, data_dir)
+    claims = inputs.claims_for(spark, data_dir, ops.within_lookback(denials, "denial_date", as_of, 30))
+    return ops.reduced_denial_summary(denials, claims, as_of=as_of, lookback_days=30)
 
 
 def denial_history_per_claim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +88,13 @@ def orphan_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appeal_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
-    """Open denials ranked by denied amount within each claim payer."""
-    return ops.appeal_worklist(inputs.denials(spark, data_dir), inputs.claims(spark, data_dir), as_of)
+    """Open denials ranked by denied amount within each claim payer.
+
+    Only the claims named by open denials are staged, for their payer.
+    """
+    denials = inputs.denials(spark, data_dir)
+    claims = inputs.claims_for(spark, data_dir, denials.where("is_open"))
+    return ops.appeal_worklist(denials, claims, as_of)
 
 
 def denial_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ def claims(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None
     return staging.stage_claims(read_table(spark, data_dir, "raw_claims"), run_ts or default_run_ts())
 
 
+def claims_for(spark: SparkSession, data_dir: str, referencing: DataFrame,
+               run_ts: dt.datetime | None = None) -> DataFrame:
+    """Staged claims restricted to the claim ids that ``referencing`` names."""
+    return staging.stage_claims_for(read_table(spark, data_dir, "raw_claims"), referencing, run_ts or default_run_ts())
+
+
 def denials(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     return staging.stage_denials(read_table(spark, data_dir, "raw_denials"), run_ts or default_run_ts())
 
