@@ -150,6 +150,8 @@ def denial_rate_by(claims: DataFrame, denials: DataFrame, by: str) -> DataFrame:
 def denial_rate_by_reason(claims: DataFrame, denials: DataFrame) -> DataFrame:
     """Per reason code, distinct staged claims denied for it over all staged claims.
 
+    ``claims`` needs only the ``claim_id`` column, one row per staged claim.
+
     The denominator is one global count, computed as a one-row aggregate and
     attached with a join on a constant key, which Spark plans as a broadcast
     of that single row.
@@ -234,7 +236,10 @@ def duplicate_denials(denials: DataFrame) -> DataFrame:
 
 
 def orphan_denials(denials: DataFrame, claims: DataFrame) -> DataFrame:
-    """Denials whose claim is not staged (or NULL), with the denial's own payer."""
+    """Denials whose claim is not staged (or NULL), with the denial's own payer.
+
+    ``claims`` needs only the ``claim_id`` column of the staged claims.
+    """
     return denials.join(claims.select("claim_id"), "claim_id", "left_anti").select(
         "denial_id", "claim_id", "payer_id", "denial_date", "denied_amount"
     )

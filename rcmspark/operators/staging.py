@@ -136,6 +136,11 @@ def stage_claims_for(raw: DataFrame, claim_ids: DataFrame, run_ts: dt.datetime |
     return latest_per_key(wanted, "claim_id", version_order(STAGED_CLAIM_COLUMNS))
 
 
+def staged_claim_ids(raw: DataFrame) -> DataFrame:
+    """The claim ids staging keeps, without choosing versions: distinct non-NULL ids as text."""
+    return drop_null_keys(raw, "claim_id").select(id_text("claim_id")).distinct()
+
+
 def quarantine_claims(raw: DataFrame) -> DataFrame:
     """Raw claim rows staging drops for a NULL claim id, repeats kept, with the reason."""
     return raw.where(F.col("claim_id").isNull()).select(

@@ -59,7 +59,7 @@ def denial_rate_by_service_line(spark: SparkSession, data_dir: str) -> DataFrame
 
 def denial_rate_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reason code, the share of all staged claims denied for that reason."""
-    return ops.denial_rate_by_reason(inputs.claims(spark, data_dir), inputs.denials(spark, data_dir))
+    return ops.denial_rate_by_reason(inputs.claim_ids(spark, data_dir), inputs.denials(spark, data_dir))
 
 
 def denial_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def duplicate_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_denials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denials whose claim is not among the staged claims."""
-    return ops.orphan_denials(inputs.denials(spark, data_dir), inputs.claims(spark, data_dir))
+    return ops.orphan_denials(inputs.denials(spark, data_dir), inputs.claim_ids(spark, data_dir))
 
 
 def appeal_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:

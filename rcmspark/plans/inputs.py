@@ -15,6 +15,15 @@ def claims(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None
     return staging.stage_claims(read_table(spark, data_dir, "raw_claims"), run_ts or default_run_ts())
 
 
+def claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the staged claims: every non-NULL raw claim id, once, as text.
+
+    Staging keeps one version of every claim with an id, so the set of ids
+    needs no version choice; ``distinct`` combines map-side before its shuffle.
+    """
+    return staging.staged_claim_ids(read_table(spark, data_dir, "raw_claims"))
+
+
 def claims_for(spark: SparkSession, data_dir: str, referencing: DataFrame,
                run_ts: dt.datetime | None = None) -> DataFrame:
     """Staged claims restricted to the claim ids that ``referencing`` names."""
