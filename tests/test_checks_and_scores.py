@@ -67,3 +67,30 @@ def test_scores_beat_chance_on_held_out_rows(spark, medium_dir):
     assert scored.where("denial_probability < 0 or denial_probability > 1").count() == 0
     _, appeal = ops.appeal_success(attach_claim_payer(denials, claims))
     assert appeal.holdout_auc is not None and appeal.holdout_auc > 0.5
+
+
+def test_broadcast_only_below_the_bound(spark):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from rcmspark.operators.lookups import broadcast_if_small
+
+    big = spark.range(0, 200).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big.select(F.col("k")), max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")

@@ -26,3 +26,14 @@ def test_rank_within_matches_window(spark):
         "r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).cast("int")
     )
     assert sorted(map(tuple, dense_ties.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_hot_group_spans_many_slices(spark):
+    # Made-up rows: one group holds nine tenths of them.
+    rows = [("hot" if i % 10 else f"g{i % 7}", i, f"k{i:05d}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v int, k string")
+    sliced = df.repartitionByRange(16, F.col("g"), F.col("v").desc(), F.col("k")).select(
+        "g", F.spark_partition_id().alias("p")
+    )
+    slices = sliced.where("g = 'hot'").select("p").distinct().count()
+    assert slices > 8
