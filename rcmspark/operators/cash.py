@@ -20,13 +20,14 @@ def _zero(c: str):
 
 
 def cash_collections(claims: DataFrame, period: str = "day",
-                     threshold_pct: Decimal = DEFAULTS.cash_threshold_pct) -> DataFrame:
+                     threshold_pct: Decimal = DEFAULTS.cash_threshold_pct, by: list[str] | None = None) -> DataFrame:
     """Cash posted per posting day or month against expected collections.
 
     Expected is allowed amount minus patient responsibility (NULL as 0); the
     variance percentage is rounded half-up and flagged beyond the threshold.
     Current claim versions only, so a correction moves cash between periods.
     Staged claims hold one row per claim id, so the claim count is a row count.
+    ``by`` adds grouping columns such as the claim payer.
     """
     if period not in ("day", "month"):
         raise ValueError("period must be 'day' or 'month'")
@@ -35,7 +36,7 @@ def cash_collections(claims: DataFrame, period: str = "day",
     agg = (
         claims.where(F.col("posted_date").isNotNull())
         .withColumn(key, when)
-        .groupBy(key)
+        .groupBy(key, *(by or []))
         .agg(
             F.count(F.lit(1)).alias("claims"),
             F.sum("paid_amount").cast(SUM_TYPE).alias("cash"),

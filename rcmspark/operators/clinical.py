@@ -255,3 +255,22 @@ def claims_per_therapy_day(eps: DataFrame, claims: DataFrame) -> DataFrame:
         b.alias("billed"),
         half_up_ratio(b, "therapy_days", out_type="decimal(24,2)").alias("billed_per_day"),
     )
+
+
+def therapy_episode_gaps(eps: DataFrame, min_gap_days: int = 30) -> DataFrame:
+    """Gaps longer than ``min_gap_days`` between a patient's consecutive therapy spells.
+
+    The gap runs from the day after one spell ends to the day before the next
+    starts. The lag runs over merged spells, which are few per patient
+    whatever the number of episodes.
+    """
+    spells = merge_spells(eps, ["patient_id"])
+    w = Window.partitionBy("patient_id").orderBy("spell_start")
+    with_prev = spells.select("patient_id", "spell_start", F.lag("spell_end").over(w).alias("previous_end"))
+    gaps = with_prev.where(F.col("previous_end").isNotNull()).select(
+        "patient_id",
+        "previous_end",
+        F.col("spell_start").alias("next_start"),
+        (F.datediff("spell_start", "previous_end") - 1).cast("int").alias("gap_days"),
+    )
+    return gaps.where(F.col("gap_days") > min_gap_days)

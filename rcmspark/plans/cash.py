@@ -57,3 +57,8 @@ def ar_rollforward_monthly(spark: SparkSession, data_dir: str, *, first: dt.date
 def collection_lag_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing-to-payment lag per payer: count, mean, exact median."""
     return ops.collection_lag_by_payer(inputs.claims(spark, data_dir))
+
+
+def cash_collections_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cash posted on claims against expected collections, per claim payer."""
+    return ops.cash_collections(inputs.claims(spark, data_dir), "day", by=["payer_id"])

@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "appeal_worklist": denials.appeal_worklist,
     "cash_collections_daily": cash.cash_collections_daily,
     "cash_collections_monthly": cash.cash_collections_monthly,
+    "cash_collections_by_payer": cash.cash_collections_by_payer,
     "cash_postings_daily": cash.cash_postings_daily,
     "payment_claim_reconciliation": cash.payment_claim_reconciliation,
     "unapplied_cash": cash.unapplied_cash,
@@ -65,6 +66,7 @@ JOBS: dict[str, Job] = {
     "active_patients_month_end": clinical.active_patients_month_end,
     "overlapping_episodes": clinical.overlapping_episodes,
     "claims_per_therapy_day": clinical.claims_per_therapy_day,
+    "therapy_episode_gaps": clinical.therapy_episode_gaps,
     "referral_to_start": referrals.referral_to_start,
     "referral_conversion_by_source": referrals.referral_conversion_by_source,
     "referral_backlog": referrals.referral_backlog,

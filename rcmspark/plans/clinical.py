@@ -60,3 +60,9 @@ def overlapping_episodes(spark: SparkSession, data_dir: str, *, as_of: dt.date =
 def claims_per_therapy_day(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Billed amount per therapy day for each patient on therapy."""
     return ops.claims_per_therapy_day(_episodes(spark, data_dir, as_of), inputs.claims(spark, data_dir))
+
+
+def therapy_episode_gaps(spark: SparkSession, data_dir: str, *, min_gap_days: int = 30,
+                         as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Gaps of more than ``min_gap_days`` between a patient's therapy spells, for readmission review."""
+    return ops.therapy_episode_gaps(_episodes(spark, data_dir, as_of), min_gap_days)
