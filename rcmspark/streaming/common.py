@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "micro_batch"
+# Version of the checkpoint and sink layout; a change to a stream's state or sink schema bumps
+# it, so that a new layout never resumes a checkpoint written by an older one.
+LAYOUT_VERSION = 1
 
 
 def stream_root(spark: SparkSession, root: str | None = None) -> str:
@@ -23,11 +26,12 @@ def stream_root(spark: SparkSession, root: str | None = None) -> str:
 def stream_paths(spark: SparkSession, name: str, source: str, root: str | None = None) -> tuple[str, str]:
     """(checkpoint, sink) folders of stream ``name`` reading ``source``.
 
-    The folders are keyed by the source path, so a rerun over the same source
-    resumes its checkpoint, and a different source never mixes into it.
+    The folders are keyed by the source path and the layout version, so a
+    rerun over the same source resumes its checkpoint, and a different source
+    or an older layout never mixes into it.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = f"{stream_root(spark, root)}/{name}-{tag}"
+    base = f"{stream_root(spark, root)}/{name}-v{LAYOUT_VERSION}-{tag}"
     return f"{base}/checkpoint", f"{base}/sink"
 
 
