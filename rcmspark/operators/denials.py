@@ -280,3 +280,29 @@ def denial_rate_by_month(claims: DataFrame, denials: DataFrame) -> DataFrame:
     )
     return agg.select("billing_month", "payer_id", "claims", "denied_claims",
                       pct("denied_claims", "claims").alias("denial_rate_pct"))
+
+
+def denial_appeal_turnaround(denials: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per claim payer and reason code: appealed denials and mean days to appeal and to resolve.
+
+    A denial is appealed when it has an appeal date. Days to appeal run from
+    the denial date to the appeal date; days to resolve from the appeal date
+    to the resolved date, over appealed rows that are resolved. Means are
+    exact to 6 places; negative spans are kept.
+    """
+    appealed = attach_claim_payer(denials.where(F.col("appeal_date").isNotNull()), claims)
+    to_appeal = F.datediff("appeal_date", "denial_date")
+    to_resolve = F.datediff("resolved_date", "appeal_date")
+    agg = appealed.groupBy("payer_id", "denial_reason_code").agg(
+        F.count(F.lit(1)).alias("appealed"),
+        F.count("resolved_date").alias("resolved"),
+        F.sum(to_appeal).alias("_appeal_sum"),
+        F.count(to_appeal).alias("_appeal_n"),
+        F.sum(to_resolve).alias("_resolve_sum"),
+        F.count(to_resolve).alias("_resolve_n"),
+    )
+    return agg.select(
+        "payer_id", "denial_reason_code", "appealed", "resolved",
+        half_up_ratio("_appeal_sum", "_appeal_n", scale=6, out_type=AVG_TYPE).alias("avg_days_to_appeal"),
+        half_up_ratio("_resolve_sum", "_resolve_n", scale=6, out_type=AVG_TYPE).alias("avg_days_appeal_to_resolve"),
+    )

@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "duplicate_denials": denials.duplicate_denials,
     "orphan_denials": denials.orphan_denials,
     "appeal_worklist": denials.appeal_worklist,
+    "denial_appeal_turnaround": denials.denial_appeal_turnaround,
     "cash_collections_daily": cash.cash_collections_daily,
     "cash_collections_monthly": cash.cash_collections_monthly,
     "cash_collections_by_payer": cash.cash_collections_by_payer,

@@ -100,3 +100,10 @@ def appeal_worklist(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFA
 def denial_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of billed claims denied at least once, per claim payer."""
     return ops.denial_rate_by_month(inputs.claims(spark, data_dir), inputs.denials(spark, data_dir))
+
+
+def denial_appeal_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appealed denials and mean days to appeal and to resolve, per claim payer and reason."""
+    denials = inputs.denials(spark, data_dir)
+    claims = inputs.claims_for(spark, data_dir, denials.where("appeal_date is not null"))
+    return ops.denial_appeal_turnaround(denials, claims)
