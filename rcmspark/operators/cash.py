@@ -196,3 +196,22 @@ def collection_lag_by_payer(claims: DataFrame) -> DataFrame:
             F.median("lag").cast("double").alias("median_lag"),
         )
     )
+
+
+def payer_underpayment(claims: DataFrame) -> DataFrame:
+    """Paid claims whose payment falls short of the allowed amount less patient responsibility.
+
+    Over staged claims with status PAID and an allowed amount: the shortfall
+    is allowed - patient responsibility - paid (NULLs in the last two read as
+    0), and a claim is underpaid when it is above 0.00. Per claim payer and
+    procedure: paid claims, underpaid claims, their total shortfall and the
+    underpaid share of paid claims.
+    """
+    paid = claims.where((F.col("claim_status_code") == "PAID") & F.col("allowed_amount").isNotNull())
+    shortfall = F.col("allowed_amount") - _zero("patient_responsibility") - _zero("paid_amount")
+    agg = paid.groupBy("payer_id", "procedure_code").agg(
+        F.count(F.lit(1)).alias("paid_claims"),
+        F.count_if(shortfall > 0).alias("underpaid_claims"),
+        F.coalesce(F.sum(F.when(shortfall > 0, shortfall)), F.lit(0)).cast(SUM_TYPE).alias("total_shortfall"),
+    )
+    return agg.withColumn("underpaid_rate_pct", pct("underpaid_claims", "paid_claims"))

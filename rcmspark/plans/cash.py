@@ -62,3 +62,8 @@ def collection_lag_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_collections_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cash posted on claims against expected collections, per claim payer."""
     return ops.cash_collections(inputs.claims(spark, data_dir), "day", by=["payer_id"])
+
+
+def payer_underpayment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Underpaid paid claims per claim payer and procedure, with the total shortfall."""
+    return ops.payer_underpayment(inputs.claims(spark, data_dir))

@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
     "payer_mix_monthly": cash.payer_mix_monthly,
     "ar_rollforward_monthly": cash.ar_rollforward_monthly,
     "collection_lag_by_payer": cash.collection_lag_by_payer,
+    "payer_underpayment": cash.payer_underpayment,
     "patient_census_daily": clinical.patient_census_daily,
     "census_by_therapy_type": clinical.census_by_therapy_type,
     "therapy_days": clinical.therapy_days,
