@@ -1,0 +1,44 @@
+"""Connected components of a distributed graph.
+
+Alternates two steps until the edges stop changing: every vertex links its
+larger neighbours to the smallest one, then its smaller neighbours and itself
+to the smallest one. Edges stay in Spark, and each round starts from a stored copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rcmspark.sources.sinks import materialize
+
+
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours of each vertex ``u`` to the least vertex of its neighbourhood."""
+    around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
+    least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    linked = around.where("v > u") if larger else around
+    out = linked.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    if not larger:
+        out = out.unionByName(least.select("u", F.col("m").alias("v")))
+    return out.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``id, component`` for each vertex of ``edges(u, v)`` but the smallest of each component.
+
+    ``component`` is the smallest id that can be reached. Edges between a
+    vertex and itself or with a null end are ignored.
+    """
+    now = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    now, mark = _stored(now)
+    while True:
+        now, after = _stored(_star(_star(now, True), False))
+        if after == mark:
+            return now.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        mark = after
+
+
+def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    edges = materialize(edges)
+    return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
