@@ -5,10 +5,13 @@ collections, so 32 minhashes serve 120 tables of four minhashes each, where
 separate bands would need 480. Two texts of similarity 0.75 share no table with
 a probability of about 4 in 100,000. Every link is confirmed on the full sets.
 
-Members of a table are compared with one hub, not with each other; linked texts
-become one component, and only tables that still hold several components are
-looked at again. Pairs of different components that no hub has joined are
-compared last, so that no candidate is lost.
+Members of a bucket are compared with one hub, not with each other; linked texts
+become one component, and only buckets that still hold several components are
+looked at again. Last, buckets of few members compare all pairs of different
+components, and larger ones compare their members with several hubs of their
+own. Work so grows with the rows of the tables, not with the square of a group;
+a link can only be missed between two texts that no other text joins, within a
+large family of texts that are almost similar enough.
 """
 
 from __future__ import annotations
@@ -26,7 +29,12 @@ from rcmspark.sources.sinks import materialize
 
 WORDS = 5
 COLLECTIONS = 16
-HUB_ROUNDS = 4
+HUB_ROUNDS = 2
+#: Members up to which a bucket compares all pairs, and hubs of a larger one.
+FEW = 12
+OWN_HUBS = 2
+#: Of a pair's 32 minhashes so many must agree before its full sets are read; a link of similarity 0.75 fails with a probability of 3 in 10,000.
+AGREE = 15
 SIMILAR = "100 * common >= 75 * (n_a + n_b - common)"
 
 _rng = np.random.default_rng(11)
@@ -61,9 +69,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.concatenate([[0], np.cumsum(sizes[full])[:-1]]).astype(np.int64) if len(full) else full
             keys = np.zeros((len(full), COLLECTIONS), np.uint64)
             prints = np.zeros((batch.num_rows, 2), np.uint64)
+            low = np.zeros((len(full), 2 * COLLECTIONS), np.int8)
             if len(full):
                 for k in range(COLLECTIONS):
                     one, two = (np.minimum.reduceat((values ^ _FLIP[i]) * _ODD[i], at) for i in (2 * k, 2 * k + 1))
+                    low[:, 2 * k], low[:, 2 * k + 1] = (T.mix(x).astype(np.uint8).view(np.int8) for x in (one, two))
                     keys[:, k] = T.mix(one + T.mix(two + np.uint64(k)))
                 prints[full, 0] = np.add.reduceat(values, at)
                 prints[full, 1] = np.add.reduceat(T.mix(values), at)
@@ -76,8 +86,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(prints[:, 0].view(np.int64)),
                     pa.array(prints[:, 1].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(each), pa.array(keys.reshape(-1).view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(2 * each), pa.array(low.reshape(-1))),
                 ],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "keys"],
+                names=["doc_id", "n_shingles", "print_a", "print_b", "keys", "low"],
             )
 
 
@@ -89,23 +100,40 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(at), pa.array(values.view(np.int64)))], names=["id", "shingles"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``u, v`` whose full shingle sets are similar enough."""
+def _links(pairs: DataFrame, lows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``u, v`` whose full shingle sets are similar enough; ``lows`` has the low bytes of each text's minhashes."""
+    both = pairs.join(lows.select(F.col("id").alias("u"), F.col("low").alias("x")), "u").join(lows.select(F.col("id").alias("v"), F.col("low").alias("y")), "v")
+    pairs = both.where(F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same)) >= AGREE).select("u", "v")
     a = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
     b = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
     sized = pairs.join(a, "u").join(b, "v").withColumns({"n_a": F.size("a"), "n_b": F.size("b")})
-    close = sized.where("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
-    return close.withColumn("common", F.size(F.array_intersect("a", "b"))).where(SIMILAR).select("u", "v")
+    return sized.withColumn("common", F.size(F.array_intersect("a", "b"))).where(SIMILAR).select("u", "v")
 
 
 def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members with the components that new links between components give them, in tables that still hold several."""
     moved = components(links).select(F.col("id").alias("component"), F.col("component").alias("lower"))
-    members = members.join(moved, "component", "left").select("bucket", "id", F.coalesce("lower", "component").alias("component"))
+    members = members.join(moved, "component", "left").select("bucket", "id", "n", F.coalesce("lower", "component").alias("component"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     return materialize(members.join(mixed, "bucket"))
 
 
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``u, v`` of members of different components ``c_u, c_v`` that share a bucket, and whose sizes allow a link."""
+    member = F.struct("id", "n", "component")
+    if turn < HUB_ROUNDS:
+        order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("rank"), member.alias("hub"))
+        hubs = members.groupBy("bucket").agg(F.array(F.min(order)["hub"]).alias("hubs"))
+    else:
+        # Each bucket has its own order here, so that a text meets different hubs in different buckets.
+        own = members.groupBy("bucket").agg(F.count("*").alias("size"), *(F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)).alias("rank"), member.alias("hub")))["hub"].alias(f"h{k}") for k in range(OWN_HUBS)))
+        large = own.where(F.col("size") > FEW).select("bucket", F.array(*(f"h{k}" for k in range(OWN_HUBS))).alias("hubs"))
+        few = members.join(own.where(F.col("size") <= FEW).select("bucket"), "bucket").groupBy("bucket").agg(F.collect_list(member).alias("hubs"))
+        hubs = large.unionByName(few)
+    met = members.join(hubs, "bucket").select(F.col("id").alias("u"), F.col("component").alias("c_u"), "n", F.explode(F.expr("filter(hubs, h -> h.component <> component and 100 * least(n, h.n) >= 75 * greatest(n, h.n))")).alias("h"))
+    return met.select(F.least("u", "h.id").alias("u"), F.greatest("u", "h.id").alias("v"), F.least("c_u", "h.component").alias("c_u"), F.greatest("c_u", "h.component").alias("c_v")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept``.
 
@@ -116,16 +144,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     null ``component_id`` and is kept. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialize(texts.mapInArrow(_sign, "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
+    signed = materialize(texts.mapInArrow(_sign, "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>, low array<tinyint>"))
     solid = signed.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are one text from here on.
     equal = ["n_shingles", "print_a", "print_b"]
-    heads = solid.groupBy(*equal).agg(F.min(F.struct("doc_id", "keys")).alias("head")).select(*equal, F.col("head.doc_id").alias("id"), "head.keys")
+    heads = solid.groupBy(*equal).agg(F.min(F.struct("doc_id", "keys", "low")).alias("head")).select(*equal, F.col("head.doc_id").alias("id"), "head.keys", "head.low")
     heads = materialize(heads)
-    keys = heads.select("id", F.explode("keys").alias("key"))
+    keys = heads.select("id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
     shared = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
     pairs = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    members = shared.groupBy("id").agg(F.sort_array(F.collect_list("key")).alias("keys")).where("size(keys) > 1").select("id", F.explode(pairs).alias("bucket"))
+    members = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list("key")).alias("keys")).where("size(keys) > 1").select("id", "n", F.explode(pairs).alias("bucket"))
     members = members.withColumn("component", F.col("id"))
     several = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(members.join(several, "bucket"))
@@ -135,14 +163,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = []
     turn = 0
     while turn <= HUB_ROUNDS and not members.isEmpty():
-        if turn < HUB_ROUNDS:
-            order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("rank"), "id", "component")
-            hubs = members.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", F.col("hub.id").alias("v"), F.col("hub.component").alias("c_v"))
-        else:
-            hubs = members.select("bucket", F.col("id").alias("v"), F.col("component").alias("c_v"))
-        joined = members.select("bucket", F.col("id").alias("u"), F.col("component").alias("c_u")).join(hubs, "bucket")
-        open_pairs = joined.where("c_u <> c_v" if turn < HUB_ROUNDS else "c_u < c_v").select("u", "v", "c_u", "c_v").distinct()
-        found = materialize(open_pairs.join(_links(open_pairs.select("u", "v"), sets), ["u", "v"]))
+        open_pairs = materialize(_candidates(members, turn))
+        found = materialize(open_pairs.join(_links(open_pairs.select("u", "v"), heads, sets), ["u", "v"]))
         if found.isEmpty():
             turn = max(turn + 1, HUB_ROUNDS)
             continue
@@ -150,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         if turn < HUB_ROUNDS:
             members = _relabel(members, found.select(F.col("c_u").alias("u"), F.col("c_v").alias("v")))
         turn += 1
-    out = solid.join(heads.drop("keys"), equal).select("doc_id", "id")
+    out = solid.join(heads.select(*equal, "id"), equal).select("doc_id", "id")
     if links:
         every = links[0]
         for more in links[1:]:
