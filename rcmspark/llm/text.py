@@ -58,7 +58,7 @@ def buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return body[at[0] : at[-1]], at - at[0]
 
 
-def pieces(table: pa.Table | pa.RecordBatch, column: str = "text", most: int = 4 << 20) -> Iterator[pa.Table | pa.RecordBatch]:
+def pieces(table: pa.Table | pa.RecordBatch, column: str = "text", most: int = 2 << 20) -> Iterator[pa.Table | pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most`` bytes of text, so that work arrays stay small."""
     if not table.num_rows:
         return
