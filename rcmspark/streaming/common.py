@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BATCH_COL = "micro_batch"
 # Version of the checkpoint and sink layout; a change to a stream's state or sink schema bumps
 # it, so that a new layout never resumes a checkpoint written by an older one.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def stream_root(spark: SparkSession, root: str | None = None) -> str:

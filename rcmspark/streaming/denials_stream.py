@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rcmspark.config import DEFAULTS, default_run_ts
-from rcmspark.functions.dates import month_start
-from rcmspark.operators.denials import attach_claim_payer, summarize_denials, within_lookback
+from rcmspark.operators.denials import denial_summary
 from rcmspark.operators.staging import stage_denials
 from rcmspark.plans import inputs
 from rcmspark.sources.readers import table_path
@@ -18,22 +17,15 @@ from rcmspark.sources.sinks import write_table
 from rcmspark.streaming.common import BATCH_COL, read_changelog, stream_paths, write_batch
 
 
-def attached(denials: DataFrame, claims: DataFrame, as_of: dt.date, lookback_days: int) -> DataFrame:
-    """Staged denials in the lookback with their claim's payer and month."""
-    recent = within_lookback(stage_denials(denials, default_run_ts(as_of)), "denial_date", as_of, lookback_days)
-    return attach_claim_payer(recent, claims).withColumn("denial_month", month_start("denial_date"))
+def start(spark: SparkSession, source_glob: str, *, root: str | None = None, max_files_per_trigger: int = 1,
+          available_now: bool = True):
+    """Start the stream; returns (query, sink of staged denial rows).
 
-
-def start(spark: SparkSession, source_glob: str, claims: DataFrame, *, as_of: dt.date = DEFAULTS.as_of,
-          lookback_days: int = DEFAULTS.denial_lookback_days, root: str | None = None,
-          max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream; returns (query, sink of payer-attached denial rows).
-
-    Each micro-batch is staged, limited to the lookback and joined to the
-    static staged claims, then written as its own changelog folder. Rows are
-    never deduplicated, so a repeated denial counts as it does in the mart;
-    a replayed batch replaces its own folder and is not counted twice. A late
-    row lands in its own denial month when the summary is rebuilt.
+    Each micro-batch is staged and written as its own changelog folder, whole:
+    the lookback and the claims' payers belong to the summary, so a later run
+    may choose others. Rows are never deduplicated, so a repeated denial counts
+    as it does in the mart; a replayed batch replaces its own folder and is not
+    counted twice.
     """
     checkpoint, sink = stream_paths(spark, "denial_summary", source_glob, root)
     stream = spark.readStream.schema(RAW_DENIALS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
@@ -41,19 +33,20 @@ def start(spark: SparkSession, source_glob: str, claims: DataFrame, *, as_of: dt
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(attached(batch, claims, as_of, lookback_days), sink, batch_id)
+        write_batch(stage_denials(batch, default_run_ts()), sink, batch_id)
 
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start(), sink
 
 
-def summary_from_sink(spark: SparkSession, sink: str, claims: DataFrame, as_of: dt.date) -> DataFrame:
-    """Rebuild the denial summary from every attached row written so far."""
-    schema = attached(spark.createDataFrame([], RAW_DENIALS), claims, as_of, 0).schema
+def summary_from_sink(spark: SparkSession, sink: str, claims: DataFrame, as_of: dt.date,
+                      lookback_days: int = DEFAULTS.denial_lookback_days) -> DataFrame:
+    """The denial summary over every denial stored so far, under the caller's parameters."""
+    schema = stage_denials(spark.createDataFrame([], RAW_DENIALS), default_run_ts()).schema
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
     rows = read_changelog(spark, sink, full).drop(BATCH_COL)
-    return summarize_denials(rows, run_ts=default_run_ts(as_of))
+    return denial_summary(rows, claims, as_of=as_of, lookback_days=lookback_days)
 
 
 def stream_denial_summary(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
@@ -64,7 +57,7 @@ def stream_denial_summary(spark: SparkSession, data_dir: str, *, as_of: dt.date
         inputs.claims(spark, data_dir), "stream_static_claims", root=root, scope=data_dir, view=False
     )
     source = table_path(data_dir, "raw_denials").replace(".parquet", "*.parquet")
-    query, sink = start(spark, source, claims, as_of=as_of, lookback_days=lookback_days, root=root)
+    query, sink = start(spark, source, root=root)
     query.awaitTermination(timeout.total_seconds() if timeout else None)
-    summary = summary_from_sink(spark, sink, claims, as_of)
+    summary = summary_from_sink(spark, sink, claims, as_of, lookback_days)
     return write_table(summary, "denial_summary_streamed", root=root, scope=data_dir).drop("refreshed_at")

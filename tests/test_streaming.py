@@ -77,13 +77,24 @@ def test_denial_stream_restart(spark, small_dir):
     half = F.pmod(F.xxhash64("denial_id", "created_at"), F.lit(2))
     glob = os.path.join(src, "*", "raw_denials*.parquet")
     split_files(raw.where(half == 0), os.path.join(src, "a"), "raw_denials", 2)
-    q, sink = denials_stream.start(spark, glob, claims, root=root)
+    q, sink = denials_stream.start(spark, glob, root=root)
     q.awaitTermination()
     # The other half, some of it late for its denial month, arrives after a restart.
     split_files(raw.where(half == 1), os.path.join(src, "b"), "raw_denials", 2)
-    q, sink = denials_stream.start(spark, glob, claims, root=root)
+    q, sink = denials_stream.start(spark, glob, root=root)
     q.awaitTermination()
-    got = denials_stream.summary_from_sink(spark, sink, claims, denials_stream.DEFAULTS.as_of)
-    want = denial_summary(staging.stage_denials(raw), claims)
-    cols = [c for c in want.columns if c != "refreshed_at"]
-    assert _rows(got, cols) == _rows(want, cols)
+    for days in (90, 30, 400):
+        got = denials_stream.summary_from_sink(spark, sink, claims, denials_stream.DEFAULTS.as_of, days)
+        want = denial_summary(staging.stage_denials(raw), claims, lookback_days=days)
+        cols = [c for c in want.columns if c != "refreshed_at"]
+        assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_denial_stream_with_a_longer_lookback_in_the_same_root(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="den-lookback-")
+    claims = staging.stage_claims(read_table(spark, small_dir, "raw_claims"))
+    denials = staging.stage_denials(read_table(spark, small_dir, "raw_denials"))
+    for days in (30, 90):
+        got = denials_stream.stream_denial_summary(spark, small_dir, lookback_days=days, root=root)
+        want = denial_summary(denials, claims, lookback_days=days)
+        assert _rows(got, got.columns) == _rows(want, got.columns)
