@@ -8,13 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rcmspark.config import DEFAULTS
+from rcmspark.config import DEFAULTS, default_run_ts
+from rcmspark.operators import aging, receivables
 from rcmspark.operators import quality as ops
-from rcmspark.operators import receivables
+from rcmspark.operators.denials import denial_summary
 from rcmspark.plans import inputs
-from rcmspark.plans.denials import build_denial_summary_mart
-from rcmspark.plans.receivables import build_ar_aging_mart
-from rcmspark.sources.sinks import write_table
+from rcmspark.sources.sinks import materialize, write_table
 
 
 class DataTestFailure(RuntimeError):
@@ -26,13 +25,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str, as_of: dt.date, marts: dict | None = None) -> dict[str, DataFrame]:
-    marts = marts or {}
-    return {
-        "stage_claims": inputs.claims(spark, data_dir),
-        "stage_denials": inputs.denials(spark, data_dir),
-        "ar_aging_mart": marts.get("ar_aging_mart") or build_ar_aging_mart(spark, data_dir, as_of=as_of),
-        "denial_summary_mart": marts.get("denial_summary_mart") or build_denial_summary_mart(spark, data_dir, as_of=as_of),
+    """Staged tables, stored once, and the marts: those given, else built from the stored tables."""
+    ts = default_run_ts(as_of)
+    claims = materialize(inputs.claims(spark, data_dir, ts))
+    denials = materialize(inputs.denials(spark, data_dir, ts))
+    aged = aging.claims_with_aging(claims, denials, as_of=as_of, run_ts=ts)
+    built = {
+        "ar_aging_mart": receivables.ar_aging_mart(aged, ts, claims_unique=True),
+        "denial_summary_mart": denial_summary(denials, claims, as_of=as_of, run_ts=ts),
     }
+    return {"stage_claims": claims, "stage_denials": denials, **built, **(marts or {})}
 
 
 NOT_NULL = {
@@ -118,7 +120,9 @@ def mart_data_tests(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFA
     table ``mart_data_tests`` and returns it. With ``strict`` the run fails
     with :class:`DataTestFailure` when any test fails.
     """
-    results = write_table(data_tests(_tables(spark, data_dir, as_of, marts)), "mart_data_tests", root=root, scope=data_dir)
+    tables = _tables(spark, data_dir, as_of, marts)
+    stored = {name: materialize(tables[name]) for name in ("ar_aging_mart", "denial_summary_mart")}
+    results = write_table(data_tests({**tables, **stored}), "mart_data_tests", root=root, scope=data_dir)
     if strict:
         failed = results.where(~F.col("passed")).count()
         if failed:
@@ -133,10 +137,10 @@ def payer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Mart rows sharing a surrogate key because grouping is finer than the grain."""
-    ar = ops.key_collisions(build_ar_aging_mart(spark, data_dir, as_of=as_of), "ar_aging_mart", "aging_id",
-                            ["payer_name"])
-    dn = ops.key_collisions(build_denial_summary_mart(spark, data_dir, as_of=as_of), "denial_summary_mart",
-                            "denial_summary_id", ["payer_name", "denial_reason_description"])
+    t = _tables(spark, data_dir, as_of)
+    ar = ops.key_collisions(t["ar_aging_mart"], "ar_aging_mart", "aging_id", ["payer_name"])
+    dn = ops.key_collisions(t["denial_summary_mart"], "denial_summary_mart", "denial_summary_id",
+                            ["payer_name", "denial_reason_description"])
     return ar.unionByName(dn)
 
 
