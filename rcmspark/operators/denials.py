@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rcmspark.config import DEFAULTS, default_run_ts
@@ -56,13 +56,19 @@ def attach_claim_payer(denials: DataFrame, claims: DataFrame) -> DataFrame:
     """Replace each denial's payer with its claim's payer id, name and type.
 
     The denial's own payer is dropped; denials whose claim is not staged keep
-    a NULL payer. Denials with a NULL or very frequent claim id all hash to
-    one shuffle partition; adaptive execution's skew-join handling splits
-    that partition of the denial side across tasks, so no key is routed
-    around the join (which would evaluate the denial side twice).
+    a NULL payer.
     """
-    payer = claims.select("claim_id", "payer_id", "payer_name", "payer_type")
-    return denials.drop("payer_id").join(payer, "claim_id", "left")
+    payer = claims.select(F.col("claim_id").alias("_claim_key"), "payer_id", "payer_name", "payer_type")
+    keyed = denials.withColumn("_claim_key", spread_claim_key(denials)).drop("payer_id")
+    return keyed.join(payer, "_claim_key", "left").drop("_claim_key")
+
+
+def spread_claim_key(denials: DataFrame) -> Column:
+    """The claim id, or a value of the row's own that matches no claim where it is NULL.
+
+    Rows without a claim id would otherwise all meet in one task of a join.
+    """
+    return F.coalesce(F.col("claim_id"), F.concat(F.lit("_null_"), F.xxhash64(*denials.columns).cast("string")))
 
 
 def denial_summary(
@@ -240,7 +246,9 @@ def orphan_denials(denials: DataFrame, claims: DataFrame) -> DataFrame:
 
     ``claims`` needs only the ``claim_id`` column of the staged claims.
     """
-    return denials.join(claims.select("claim_id"), "claim_id", "left_anti").select(
+    staged = claims.select(F.col("claim_id").alias("_claim_key"))
+    keyed = denials.withColumn("_claim_key", spread_claim_key(denials))
+    return keyed.join(staged, "_claim_key", "left_anti").select(
         "denial_id", "claim_id", "payer_id", "denial_date", "denied_amount"
     )
 
