@@ -7,30 +7,14 @@ from pyspark.sql import functions as F
 
 from rcmspark.functions.text import clean_diagnosis_code
 
-# Largest reference list broadcast to every task; longer lists are joined by shuffle.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it costs one small job
-    on a short list; a list that has grown past the bound is joined by
-    shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_denial_reason_lookup(denials: DataFrame, reasons: DataFrame) -> DataFrame:
     """Reference description and category per staged denial row, and whether the code is known."""
-    ref = broadcast_if_small(
-        reasons.select(
-            F.col("reason_code").alias("denial_reason_code"),
-            F.col("description").alias("reference_description"),
-            F.col("denial_category").alias("reference_category"),
-            F.lit(True).alias("_known"),
-        )
+    ref = reasons.select(
+        F.col("reason_code").alias("denial_reason_code"),
+        F.col("description").alias("reference_description"),
+        F.col("denial_category").alias("reference_category"),
+        F.lit(True).alias("_known"),
     )
     joined = denials.select("denial_id", "denial_reason_code").join(ref, "denial_reason_code", "left")
     return joined.select(
@@ -53,11 +37,7 @@ def clean_diagnosis_codes(claims: DataFrame) -> DataFrame:
 
 def attach_diagnosis_lookup(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Description and chapter of each claim's cleaned diagnosis code, exact match only."""
-    ref = broadcast_if_small(
-        codes.select(
-            F.col("icd10_code").alias("clean_code"), "description", "chapter", F.lit(True).alias("_known")
-        )
-    )
+    ref = codes.select(F.col("icd10_code").alias("clean_code"), "description", "chapter", F.lit(True).alias("_known"))
     joined = clean_diagnosis_codes(claims).join(ref, "clean_code", "left")
     return joined.select(
         "claim_id", "clean_code", "description", "chapter",
@@ -75,7 +55,7 @@ def unknown_codes_report(denials: DataFrame, claims: DataFrame, reasons: DataFra
         denials.where(F.col("denial_reason_code").isNotNull())
         .groupBy(F.col("denial_reason_code").alias("code"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
-        .join(broadcast_if_small(reasons.select(F.col("reason_code").alias("code"))), "code", "left_anti")
+        .join(reasons.select(F.col("reason_code").alias("code")), "code", "left_anti")
         .select(F.lit("denial_reason").alias("code_kind"), "code", "occurrences")
     )
     diag_counts = (
@@ -83,7 +63,7 @@ def unknown_codes_report(denials: DataFrame, claims: DataFrame, reasons: DataFra
         .where(F.col("clean_code").isNotNull())
         .groupBy(F.col("clean_code").alias("code"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
-        .join(broadcast_if_small(codes.select(F.col("icd10_code").alias("code"))), "code", "left_anti")
+        .join(codes.select(F.col("icd10_code").alias("code")), "code", "left_anti")
         .select(F.lit("diagnosis").alias("code_kind"), "code", "occurrences")
     )
     return reason_counts.unionByName(diag_counts)

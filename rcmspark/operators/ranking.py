@@ -7,7 +7,7 @@ lets Spark's sampled range bounds cut a large group across many partitions.
 Each row is ranked inside its (group, partition) slice, and the slice's offset
 (the rows, or distinct keys, of the group's earlier slices) is added. Slices
 are contiguous ranges of the sort order, so the offsets table has at most one
-row per partition plus one per group, a bound that makes its broadcast safe.
+row per partition plus one per group; Spark broadcasts it when it is small.
 The slice of a row depends on the sampled range bounds and on how adaptive
 execution coalesces partitions, so the sliced and locally ranked rows are
 checkpointed once; the offsets and the final join both read that copy.
@@ -70,7 +70,7 @@ def rank_within(
         lambda a, b: a & b,
         [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group] + [F.col("_slice") == F.col("_o_slice")],
     )
-    joined = local.join(F.broadcast(offsets), cond, "inner")
+    joined = local.join(offsets, cond, "inner")
     local_rank = F.col("_local") if dense else F.col("_pos") - F.col("_first") + 1
     return joined.withColumn(name, (F.col("_offset") + local_rank).cast("int")).drop(
         "_slice", "_local", "_pos", "_first", "_offset", "_o_slice", *[f"_o_{g}" for g in group]
