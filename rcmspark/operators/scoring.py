@@ -7,8 +7,6 @@ scoring run on the executors; the driver only holds the coefficients.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rcmspark.functions.text import clean_diagnosis_code
+from rcmspark.operators.aging import with_claim_flags
 
 CLAIM_CATEGORICAL = ["payer_id", "payer_type", "procedure_code", "place_of_service_code", "revenue_code", "dx_chapter"]
 CLAIM_NUMERIC = ["log_billed", "service_to_bill_days"]
@@ -25,12 +24,6 @@ DENIAL_CATEGORICAL = ["denial_reason_code", "denial_category", "payer_id", "paye
 DENIAL_NUMERIC = ["log_denied", "days_to_appeal"]
 
 
-@dataclass
-class ScoredModel:
-    model: PipelineModel
-    holdout_auc: float | None
-
-
 def _pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
     idx = [f"{c}_idx" for c in categorical]
     vec = [f"{c}_vec" for c in categorical]
@@ -50,16 +43,16 @@ def _holdout(df: DataFrame, key: str, share: int = 5) -> tuple[DataFrame, DataFr
     return df.where(bucket != 0), df.where(bucket == 0)
 
 
-def fit(df: DataFrame, categorical: list[str], numeric: list[str], label: str, key: str) -> ScoredModel:
-    """Fit on most rows and report the area under ROC on the held-out rows."""
+def fit(df: DataFrame, categorical: list[str], numeric: list[str], label: str) -> PipelineModel:
+    """Fit on all rows."""
+    return _pipeline(categorical, numeric, label).fit(df)
+
+
+def holdout_auc(df: DataFrame, categorical: list[str], numeric: list[str], label: str, key: str) -> float:
+    """Area under ROC on rows held out from a separate fit."""
     train, test = _holdout(df, key)
-    pipe = _pipeline(categorical, numeric, label)
-    model = pipe.fit(train)
-    auc = None
-    if test.limit(1).count():
-        evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction")
-        auc = evaluator.evaluate(model.transform(test))
-    return ScoredModel(model, auc)
+    model = fit(train, categorical, numeric, label)
+    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(model.transform(test))
 
 
 def claim_features(claims: DataFrame) -> DataFrame:
@@ -75,20 +68,24 @@ def claim_features(claims: DataFrame) -> DataFrame:
 
 
 def denial_training_set(claims: DataFrame, denials: DataFrame) -> DataFrame:
-    """Staged claims labelled 1 when any denial row names them."""
+    """Staged claims of known outcome: 1 when any denial row names them, 0 when closed without one.
+
+    An open claim may still be denied, so it says nothing yet.
+    """
     denied = denials.where(F.col("claim_id").isNotNull()).select("claim_id").distinct().withColumn("_d", F.lit(1.0))
     labelled = claims.join(denied, "claim_id", "left").withColumn("denied", F.coalesce(F.col("_d"), F.lit(0.0)))
-    return claim_features(labelled)
+    known = with_claim_flags(labelled).where((F.col("denied") == 1) | ~F.coalesce("is_open_ar", F.lit(False)))
+    return claim_features(known)
 
 
 def probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def denial_risk(claims: DataFrame, denials: DataFrame, open_claims: DataFrame) -> tuple[DataFrame, ScoredModel]:
+def denial_risk(claims: DataFrame, denials: DataFrame, open_claims: DataFrame) -> DataFrame:
     """Probability of denial for each open claim, and the expected denied balance."""
-    fitted = fit(denial_training_set(claims, denials), CLAIM_CATEGORICAL, CLAIM_NUMERIC, "denied", "claim_id")
-    scored = fitted.model.transform(claim_features(open_claims))
+    fitted = fit(denial_training_set(claims, denials), CLAIM_CATEGORICAL, CLAIM_NUMERIC, "denied")
+    scored = fitted.transform(claim_features(open_claims))
     p = probability(scored)
     out = scored.select(
         "claim_id",
@@ -97,7 +94,7 @@ def denial_risk(claims: DataFrame, denials: DataFrame, open_claims: DataFrame) -
         p.alias("denial_probability"),
         (p * F.col("outstanding_balance").cast("double")).alias("expected_denied_balance"),
     )
-    return out, fitted
+    return out
 
 
 def denial_features(denials_with_payer: DataFrame) -> DataFrame:
@@ -110,14 +107,18 @@ def denial_features(denials_with_payer: DataFrame) -> DataFrame:
     )
 
 
-def appeal_success(denials_with_payer: DataFrame) -> tuple[DataFrame, ScoredModel]:
-    """Probability that an open denial is overturned, from decided appeals."""
-    feats = denial_features(denials_with_payer)
-    decided = feats.where(F.col("appeal_status").isin("UPHELD", "OVERTURNED")).withColumn(
+def appeal_training_set(denials_with_payer: DataFrame) -> DataFrame:
+    """Denials whose appeal is decided, labelled 1 when it was won."""
+    return denial_features(denials_with_payer).where(F.col("appeal_status").isin("UPHELD", "OVERTURNED")).withColumn(
         "overturned", (F.col("appeal_status") == "OVERTURNED").cast("double")
     )
-    fitted = fit(decided, DENIAL_CATEGORICAL, DENIAL_NUMERIC, "overturned", "denial_id")
-    scored = fitted.model.transform(feats.where(F.col("is_open")))
+
+
+def appeal_success(denials_with_payer: DataFrame) -> DataFrame:
+    """Probability that an open denial is overturned, from decided appeals."""
+    feats = denial_features(denials_with_payer)
+    fitted = fit(appeal_training_set(denials_with_payer), DENIAL_CATEGORICAL, DENIAL_NUMERIC, "overturned")
+    scored = fitted.transform(feats.where(F.col("is_open")))
     p = probability(scored)
     out = scored.select(
         "denial_id",
@@ -128,4 +129,4 @@ def appeal_success(denials_with_payer: DataFrame) -> tuple[DataFrame, ScoredMode
         p.alias("overturn_probability"),
         (p * F.col("denied_amount").cast("double")).alias("expected_recovery"),
     )
-    return out, fitted
+    return out

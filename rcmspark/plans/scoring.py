@@ -19,12 +19,10 @@ def denial_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = inputs.claims(spark, data_dir)
     denials = inputs.denials(spark, data_dir)
     open_claims = with_claim_flags(above_min_balance(claims)).where("is_open_ar")
-    scored, _ = ops.denial_risk(claims, denials, open_claims)
-    return scored
+    return ops.denial_risk(claims, denials, open_claims)
 
 
 def appeal_success_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overturn probability of each open denial, learned from decided appeals."""
     with_payer = attach_claim_payer(inputs.denials(spark, data_dir), inputs.claims(spark, data_dir))
-    scored, _ = ops.appeal_success(with_payer)
-    return scored
+    return ops.appeal_success(with_payer)

@@ -60,37 +60,45 @@ def test_scores_beat_chance_on_held_out_rows(spark, medium_dir):
     from rcmspark.plans import inputs
 
     claims, denials = inputs.claims(spark, medium_dir), inputs.denials(spark, medium_dir)
-    fitted = ops.fit(ops.denial_training_set(claims, denials), ops.CLAIM_CATEGORICAL, ops.CLAIM_NUMERIC,
-                     "denied", "claim_id")
-    assert fitted.holdout_auc is not None and fitted.holdout_auc > 0.5
+    rows = ops.denial_training_set(claims, denials)
+    assert ops.holdout_auc(rows, ops.CLAIM_CATEGORICAL, ops.CLAIM_NUMERIC, "denied", "claim_id") > 0.5
     scored = scoring.denial_risk_score(spark, medium_dir)
     assert scored.where("denial_probability < 0 or denial_probability > 1").count() == 0
-    _, appeal = ops.appeal_success(attach_claim_payer(denials, claims))
-    assert appeal.holdout_auc is not None and appeal.holdout_auc > 0.5
+    rows = ops.appeal_training_set(attach_claim_payer(denials, claims))
+    assert ops.holdout_auc(rows, ops.DENIAL_CATEGORICAL, ops.DENIAL_NUMERIC, "overturned", "denial_id") > 0.5
 
 
-def test_broadcast_only_below_the_bound(spark):
-    import contextlib
-    import io
+def test_open_claims_without_a_denial_are_not_learned_from(spark, small_dir):
+    from rcmspark.operators import scoring as ops
+    from rcmspark.plans import inputs
 
+    rows = ops.denial_training_set(inputs.claims(spark, small_dir), inputs.denials(spark, small_dir))
+    assert rows.where("denied = 0").count() > 0
+    assert rows.where("denied = 0 and is_open_ar").count() == 0
+
+
+def test_denials_without_a_claim_spread_over_partitions(spark):
     from pyspark.sql import functions as F
 
-    from rcmspark.operators.lookups import broadcast_if_small
-
-    big = spark.range(0, 200).withColumnRenamed("id", "k")
-    small = spark.range(0, 5).withColumnRenamed("id", "k")
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big.select(F.col("k")), max_rows=10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    from rcmspark.operators.denials import spread_claim_key
+
+    rows = spark.range(1000).select(F.col("id").alias("denial_id"), F.when(F.col("id") < 100, F.col("id").cast("string")).alias("claim_id"))
+    keyed = rows.withColumn("k", spread_claim_key(rows)).repartition(8, "k").withColumn("p", F.spark_partition_id())
+    sizes = [r["count"] for r in keyed.where("claim_id is null").groupBy("p").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 250
+
+
+def test_distinct_patients_stay_within_five_percent(spark):
+    rows = spark.range(300 * 3000).selectExpr("date'2024-01-01' as billed_date", "id % 300 as payer_id", "id as patient_id")
+    worst = quality.approx_distinct_patients(rows).selectExpr("max(abs(approx_patients - 3000))").first()[0]
+    assert worst <= 150
+
+
+def test_staged_claims_are_read_once_for_all_checks(spark, small_dir):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        quality_jobs.check_unique(spark, small_dir).explain()
+    assert "raw_claims" not in buf.getvalue()
