@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,7 @@ def aged_claims(
     *,
     as_of: dt.date = DEFAULTS.as_of,
     bounds: tuple[int, int, int] = DEFAULTS.bounds,
+    min_balance: Decimal = DEFAULTS.ar_min_balance,
     run_ts: dt.datetime | None = None,
     with_patients: bool = False,
 ) -> DataFrame:
@@ -72,6 +74,6 @@ def aged_claims(
         patients(spark, data_dir) if with_patients else None,
         as_of=as_of,
         bounds=bounds,
-        min_balance=DEFAULTS.ar_min_balance,
+        min_balance=min_balance,
         run_ts=ts,
     )

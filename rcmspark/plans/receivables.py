@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,16 @@ class ReconciliationError(RuntimeError):
 
 
 def claims_with_aging(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
+                      bounds: tuple[int, int, int] = DEFAULTS.bounds, min_balance: Decimal = DEFAULTS.ar_min_balance,
                       run_ts: dt.datetime | None = None) -> DataFrame:
     """Per claim above the balance floor: age, bucket, denial history, patient, flags."""
-    return inputs.aged_claims(spark, data_dir, as_of=as_of, run_ts=run_ts, with_patients=True)
+    return inputs.aged_claims(spark, data_dir, as_of=as_of, bounds=bounds, min_balance=min_balance, run_ts=run_ts,
+                              with_patients=True)
 
 
 def build_ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
-                        bounds=DEFAULTS.bounds, run_ts: dt.datetime | None = None) -> DataFrame:
+                        bounds: tuple[int, int, int] = DEFAULTS.bounds, min_balance: Decimal = DEFAULTS.ar_min_balance,
+                        run_ts: dt.datetime | None = None) -> DataFrame:
     """The AR aging mart as a lazy plan, not written.
 
     The mart reads no patient attribute and the patient master holds each
@@ -35,11 +39,12 @@ def build_ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date =
     keeps one row per claim by construction.
     """
     ts = run_ts or default_run_ts(as_of)
-    aged = inputs.aged_claims(spark, data_dir, as_of=as_of, bounds=bounds, run_ts=ts)
+    aged = inputs.aged_claims(spark, data_dir, as_of=as_of, bounds=bounds, min_balance=min_balance, run_ts=ts)
     return receivables.ar_aging_mart(aged, ts, claims_unique=True)
 
 
 def ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of,
+                  bounds: tuple[int, int, int] = DEFAULTS.bounds, min_balance: Decimal = DEFAULTS.ar_min_balance,
                   run_ts: dt.datetime | None = None, root: str | None = None,
                   check: bool = True) -> DataFrame:
     """Rebuild the AR aging mart table in full, then reconcile the written table.
@@ -47,7 +52,8 @@ def ar_aging_mart(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAUL
     Returns the table as read back from storage. Raises
     :class:`ReconciliationError` when some payer's buckets miss its total.
     """
-    mart = write_table(build_ar_aging_mart(spark, data_dir, as_of=as_of, run_ts=run_ts), "ar_aging_mart", root=root, scope=data_dir)
+    built = build_ar_aging_mart(spark, data_dir, as_of=as_of, bounds=bounds, min_balance=min_balance, run_ts=run_ts)
+    mart = write_table(built, "ar_aging_mart", root=root, scope=data_dir)
     if check:
         failures = receivables.reconcile_buckets(mart).first()["failure_count"]
         if failures:

@@ -5,17 +5,9 @@ SELECT
   c.billed_amount, c.allowed_amount, c.paid_amount, c.adjustment_amount, c.outstanding_balance,
   c.payer_name, c.payer_type, c.plan_name, c.claim_status_code, c.primary_diagnosis_code,
   c.procedure_code,
-  CAST(datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) AS INTEGER) AS days_outstanding,
-  CASE
-    WHEN datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) BETWEEN 0 AND 30 THEN '0-30'
-    WHEN datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) BETWEEN 31 AND 60 THEN '31-60'
-    WHEN datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) BETWEEN 61 AND 90 THEN '61-90'
-    ELSE '90+' END AS ar_aging_bucket,
-  CAST(CASE
-    WHEN datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) BETWEEN 0 AND 30 THEN 1
-    WHEN datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) BETWEEN 31 AND 60 THEN 2
-    WHEN datediff('day', c.billed_date, COALESCE(c.paid_date, DATE '2025-01-01')) BETWEEN 61 AND 90 THEN 3
-    ELSE 4 END AS INTEGER) AS ar_aging_bucket_order,
+  c.days_outstanding,
+  COALESCE(b.label, '90+') AS ar_aging_bucket,
+  COALESCE(b.place, 4) AS ar_aging_bucket_order,
   CAST(COALESCE(h.total_denials, 0) AS BIGINT) AS total_denials,
   COALESCE(h.has_open_denial, false) AS has_open_denial,
   h.most_recent_denial_date,
@@ -23,7 +15,12 @@ SELECT
   COALESCE(c.claim_status_code = 'PAID', false) AS is_paid,
   COALESCE(c.outstanding_balance > 0 AND c.claim_status_code NOT IN ('PAID', 'WRITTEN_OFF', 'VOID'), false) AS is_open_ar,
   TIMESTAMP '2025-01-01 00:00:00' AS _loaded_at
-FROM stage_claims c
+FROM (
+  SELECT *, CAST(datediff('day', billed_date, COALESCE(paid_date, DATE '2025-01-01')) AS INTEGER) AS days_outstanding
+  FROM stage_claims
+) c
+LEFT JOIN (VALUES (0, 30, '0-30', 1), (31, 60, '31-60', 2), (61, 90, '61-90', 3)) b(low, high, label, place)
+  ON c.days_outstanding BETWEEN b.low AND b.high
 LEFT JOIN (
   SELECT claim_id, count(*) AS total_denials, max(denial_date) AS most_recent_denial_date,
          bool_or(is_open) AS has_open_denial
