@@ -35,6 +35,10 @@ FEW = 12
 OWN_HUBS = 2
 #: Of a pair's 32 minhashes so many must agree before its full sets are read; a link of similarity 0.75 fails with a probability of 3 in 10,000.
 AGREE = 15
+LIKELY = (
+    "h.component <> component and 100 * least(n, h.n) >= 75 * greatest(n, h.n) "
+    f"and size(filter(zip_with(low, h.low, (x, y) -> x = y), same -> same)) >= {AGREE}"
+)
 SIMILAR = "100 * common >= 75 * (n_a + n_b - common)"
 
 _rng = np.random.default_rng(11)
@@ -100,10 +104,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(at), pa.array(values.view(np.int64)))], names=["id", "shingles"])
 
 
-def _links(pairs: DataFrame, lows: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``u, v`` whose full shingle sets are similar enough; ``lows`` has the low bytes of each text's minhashes."""
-    both = pairs.join(lows.select(F.col("id").alias("u"), F.col("low").alias("x")), "u").join(lows.select(F.col("id").alias("v"), F.col("low").alias("y")), "v")
-    pairs = both.where(F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same)) >= AGREE).select("u", "v")
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``u, v`` whose full shingle sets are similar enough."""
     a = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
     b = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
     sized = pairs.join(a, "u").join(b, "v").withColumns({"n_a": F.size("a"), "n_b": F.size("b")})
@@ -113,14 +115,14 @@ def _links(pairs: DataFrame, lows: DataFrame, sets: DataFrame) -> DataFrame:
 def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members with the components that new links between components give them, in tables that still hold several."""
     moved = components(links).select(F.col("id").alias("component"), F.col("component").alias("lower"))
-    members = members.join(moved, "component", "left").select("bucket", "id", "n", F.coalesce("lower", "component").alias("component"))
+    members = members.join(moved, "component", "left").select("bucket", "id", "n", "low", F.coalesce("lower", "component").alias("component"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     return materialize(members.join(mixed, "bucket"))
 
 
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``u, v`` of members of different components ``c_u, c_v`` that share a bucket, and whose sizes allow a link."""
-    member = F.struct("id", "n", "component")
+    """Pairs ``u, v`` of members of different components ``c_u, c_v`` that share a bucket, and whose sizes and minhashes allow a link."""
+    member = F.struct("id", "n", "low", "component")
     if turn < HUB_ROUNDS:
         order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("rank"), member.alias("hub"))
         hubs = members.groupBy("bucket").agg(F.array(F.min(order)["hub"]).alias("hubs"))
@@ -130,7 +132,7 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
         large = own.where(F.col("size") > FEW).select("bucket", F.array(*(f"h{k}" for k in range(OWN_HUBS))).alias("hubs"))
         few = members.join(own.where(F.col("size") <= FEW).select("bucket"), "bucket").groupBy("bucket").agg(F.collect_list(member).alias("hubs"))
         hubs = large.unionByName(few)
-    met = members.join(hubs, "bucket").select(F.col("id").alias("u"), F.col("component").alias("c_u"), "n", F.explode(F.expr("filter(hubs, h -> h.component <> component and 100 * least(n, h.n) >= 75 * greatest(n, h.n))")).alias("h"))
+    met = members.join(hubs, "bucket").select(F.col("id").alias("u"), F.col("component").alias("c_u"), F.explode(F.expr(f"filter(hubs, h -> {LIKELY})")).alias("h"))
     return met.select(F.least("u", "h.id").alias("u"), F.greatest("u", "h.id").alias("v"), F.least("c_u", "h.component").alias("c_u"), F.greatest("c_u", "h.component").alias("c_v")).distinct()
 
 
@@ -153,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keys = heads.select("id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
     shared = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
     pairs = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    members = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list("key")).alias("keys")).where("size(keys) > 1").select("id", "n", F.explode(pairs).alias("bucket"))
+    members = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list("key")).alias("keys")).where("size(keys) > 1").join(heads.select("id", "low"), "id").select("id", "n", "low", F.explode(pairs).alias("bucket"))
     members = members.withColumn("component", F.col("id"))
     several = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(members.join(several, "bucket"))
@@ -164,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     turn = 0
     while turn <= HUB_ROUNDS and not members.isEmpty():
         open_pairs = materialize(_candidates(members, turn))
-        found = materialize(open_pairs.join(_links(open_pairs.select("u", "v"), heads, sets), ["u", "v"]))
+        found = materialize(open_pairs.join(_links(open_pairs.select("u", "v"), sets), ["u", "v"]))
         if found.isEmpty():
             turn = max(turn + 1, HUB_ROUNDS)
             continue
