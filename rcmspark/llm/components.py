@@ -1,8 +1,9 @@
 """Connected components of a distributed graph.
 
-Alternates two steps until the edges stop changing: every vertex links its
-larger neighbours to the smallest one, then its smaller neighbours and itself
-to the smallest one. Edges stay in Spark, and each round starts from a stored copy.
+Alternates two steps until every vertex points at the smallest of its component:
+each vertex links its larger neighbours to the smallest one, then its smaller
+neighbours and itself to the smallest one. Edges stay in Spark, and each round
+starts from a stored copy.
 """
 
 from __future__ import annotations
@@ -30,15 +31,13 @@ def components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest id that can be reached. Edges between a
     vertex and itself or with a null end are ignored.
     """
-    now = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    now, mark = _stored(now)
-    while True:
-        now, after = _stored(_star(_star(now, True), False))
-        if after == mark:
-            return now.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        mark = after
-
-
-def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    edges = materialize(edges)
-    return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+    now = materialize(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    while not _settled(now):
+        now = materialize(_star(_star(now, True), False))
+    return now.select(F.col("u").alias("id"), F.col("v").alias("component"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each vertex has one smaller neighbour at most, which has none itself: the least of its component."""
+    ends = edges.select("u", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()

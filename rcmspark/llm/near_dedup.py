@@ -5,9 +5,9 @@ collections, so 32 minhashes serve 120 tables of four minhashes each, where
 separate bands would need 480. Two texts of similarity 0.75 share no table with
 a probability of about 4 in 100,000. Every link is confirmed on the full sets.
 
-Members of a bucket are compared with one hub, not with each other; linked texts
-become one component, and only buckets that still hold several components are
-looked at again. Last, buckets of few members compare all pairs of different
+Members of a bucket are first compared with one hub, not with each other; linked
+texts become one component, and only buckets that still hold several components
+are looked at again. Of these, small ones compare all pairs of different
 components, and larger ones compare their members with several hubs of their
 own. Work so grows with the rows of the tables, not with the square of a group;
 a link can only be missed between two texts that no other text joins, within a
@@ -29,10 +29,9 @@ from rcmspark.sources.sinks import materialize
 
 WORDS = 5
 COLLECTIONS = 16
-HUB_ROUNDS = 2
 #: Members up to which a bucket compares all pairs, and hubs of a larger one.
 FEW = 12
-OWN_HUBS = 2
+OWN_HUBS = 3
 #: Of a pair's 32 minhashes so many must agree before its full sets are read; a link of similarity 0.75 fails with a probability of 3 in 10,000.
 AGREE = 15
 LIKELY = (
@@ -41,6 +40,8 @@ LIKELY = (
 )
 SIMILAR = "100 * common >= 75 * (n_a + n_b - common)"
 
+MEMBER = "struct(id, n, low, component)"
+
 _rng = np.random.default_rng(11)
 _FLIP = _rng.integers(0, 2**63, 2 * COLLECTIONS).astype(np.uint64)
 _ODD = _rng.integers(0, 2**63, 2 * COLLECTIONS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,35 +106,38 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``u, v`` whose full shingle sets are similar enough."""
-    a = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
-    sized = pairs.join(a, "u").join(b, "v").withColumns({"n_a": F.size("a"), "n_b": F.size("b")})
+    """``u, v``: the components of the candidate pairs whose full shingle sets are similar enough."""
+    a = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("a"))
+    b = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("b"))
+    sized = pairs.join(a, "id_a").join(b, "id_b").withColumns({"n_a": F.size("a"), "n_b": F.size("b")})
     return sized.withColumn("common", F.size(F.array_intersect("a", "b"))).where(SIMILAR).select("u", "v")
 
 
-def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the components that new links between components give them, in tables that still hold several."""
-    moved = components(links).select(F.col("id").alias("component"), F.col("component").alias("lower"))
-    members = members.join(moved, "component", "left").select("bucket", "id", "n", "low", F.coalesce("lower", "component").alias("component"))
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
-    return materialize(members.join(mixed, "bucket"))
+def _relabel(rows: DataFrame, column: str, moved: DataFrame) -> DataFrame:
+    """``rows`` with the component in ``column`` replaced by the one it has become part of."""
+    moved = moved.select(F.col("id").alias(column), F.col("component").alias("__lower"))
+    return rows.join(moved, column, "left").withColumn(column, F.coalesce("__lower", column)).select(*rows.columns)
+
+
+def _own_hubs(members: DataFrame) -> DataFrame:
+    """Hubs of each bucket that still holds several components: all members of a small one, some of a large one.
+
+    Each bucket has its own order, so that a text meets different hubs in different buckets.
+    """
+    chosen = [F.min_by(F.expr(MEMBER), F.xxhash64("id", "bucket", F.lit(k))).alias(f"h{k}") for k in range(OWN_HUBS)]
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("a"), F.max("component").alias("b"), *chosen).where("a < b")
+    large = mixed.where(F.col("size") > FEW).select("bucket", F.array(*(f"h{k}" for k in range(OWN_HUBS))).alias("hubs"))
+    few = members.join(mixed.where(F.col("size") <= FEW).select("bucket"), "bucket").groupBy("bucket").agg(F.collect_list(F.expr(MEMBER)).alias("hubs"))
+    return large.unionByName(few)
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``u, v`` of members of different components ``c_u, c_v`` that share a bucket, and whose sizes and minhashes allow a link."""
-    member = F.struct("id", "n", "low", "component")
-    if turn < HUB_ROUNDS:
-        order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("rank"), member.alias("hub"))
-        hubs = members.groupBy("bucket").agg(F.array(F.min(order)["hub"]).alias("hubs"))
-    else:
-        # Each bucket has its own order here, so that a text meets different hubs in different buckets.
-        own = members.groupBy("bucket").agg(F.count("*").alias("size"), *(F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)).alias("rank"), member.alias("hub")))["hub"].alias(f"h{k}") for k in range(OWN_HUBS)))
-        large = own.where(F.col("size") > FEW).select("bucket", F.array(*(f"h{k}" for k in range(OWN_HUBS))).alias("hubs"))
-        few = members.join(own.where(F.col("size") <= FEW).select("bucket"), "bucket").groupBy("bucket").agg(F.collect_list(member).alias("hubs"))
-        hubs = large.unionByName(few)
-    met = members.join(hubs, "bucket").select(F.col("id").alias("u"), F.col("component").alias("c_u"), F.explode(F.expr(f"filter(hubs, h -> {LIKELY})")).alias("h"))
-    return met.select(F.least("u", "h.id").alias("u"), F.greatest("u", "h.id").alias("v"), F.least("c_u", "h.component").alias("c_u"), F.greatest("c_u", "h.component").alias("c_v")).distinct()
+def _candidates(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs ``id_a, id_b`` of a member and a hub of another component, ``u, v``, whose sizes and minhashes allow a link."""
+    met = members.join(hubs, "bucket").select("id", "component", F.explode(F.expr(f"filter(hubs, h -> {LIKELY})")).alias("h"))
+    ordered = F.col("id") < F.col("h.id")
+    one, other = F.struct("id", "component"), F.struct("h.id", "h.component")
+    pair = met.select(F.when(ordered, one).otherwise(other).alias("a"), F.when(ordered, other).otherwise(one).alias("b"))
+    return pair.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.col("a.component").alias("u"), F.col("b.component").alias("v")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -162,27 +166,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
 
-    links = []
-    turn = 0
-    while turn <= HUB_ROUNDS and not members.isEmpty():
-        open_pairs = materialize(_candidates(members, turn))
-        found = materialize(open_pairs.join(_links(open_pairs.select("u", "v"), sets), ["u", "v"]))
-        if found.isEmpty():
-            turn = max(turn + 1, HUB_ROUNDS)
-            continue
-        links.append(found.select("u", "v"))
-        if turn < HUB_ROUNDS:
-            members = _relabel(members, found.select(F.col("c_u").alias("u"), F.col("c_v").alias("v")))
-        turn += 1
-    out = solid.join(heads.select(*equal, "id"), equal).select("doc_id", "id")
-    if links:
-        every = links[0]
-        for more in links[1:]:
-            every = every.unionByName(more)
-        found = components(every)
-        out = out.join(found, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
-    else:
-        out = out.withColumnRenamed("id", "component_id")
+    first = components(_links(_candidates(members, members.groupBy("bucket").agg(F.array(F.min(F.expr(MEMBER))).alias("hubs"))), sets))
+    members = materialize(_relabel(members, "component", first))
+    second = components(_links(_candidates(members, _own_hubs(members)), sets))
+    out = solid.join(heads.select(*equal, F.col("id").alias("component_id")), equal).select("doc_id", "component_id")
+    for moved in (first, second):
+        out = _relabel(out, "component_id", moved)
     least = out.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles").join(least, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
