@@ -46,13 +46,13 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
-    near = ", ".join(f"hashes[i + {k}]" for k in range(WINDOW))
-    out = out.withColumn("windows", F.expr(f"if(n_words < {WINDOW}, cast(array() as array<bigint>), transform(sequence(0, cast(n_words as int) - {WINDOW}), i -> xxhash64({near})))"))
+    rest = ", ".join(f"get(hashes, i + {k})" for k in range(1, WINDOW))
+    out = out.withColumn("windows", F.expr(f"transform(slice(hashes, 1, greatest(cast(n_words as int) - {WINDOW - 1}, 0)), (h, i) -> xxhash64(h, {rest}))"))
     # Few texts repeat a window; only theirs are sorted to find where.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    out = out.withColumn("sorted", F.when(repeats, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    out = out.withColumn("sorted", F.when(repeats, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     again = F.expr("filter(sorted, (x, j) -> x.h = get(sorted, j - 1).h or x.h = get(sorted, j + 1).h)")
-    places = F.array_sort(F.transform(again, lambda x: x["i"]))
+    places = F.sort_array(F.transform(again, lambda x: x["i"]))
     count = F.aggregate(
         places,
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
@@ -63,17 +63,15 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", failed).drop("hashes", "windows", "sorted")
 
 
-def ngram_buckets(text: Column) -> Column:
-    """Bucket of each token and of each pair of neighbours."""
+def token_hashes(text: Column) -> Column:
+    """Hash of each token of a text."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
 
-    def buckets(t: Column) -> Column:
-        one = F.transform(t, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-        two = F.transform(t, lambda h, i: F.pmod(F.xxhash64(h, F.get(t, i + 1)), F.lit(BUCKETS)).cast("int"))
-        return F.concat(one, two)
 
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    # As the element of an array, the token hashes are computed once for all their uses.
-    return F.flatten(F.transform(F.array(tokens), buckets))
+def _buckets(tokens: Column, h: Column, i: Column) -> tuple[Column, Column]:
+    """Buckets of token ``h`` at place ``i`` and of the pair that it forms with the next one."""
+    pair = F.xxhash64(h, F.get(tokens, i + 1))
+    return F.pmod(h, F.lit(BUCKETS)).cast("int"), F.pmod(pair, F.lit(BUCKETS)).cast("int")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -84,7 +82,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     chosen = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("chosen", F.lit(1))
     marked = docs.select("doc_id", _text(docs).alias("text")).join(F.broadcast(chosen), "doc_id", "left")
-    grams = marked.select(F.coalesce("chosen", F.lit(0)).alias("chosen"), F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
+    hashed = marked.select(F.coalesce("chosen", F.lit(0)).alias("chosen"), token_hashes(F.col("text")).alias("tokens"))
+    places = F.transform("tokens", lambda h, i: F.array(*_buckets(F.col("tokens"), h, i)))
+    grams = hashed.select("chosen", F.explode(F.flatten(places)).alias("bucket"))
     counts = {r["bucket"]: (r["target"], r["raw"]) for r in grams.groupBy("bucket").agg(F.sum("chosen").alias("target"), F.count("*").alias("raw")).collect()}
     target, raw = (sum(c[k] for c in counts.values()) + BUCKETS / 2 for k in (0, 1))
     if target == BUCKETS / 2:
@@ -100,10 +100,15 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ratio is 0 and only the base rules decide. Other columns are ignored.
     """
     weights = F.from_json(F.lit(json.dumps([round(x, 6) for x in likelihood_ratios(docs, trusted)])), "array<double>")
-    rated = with_base_rules(docs.select("doc_id", "text")).withColumn("grams", ngram_buckets(F.col("text")))
-    total = F.aggregate("grams", F.lit(0.0), lambda s, b: s + F.get(weights, b))
-    rated = rated.withColumn("ratio", total / F.greatest(F.size("grams"), F.lit(1)))
-    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO)).drop("text", "grams")
+    rated = with_base_rules(docs.select("doc_id", "text")).withColumn("tokens", token_hashes(F.col("text")))
+
+    def both(h: Column, i: Column) -> Column:
+        one, pair = _buckets(F.col("tokens"), h, i)
+        return F.get(weights, one) + F.get(weights, pair)
+
+    total = F.aggregate(F.transform("tokens", both), F.lit(0.0), lambda s, x: s + x)
+    rated = rated.withColumn("ratio", total / F.greatest(2 * F.size("tokens"), F.lit(1)))
+    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO)).drop("text", "tokens")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
