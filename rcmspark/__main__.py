@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m rcmspark JOB DATA_DIR [--out PATH] [--show N] [--as-of YYYY-MM-DD]
+    python -m rcmspark JOB DATA_DIR [--out PATH | --table NAME] [--show N] [--as-of YYYY-MM-DD]
         [--bounds 30,60,90] [--min-balance 0.01] [--lookback-days 90]
 
-Writes the result as Parquet to ``--out`` (replacing it), or prints the first
-``--show`` rows. Jobs that take an as-of date use today's unless one is given.
+Writes the result as Parquet to ``--out`` or as the catalog table ``--table``,
+which other sessions can query by name, replacing what was there; without either,
+prints the first ``--show`` rows. Jobs that take an as-of date use today's unless one is given.
 ``python -m rcmspark --list`` names the jobs.
 """
 
@@ -28,7 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rcmspark", description="Run a revenue-cycle job over raw extracts.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument("--out", help="write the result as Parquet here")
+    target.add_argument("--table", help="write the result as this catalog table, such as marts.ar_aging")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--as-of", type=as_date, help="as-of date, by default today")
     parser.add_argument("--bounds", type=_bounds, help="upper bounds in days of the first three aging buckets")
@@ -60,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     result = job(spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
+    elif args.table:
+        result.write.mode("overwrite").saveAsTable(args.table)
     else:
         result.show(args.show, truncate=False)
     return 0

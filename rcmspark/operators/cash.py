@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rcmspark.config import DEFAULTS
 from rcmspark.functions.dates import month_start
-from rcmspark.functions.numeric import pct
+from rcmspark.functions.numeric import half_up_ratio
 
 SUM_TYPE = "decimal(24,2)"
 
@@ -27,7 +27,9 @@ def cash_collections(claims: DataFrame, period: str = "day",
     variance percentage is rounded half-up and flagged beyond the threshold.
     Current claim versions only, so a correction moves cash between periods.
     Staged claims hold one row per claim id, so the claim count is a row count.
-    ``by`` adds grouping columns such as the claim payer.
+    ``by`` adds grouping columns such as the claim payer. Such groups can be so
+    small that cash is millions of times the expected cents, so their percentage
+    is wider.
     """
     if period not in ("day", "month"):
         raise ValueError("period must be 'day' or 'month'")
@@ -44,7 +46,7 @@ def cash_collections(claims: DataFrame, period: str = "day",
         )
     )
     with_var = agg.withColumn("variance", (F.col("cash") - F.col("expected")).cast(SUM_TYPE)).withColumn(
-        "variance_pct", pct("variance", "expected")
+        "variance_pct", half_up_ratio("variance", "expected", factor=100, out_type="decimal(20,2)" if by else "decimal(10,2)")
     )
     return with_var.withColumn(
         "flagged", F.coalesce(F.abs("variance_pct") > F.lit(Decimal(str(threshold_pct))), F.lit(False))

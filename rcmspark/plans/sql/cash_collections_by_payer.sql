@@ -8,6 +8,6 @@ WITH g AS (
   SELECT *, CAST(cash - expected AS DECIMAL(24,2)) AS variance,
     CAST((cash - expected) * 100 AS HUGEINT) AS var_c, CAST(expected * 100 AS HUGEINT) AS exp_c FROM g
 ), p AS (
-  SELECT *, CASE WHEN exp_c <> 0 THEN CAST(CAST(sign(var_c) * sign(exp_c) * ((20000 * abs(var_c) + abs(exp_c)) // (2 * abs(exp_c))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) END AS variance_pct FROM v
+  SELECT *, CASE WHEN exp_c <> 0 THEN CAST(CAST(sign(var_c) * sign(exp_c) * ((20000 * abs(var_c) + abs(exp_c)) // (2 * abs(exp_c))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END AS variance_pct FROM v
 )
 SELECT posting_date, payer_id, claims, cash, expected, variance, variance_pct, COALESCE(abs(variance_pct) > 5, false) AS flagged FROM p

@@ -4,7 +4,7 @@ Marts are replaced in full on every run. A written table is read back from
 storage, which both serves the caller and cuts the lineage of the plan that
 built it. Tables live under a root folder: the caller's, else the session's
 ``spark.checkpoint.dir`` (the shared folder a cluster names for durable job
-output), else the SQL warehouse folder.
+output), else, in local mode only, the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -25,10 +25,17 @@ def table_root(spark: SparkSession, root: str | None = None) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        base = _warehouse(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
     return f"{base.rstrip('/')}/rcm_tables"
 
 
+def _warehouse(master: str, folder: str) -> str:
+    """The warehouse ``folder``, unless executors on other machines may not see it."""
+    if not re.match(r"local(\[|$)", master) and re.match(r"file:|/", folder):
+        raise ValueError(f"{folder} may be local to one machine: set spark.checkpoint.dir to a folder that all executors share")
+    return folder
+
+
 def _safe(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_./=-]*", name):
         raise ValueError(f"unsafe table name: {name!r}")

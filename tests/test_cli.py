@@ -24,6 +24,13 @@ def test_run_and_write(spark, small_dir):
     assert written.columns == ["rank", "payer_id", "open_ar", "claim_count", "pct_of_total"]
 
 
+def test_run_and_save_as_table(spark, small_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS reports")
+    for _ in range(2):  # a rerun replaces the table
+        assert main(["top_payers_open_ar", small_dir, "--table", "reports.top_payers"]) == 0
+    assert spark.table("reports.top_payers").count() == 10
+
+
 def test_parameters_reach_the_mart(spark, small_dir):
     out = tempfile.mkdtemp(prefix="cli-")
     for name, extra in (("a", []), ("b", ["--bounds", "10,20,40"]), ("c", ["--min-balance", "5000"])):
