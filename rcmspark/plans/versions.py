@@ -25,9 +25,19 @@ def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(read_table(spark, data_dir, "raw_claims", RAW_CLAIMS_WITH_REMARKS))
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """``rows`` gathered by bucket before a write, so that each task writes few buckets.
+
+    Adaptive execution splits a bucket above its advisory partition size over
+    several tasks, so the number of files follows the data, not tasks times buckets.
+    """
+    return rows.hint("rebalance", F.col(BUCKET))
+
+
 def write_staged_claims(staged: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write staged claims partitioned by claim bucket, replacing the table."""
-    staged.withColumn(BUCKET, claim_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    rows = _by_bucket(staged.withColumn(BUCKET, claim_bucket(buckets)))
+    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def merge_into_staged_claims(spark: SparkSession, path: str, batch_raw: DataFrame, *,
@@ -45,9 +55,8 @@ def merge_into_staged_claims(spark: SparkSession, path: str, batch_raw: DataFram
     stored = spark.read.parquet(path)
     current = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
     merged = merge_claim_versions(current, batch, run_ts).withColumn(BUCKET, claim_bucket(buckets))
-    materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        BUCKET
-    ).parquet(path)
+    rows = _by_bucket(materialize(merged))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path).drop(BUCKET)
 
 

@@ -59,3 +59,13 @@ def test_bucketed_merge_is_repeatable(spark, small_dir):
     once = rows(versions.merge_into_staged_claims(spark, path, batch, buckets=8))
     twice = rows(versions.merge_into_staged_claims(spark, path, batch, buckets=8))
     assert once == twice == rows(staging.stage_claims(raw))
+
+
+def test_files_follow_the_buckets_not_the_tasks(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_claims")
+    path = tempfile.mkdtemp(prefix="files-") + "/staged"
+    spread = staging.stage_claims(raw).repartition(16)
+    versions.write_staged_claims(spread, path, buckets=8)
+    assert len(spark.read.parquet(path).inputFiles()) == 8
+    versions.merge_into_staged_claims(spark, path, raw.repartition(16), buckets=8)
+    assert len(spark.read.parquet(path).inputFiles()) == 8
