@@ -25,7 +25,9 @@ def claim_version_history(raw: DataFrame) -> DataFrame:
     that wins under the staging order (the maximum of a struct of the typed
     columns in that order, NULLs lowest). Long free-text columns
     (``remarks``) take part in the repeat check through their SHA-256 digest,
-    so the shuffle carries 32 bytes instead of the text.
+    so the shuffle carries 32 bytes instead of the text. The status changed when
+    its least and greatest values differ, NULL being a value of its own, which
+    takes no distinct count and so combines before the shuffle.
     """
     rows = raw.where(F.col("claim_id").isNotNull())
     if "remarks" in rows.columns:
@@ -33,13 +35,14 @@ def claim_version_history(raw: DataFrame) -> DataFrame:
     versions = rows.dropDuplicates()
     typed = typed_claims(versions).drop("_loaded_at")
     order = [c for c in version_order_columns(STAGED_CLAIM_COLUMNS)]
+    status = F.struct(F.col("claim_status_code").isNull(), F.coalesce("claim_status_code", F.lit("")))
     summary = typed.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("version_count"),
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),
         F.count_if(F.col("updated_at").isNull()).alias("null_updated_versions"),
         F.max(F.struct(*order)).alias("_current"),
-        (F.count_distinct(F.struct(F.col("claim_status_code").alias("s"))) > 1).alias("status_changed"),
+        (F.min(status) != F.max(status)).alias("status_changed"),
     )
     return summary.select(
         "claim_id", "version_count", "first_updated_at", "last_updated_at", "null_updated_versions",

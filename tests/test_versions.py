@@ -49,6 +49,17 @@ def test_version_history(spark, small_dir):
     assert joined.where(~F.col("current_status").eqNullSafe(F.col("claim_status_code"))).count() == 0
 
 
+def test_history_shuffles_twice_and_counts_null_as_a_status(spark, small_dir):
+    one = read_table(spark, small_dir, "raw_claims").where("claim_id is not null").limit(1)
+    status = next(c for c in one.columns if "status" in c)
+    same = one.withColumn("updated_at", F.lit(dt.datetime(2030, 1, 1)))
+    gone = same.withColumn(status, F.lit(None).cast(one.schema[status].dataType))
+    assert [r["status_changed"] for r in versions.history(one.unionByName(same)).collect()] == [False]
+    assert [r["status_changed"] for r in versions.history(one.unionByName(gone)).collect()] == [True]
+    plan = versions.claim_version_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_bucketed_merge_is_repeatable(spark, small_dir):
     raw = read_table(spark, small_dir, "raw_claims")
     cutoff = dt.datetime(2024, 7, 1)
