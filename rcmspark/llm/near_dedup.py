@@ -7,11 +7,10 @@ a probability of about 4 in 100,000. Every link is confirmed on the full sets.
 
 Members of a bucket are first compared with one hub, not with each other; linked
 texts become one component, and only buckets that still hold several components
-are looked at again. Of these, small ones compare all pairs of different
-components, and larger ones compare their members with several hubs of their
-own. Work so grows with the rows of the tables, not with the square of a group;
-a link can only be missed between two texts that no other text joins, within a
-large family of texts that are almost similar enough.
+are looked at again. Small ones compare all pairs of different components. The
+texts of larger ones are joined on their rarest shingles: two similar texts must
+share one of these, while texts of one family that are not similar enough differ
+in just these. No link among them is missed, and few other pairs are made.
 """
 
 from __future__ import annotations
@@ -29,9 +28,12 @@ from rcmspark.sources.sinks import materialize
 
 WORDS = 5
 COLLECTIONS = 16
-#: Members up to which a bucket compares all pairs, and hubs of a larger one.
+#: Members up to which a bucket compares all pairs by their minhashes.
 FEW = 12
-OWN_HUBS = 3
+#: Counters that tell rare shingles from frequent ones. Shingles that share one only cost time.
+SLOTS = 1 << 20
+#: Shingles that a task orders at a time.
+ORDERED = 1 << 20
 #: Of a pair's 32 minhashes so many must agree before its full sets are read; a link of similarity 0.75 fails with a probability of 3 in 10,000.
 AGREE = 15
 LIKELY = (
@@ -119,16 +121,49 @@ def _relabel(rows: DataFrame, column: str, moved: DataFrame) -> DataFrame:
     return rows.join(moved, column, "left").withColumn(column, F.coalesce("__lower", column)).select(*rows.columns)
 
 
-def _own_hubs(members: DataFrame) -> DataFrame:
-    """Hubs of each bucket that still holds several components: all members of a small one, some of a large one.
+def _rarest(texts: DataFrame) -> DataFrame:
+    """``shingle, place, id, n, component``: the rarest quarter of each text's shingles, from the rarest on, for ``texts(id, component, shingles)``.
 
-    Each bucket has its own order, so that a text meets different hubs in different buckets.
+    Places follow one order of all shingles.
     """
-    chosen = [F.min_by(F.expr(MEMBER), F.xxhash64("id", "bucket", F.lit(k))).alias(f"h{k}") for k in range(OWN_HUBS)]
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("a"), F.max("component").alias("b"), *chosen).where("a < b")
-    large = mixed.where(F.col("size") > FEW).select("bucket", F.array(*(f"h{k}" for k in range(OWN_HUBS))).alias("hubs"))
-    few = members.join(mixed.where(F.col("size") <= FEW).select("bucket"), "bucket").groupBy("bucket").agg(F.collect_list(F.expr(MEMBER)).alias("hubs"))
-    return large.unionByName(few)
+    slots = texts.select(F.explode("shingles").alias("shingle")).groupBy(F.expr(f"shingle & {SLOTS - 1}").alias("slot")).count().toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sent.value
+        for batch in batches:
+            ends = np.cumsum(batch["n"].to_numpy())
+            at = 0
+            while at < batch.num_rows:
+                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + ORDERED, "right")))
+                part = batch.slice(at, stop - at)
+                at = stop
+                n, values = part["n"].to_numpy(), part["shingles"].flatten().to_numpy()
+                row = np.repeat(np.arange(len(n)), n)
+                sort = np.lexsort((values, counts[values & (SLOTS - 1)], row))
+                place = np.arange(len(values)) - np.repeat(np.cumsum(n) - n, n)
+                # Similar texts share three quarters of the larger one at least, so one of these.
+                first = np.flatnonzero(place <= n[row] - (3 * n[row] + 3) // 4)
+                rows = pa.array(row[first])
+                columns = [pa.array(values[sort[first]]), pa.array(place[first].astype(np.int32)), *(part[c].take(rows) for c in ("id", "n", "component"))]
+                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "place", "id", "n", "component"])
+
+    sized = texts.select("id", F.size("shingles").alias("n"), "component", "shingles")
+    return sized.mapInArrow(order, "shingle long, place int, id long, n int, component long")
+
+
+def _close(texts: DataFrame) -> DataFrame:
+    """Pairs like those of ``_candidates``, with every link between different components of ``texts(id, component, shingles)``.
+
+    The first shingle that two texts share leaves at most the rest of either
+    text in common, which must be enough for a link.
+    """
+    rarest = _rarest(texts)
+    enough = "a.component <> b.component and a.id < b.id and 7 * least(a.n - a.place, b.n - b.place) >= 3 * (a.n + b.n)"
+    met = rarest.alias("a").join(rarest.alias("b"), F.expr(f"a.shingle = b.shingle and {enough}"))
+    return met.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.col("a.component").alias("u"), F.col("b.component").alias("v")).distinct()
 
 
 def _candidates(members: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -168,7 +203,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     first = components(_links(_candidates(members, members.groupBy("bucket").agg(F.array(F.min(F.expr(MEMBER))).alias("hubs"))), sets))
     members = materialize(_relabel(members, "component", first))
-    second = components(_links(_candidates(members, _own_hubs(members)), sets))
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    few, many = (members.join(mixed.where(size).select("bucket"), "bucket") for size in (F.col("size") <= FEW, F.col("size") > FEW))
+    pairs = _candidates(few, few.groupBy("bucket").agg(F.collect_list(F.expr(MEMBER)).alias("hubs")))
+    crowded = many.select("id", "component").distinct().join(sets, "id")
+    second = components(_links(pairs.unionByName(_close(crowded)), sets))
     out = solid.join(heads.select(*equal, F.col("id").alias("component_id")), equal).select("doc_id", "component_id")
     for moved in (first, second):
         out = _relabel(out, "component_id", moved)

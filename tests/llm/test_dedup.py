@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -72,6 +73,26 @@ def test_near_duplicates(docs):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
 
 
+def test_near_pairs_within_a_family(spark):
+    """Texts from one template are just not similar enough for a link, but each has one near copy."""
+    rng, template, rows = random.Random(3), C.prose(524, 500).split(), []
+
+    def changed(name, places):
+        return " ".join(f"{name}x{i}" if i % 5 == 4 and i // 5 in places else w for i, w in enumerate(template))
+
+    for k in range(169):
+        # Any two of these sets of eight places share one place at most.
+        places = {13 * j + (k // 13 + k % 13 * j) % 13 for j in range(8)}
+        more = rng.sample(sorted(set(range(104)) - places), 13)
+        text = changed(k, places)
+        words = text.split()
+        for i in more:
+            words[5 * i + 4] = f"copy{k}x{i}"
+        rows += [(2 * k, text), (2 * k + 1, " ".join(words))]
+    got = near_dedup.near_duplicate_groups(C.frame(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7), (None, 3)], "u long, v long")
     got = {r.id: r.component for r in components.components(edges).collect()}
