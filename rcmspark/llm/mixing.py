@@ -2,7 +2,9 @@
 
 Each source's target is a share of the whole by weight, at most a multiple of
 its own size. A source is cut into blocks of about a thousand documents, and its
-target is filled with its permuted blocks. A binary tree then splits these
+target is filled with its permuted blocks, the last of them in part. Room that is
+left then goes to documents of all later blocks, the largest first, until none
+fits. A binary tree splits these
 quotas among the output shards: at each node the left half of the shards gets a
 multivariate hypergeometric draw of every source's blocks, the right half the
 rest. Within a shard documents have random places. Only built-in functions are
@@ -23,8 +25,18 @@ SHARE = 1.5
 MOST_COPIES = 2
 BLOCK_ROWS = 1000
 SHARD_LEVELS = 4
-#: Passes that fill a source's last block with documents that still fit.
-FILL_PASSES = 4
+#: Takes from ``kinds``, a source's sizes with their counts from the largest on, what fits into ``room``.
+TAKE = """
+aggregate(
+  kinds,
+  named_struct('room', room, 'taken', cast(array() as array<struct<size: bigint, quota: bigint>>)),
+  (s, k) -> if(s.room < k.size, s, named_struct(
+    'room', s.room - k.size * least(k.n, floor(s.room / k.size)),
+    'taken', array_append(s.taken, named_struct('size', k.size, 'quota', least(k.n, floor(s.room / k.size))))
+  )),
+  s -> s.taken
+)
+"""
 
 
 def word_count(text: Column) -> Column:
@@ -86,31 +98,50 @@ def mix_sources(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
     blocks = blocks.withColumn("before", F.sum("words").over(permuted) - F.col("words"))
     whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0))
     blocks = blocks.withColumn("whole", whole).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size") - F.col("before"))
-    blocks = materialize(blocks.withColumns({"whole": F.col("whole") + (F.col("left") >= F.col("words")).cast("int"), "left": F.when(F.col("left") < F.col("words"), F.greatest("left", F.lit(0.0))).otherwise(0.0)}))
+    blocks = materialize(blocks.withColumns({"closed": F.col("left") >= F.col("words"), "whole": F.col("whole") + (F.col("left") >= F.col("words")).cast("int"), "left": F.when(F.col("left") < F.col("words"), F.greatest("left", F.lit(0.0))).otherwise(0.0)}))
     # One draw per copy of a block; the tree deals them out to the shards.
     draws = F.col("whole") + (F.col("left") > 0).cast("int")
     copies = blocks.withColumn("draws", draws.cast("int")).where("draws > 0").select("source_no", "block", F.explode(F.expr("sequence(1, draws)")).alias("copy"))
     shards = split_among_shards(copies, levels).groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("drawn"))
-    plan = blocks.select("source_no", "block", "whole", "left").join(shards, ["source_no", "block"], "left")
+    plan = blocks.select("source_no", "block", "closed", "whole", "left").join(shards, ["source_no", "block"], "left")
 
     planned = rows.join(plan, ["source_no", "block"]).withColumn("more", F.lit(False))
-    filled = _fill(planned.where("left > 0")).unionByName(planned.where("left = 0"))
+    filled = _fill_later(_fill_block(planned.where("left > 0")), planned.where("left = 0"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("more").cast("int")).otherwise(0).cast("int")
     out = filled.withColumn("copies", copies)
-    drawn = F.expr("transform(slice(coalesce(drawn, array()), 1, copies), d -> d.shard)")
-    return out.select("doc_id", "size", "source_size", "target", "copies", drawn.alias("shards"), F.xxhash64("doc_id", F.lit(2)).alias("place"))
-
-
-def _fill(rows: DataFrame) -> DataFrame:
-    """Mark documents of a partly taken block as taken until none that is left fits."""
-    block = Window.partitionBy("source_no", "block")
-    for turn in range(FILL_PASSES):
-        order = [F.xxhash64("doc_id", F.lit(3)), "doc_id"] if turn == 0 else [F.desc("size"), F.xxhash64("doc_id", F.lit(3))]
-        room = F.col("left") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).over(block)
-        rows = rows.withColumn("room", room).withColumn("fits", ~F.col("more") & (F.col("size") <= F.col("room")))
-        running = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-        rows = rows.withColumn("more", F.col("more") | (F.col("fits") & (running <= F.col("room"))))
-    return rows.drop("room", "fits")
+    # A copy beyond the draws of its block has a random shard of its own.
+    own = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(2**levels)).cast("int")
+    drawn = F.concat(F.expr("transform(coalesce(drawn, array()), d -> d.shard)"), F.array(own))
+    return out.select("doc_id", "size", "source_size", "target", "copies", F.slice(drawn, F.lit(1), F.col("copies")).alias("shards"), F.xxhash64("doc_id", F.lit(2)).alias("place"))
+
+
+def _fill_block(rows: DataFrame) -> DataFrame:
+    """Mark documents of each partly taken block in random order, until one exceeds its room."""
+    order = Window.partitionBy("source_no", "block").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id", "size")
+    return materialize(rows.withColumn("more", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("left")))
+
+
+def _fill_later(begun: DataFrame, others: DataFrame) -> DataFrame:
+    """All rows, with documents marked that fit into the room which the ``begun`` blocks leave, until none is left that fits.
+
+    Only counts by size are compared for a whole source; documents are ranked within their block.
+    """
+    room = begun.groupBy("source_no").agg((F.first("left") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("room"))
+    rows = begun.unionByName(others)
+    free = rows.where("size > 0 and not closed and not more")
+    kinds = free.join(F.broadcast(room), "source_no").where("size <= room").groupBy("source_no", "room", "size").agg(F.count("*").alias("n"))
+    kinds = kinds.groupBy("source_no", "room").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("kinds"))
+    quotas = materialize(kinds.select("source_no", F.explode(F.expr(TAKE)).alias("q")).select("source_no", "q.size", "q.quota"))
+    # Permuted blocks use up the quota of each size.
+    each = free.join(F.broadcast(quotas), ["source_no", "size"]).groupBy("source_no", "size", "quota", "block").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("source_no", "size").orderBy(F.xxhash64("source_no", "block"), "block")
+    each = each.withColumn("few", F.col("quota") - F.sum("n").over(before) + F.col("n")).where("few > 0").select("source_no", "size", "block", "n", "few")
+    marked = rows.join(each, ["source_no", "size", "block"], "left")
+    ranked = marked.where("few < n and not more")
+    rank = F.row_number().over(Window.partitionBy("source_no", "size", "block").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id"))
+    ranked = ranked.withColumn("more", rank <= F.col("few"))
+    sure = marked.where("few is null or few >= n or more").withColumn("more", F.col("more") | F.col("few").isNotNull())
+    return sure.unionByName(ranked).drop("n", "few")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

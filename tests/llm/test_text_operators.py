@@ -64,6 +64,25 @@ def test_mix_meets_its_targets(spark, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mix_fills_the_room_that_long_documents_leave(spark):
+    rng = random.Random(2)
+    rows = [(k, "w " * (100000 if k % 2000 < 4 else rng.randint(5, 60))) for k in range(12000)]
+    mixed = mixing.mix_sources(C.frame(spark, rows)).collect()
+    taken, target, spare = Counter(), {}, defaultdict(list)
+    for r in mixed:
+        source = r.source_size, r.target
+        assert len(r.shards) == r.copies <= 2 and all(0 <= s < 16 for s in r.shards)
+        taken[source] += r.copies * r.size
+        target[source] = r.target
+        spare[source].append((r.copies, r.size))
+    assert len(target) == 4
+    for source, docs in spare.items():
+        room = target[source] - taken[source]
+        assert room >= 0
+        # No document of fewer copies than others still fits.
+        assert all(size > room for copies, size in docs if copies < max(docs)[0])
+
+
 def test_quality_counts_and_verdicts(spark, none):
     line = C.prose(12, 3)
     rows = C.texts() + [(70, f"{line}\n{line}\n\n \n{line} #$%"), (71, " ".join(f"{w}***" for w in C.prose(200, 8).split()))]
