@@ -1,21 +1,42 @@
 """Token counts of the documents in flat token files without an index.
 
 A token file is a run of unsigned integers in which an identifier ends each
-document. Files are cut into blocks, a vectorised search finds the identifiers
-of each block, and a prefix scan over the blocks' summaries numbers the
+document. Files are cut into blocks, each task reads only its own blocks, a
+vectorised search finds the identifiers of each, and a prefix scan over the blocks' summaries numbers the
 documents and joins those that cross a boundary.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 21
+#: Blocks that a task reads one after another once all cores have work.
+TASK_BLOCKS = 16
+
+
+def _opened(path: str) -> pa.NativeFile:
+    """Open a file by the full path, with its scheme, that Spark lists."""
+    scheme, host, name = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem().open_input_file(name)
+    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
+    return store.open_input_file(root.rstrip("/") + name)
+
+
+def _opens(path: str) -> bool:
+    try:
+        _opened(path).close()
+    except (OSError, ValueError, ImportError):
+        return False
+    return True
 
 
 def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -24,22 +45,35 @@ def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2"
     ``dtype`` is the numpy type of a token. The identifier itself is not
     counted; two in a row hold an empty document, and tokens after the last one
     form a document of their own. Empty files have none. A file that ends within
-    a token raises an error. Spark reads each file whole, so files stay under 2 GB.
+    a token raises an error. Files can have any size; only in a store that
+    pyarrow cannot open does Spark read each one whole, up to 2 GB.
     """
     width = np.dtype(dtype).itemsize
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
     size = block_tokens * width
-    cut = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content", F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block"))
-    blocks = cut.select("file", "block", F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})").alias("tokens"))
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    name = F.element_at(F.split("path", "/"), -1).alias("file")
+    block = F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block")
+    listed = files.select("path", name, block)
+    some = files.select("path").first()
+    if some is None or _opens(some["path"]):
+        n_blocks, cores = listed.count(), spark.sparkContext.defaultParallelism
+        blocks = listed.repartition(max(1, min(n_blocks, max(cores, n_blocks // TASK_BLOCKS))))
+    else:
+        blocks = files.select("path", name, "content", block).select("path", "file", "block", F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})").alias("tokens"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, counts = [], []
-            for value in batch["tokens"]:
-                tokens = np.frombuffer(value.as_buffer(), dtype)
-                found.append(np.flatnonzero(tokens == end_id))
-                counts.append(len(tokens))
-            yield pa.RecordBatch.from_arrays([batch["file"], batch["block"], pa.array(counts, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=["file", "block", "n", "ends"])
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                if "tokens" in batch.schema.names:
+                    data = row["tokens"][0].as_buffer()
+                else:
+                    with _opened(row["path"][0].as_py()) as file:
+                        file.seek(row["block"][0].as_py() * size)
+                        data = file.read_buffer(size)
+                tokens = np.frombuffer(data, dtype)
+                ends = pa.array([np.flatnonzero(tokens == end_id)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([row["file"], row["block"], pa.array([len(tokens)], pa.int64()), ends], names=["file", "block", "n", "ends"])
 
     summary = blocks.mapInArrow(search, "file string, block long, n long, ends array<long>")
     # An end is a place in the file; a file's last block gets one more after unfinished tokens.

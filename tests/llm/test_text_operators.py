@@ -158,3 +158,21 @@ def test_token_counts_across_blocks(spark, tmp_path):
     for size in (1, 2, 3, 100):
         got = token_counts.token_counts(spark, str(tmp_path), 9, "<u2", size).collect()
         assert sorted(map(tuple, got)) == sorted((f, *d) for f, docs in want.items() for d in docs)
+
+
+def test_token_counts_of_a_file_above_two_gigabytes(spark, tmp_path):
+    length, ends = (1 << 30) + 100, [5, (1 << 30) + 7]
+    with open(tmp_path / "long tokens", "wb") as file:
+        for end in ends:
+            file.seek(2 * end)
+            file.write(np.array([9], "<u2").tobytes())
+        file.truncate(2 * length)
+    got = token_counts.token_counts(spark, str(tmp_path), 9).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [(0, 0, 5), (1, 6, ends[1] - 6), (2, ends[1] + 1, length - ends[1] - 1)]
+
+
+def test_token_counts_in_a_store_that_only_spark_opens(spark, tmp_path, monkeypatch):
+    np.array([1, 9, 2, 3, 9, 4], "<u2").tofile(tmp_path / "a")
+    monkeypatch.setattr(token_counts, "_opens", lambda path: False)
+    got = token_counts.token_counts(spark, str(tmp_path), 9, "<u2", 2).collect()
+    assert sorted(map(tuple, got)) == [("a", 0, 0, 1), ("a", 1, 2, 2), ("a", 2, 5, 1)]
