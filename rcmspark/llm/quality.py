@@ -1,7 +1,7 @@
 """Quality rules for documents.
 
 Plain rules count words, symbols, repeated lines and repeated passages. On top,
-hashed n-grams compare two multinomials, one of a trusted sample and one of the
+hashed n-grams compare two multinomials, one of all trusted texts and one of the
 whole corpus: the mean log-likelihood ratio of a text's n-grams says how much
 more it resembles the trusted texts, and a fixed threshold decides on every
 document. Only built-in functions are used.
@@ -19,8 +19,6 @@ from rcmspark.llm.text import WORD
 
 #: Table size of the hashed n-grams.
 BUCKETS = 10_000
-#: Most trusted rows that the target distribution is learned from.
-TRUSTED = 20_000
 #: Mean log-likelihood ratio per n-gram below which a document fails.
 LEAST_RATIO = -0.3
 WINDOW = 5
@@ -77,11 +75,10 @@ def _buckets(tokens: Column, h: Column, i: Column) -> tuple[Column, Column]:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket the log of its share in the ``trusted(doc_id)`` texts over its share in all texts.
 
-    Counts are smoothed by one half per bucket. At most ``TRUSTED`` ids are used,
-    so that they can be sent to every executor.
+    Counts are smoothed by one half per bucket.
     """
-    chosen = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("chosen", F.lit(1))
-    marked = docs.select("doc_id", _text(docs).alias("text")).join(F.broadcast(chosen), "doc_id", "left")
+    chosen = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("chosen", F.lit(1))
+    marked = docs.select("doc_id", _text(docs).alias("text")).join(chosen, "doc_id", "left")
     hashed = marked.select(F.coalesce("chosen", F.lit(0)).alias("chosen"), token_hashes(F.col("text")).alias("tokens"))
     places = F.transform("tokens", lambda h, i: F.array(*_buckets(F.col("tokens"), h, i)))
     grams = hashed.select("chosen", F.explode(F.flatten(places)).alias("bucket"))

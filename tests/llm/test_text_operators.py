@@ -102,6 +102,11 @@ def test_quality_counts_and_verdicts(spark, none):
     assert quality.quality_verdicts(none, none).count() == 0
 
 
+def test_quality_learns_from_all_trusted_texts(spark):
+    docs = spark.range(21000).selectExpr("id as doc_id", "concat('w', id, ' ', id % 7) as text")
+    assert quality.likelihood_ratios(docs, docs.select("doc_id")) == pytest.approx([0.0] * quality.BUCKETS)
+
+
 def test_personal_data(spark, none):
     # All of these are made up for the test.
     text = "mail ab.c@mail.example.com or é (555) 201-7788, card 4111 1111 1111 1111 at 10.0.0.256 10.0.0.25 +1 (555) 201-7788, order 2021-03-04"
