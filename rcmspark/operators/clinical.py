@@ -33,12 +33,18 @@ def episodes(therapies: DataFrame, as_of: dt.date = DEFAULTS.as_of) -> DataFrame
     )
 
 
+def _event(day: Column, delta: int, opened: int) -> Column:
+    return F.struct(day.alias("day"), F.lit(delta).alias("delta"), F.lit(opened).alias("opened"))
+
+
 def _events(spans: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
-    """+1 on each span's first day and -1 on the day after its last, summed per key and day."""
-    opens = spans.select(*keys, F.col(start).alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("opened"))
-    closes = spans.select(*keys, F.date_add(F.col(end), 1).alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("opened"))
+    """+1 on each span's first day and -1 on the day after its last, summed per key and day.
+
+    Both events come from one row, so the spans are read once.
+    """
+    both = F.array(_event(F.col(start), 1, 1), _event(F.date_add(F.col(end), 1), -1, 0))
     return (
-        opens.unionByName(closes)
+        spans.select(*keys, F.inline(both))
         .groupBy(*keys, "day")
         .agg(F.sum("delta").alias("delta"), F.sum("opened").alias("opened"))
     )
@@ -114,34 +120,28 @@ def census_by_therapy_type(eps: DataFrame, first: dt.date, last: dt.date) -> Dat
 def therapy_days(eps: DataFrame) -> DataFrame:
     """Per patient and type: episode rows, distinct covered days, first start, last day.
 
-    Episode-level and spell-level figures are combined by a union and one
-    aggregation, which groups NULL types together without a null-safe join.
+    The days come from the stretches between event days on which an episode is
+    running. An episode that covers nothing has one event, which only counts it,
+    so that the episodes are read and shuffled once.
     """
     keys = ["patient_id", "therapy_type"]
-    per_episode = eps.select(
-        *keys,
-        F.lit(1).alias("ep"),
-        F.col("start_date").alias("first_start"),
-        F.lit(0).alias("days"),
-        F.lit(None).cast("date").alias("last_day"),
+    covering = F.array(_event(F.col("start_date"), 1, 1), _event(F.date_add("cover_end", 1), -1, 0))
+    listed = F.when(F.col("covers"), covering).otherwise(F.array(_event(F.col("start_date"), 0, 1)))
+    per_day = eps.select(*keys, F.inline(listed)).groupBy(*keys, "day").agg(
+        F.sum("delta").alias("delta"), F.sum("opened").alias("opened")
     )
-    per_spell = merge_spells(eps, keys).select(
-        *keys,
-        F.lit(0).alias("ep"),
-        F.lit(None).cast("date").alias("first_start"),
-        _days("spell_start", "spell_end").alias("days"),
-        F.col("spell_end").alias("last_day"),
+    w = Window.partitionBy(*keys).orderBy("day")
+    stretches = per_day.select(
+        *keys, "day", "opened",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
+        F.lead("day").over(w).alias("next_day"),
     )
-    return (
-        per_episode.unionByName(per_spell)
-        .groupBy(*keys)
-        .agg(
-            F.sum("ep").cast("bigint").alias("episodes"),
-            F.sum("days").cast("bigint").alias("therapy_days"),
-            F.min("first_start").alias("first_start"),
-            F.max("last_day").alias("last_day"),
-        )
-        .select(*keys, "episodes", "therapy_days", "first_start", "last_day")
+    running = F.col("running") > 0
+    return stretches.groupBy(*keys).agg(
+        F.sum("opened").cast("bigint").alias("episodes"),
+        F.sum(F.when(running, F.datediff("next_day", "day")).otherwise(0)).cast("bigint").alias("therapy_days"),
+        F.min(F.when(F.col("opened") > 0, F.col("day"))).alias("first_start"),
+        F.date_sub(F.max(F.when(running, F.col("next_day"))), 1).alias("last_day"),
     )
 
 
@@ -274,3 +274,76 @@ def therapy_episode_gaps(eps: DataFrame, min_gap_days: int = 30) -> DataFrame:
         (F.datediff("spell_start", "previous_end") - 1).cast("int").alias("gap_days"),
     )
     return gaps.where(F.col("gap_days") > min_gap_days)
+
+
+def therapy_billing_gaps(eps: DataFrame, per_diems: DataFrame, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Covered, unbilled, wrongly billed and twice billed days of each therapy episode.
+
+    Days from ``as_of`` on count nowhere. An episode and its billed stretches
+    each give an event where they begin and end; between two event days nothing
+    changes, so lengths of those stretches add up to every figure. The rows per
+    episode are bounded by its distinct event days, however often it is billed.
+    ``unbilled_amount`` takes the rate of the latest dated charge (the higher one
+    on the same day); it is NULL without a dated rate.
+    """
+    end = F.lit(as_of - dt.timedelta(days=1))
+
+    def event(day: Column, episode: int, billed: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(episode).alias("episode"), F.lit(billed).alias("billed"))
+
+    def events(first: str, last: str, episode: int, billed: int) -> Column:
+        until = F.least(F.col(last), end)
+        both = F.array(event(F.col(first), episode, billed), event(F.date_add(until, 1), -episode, -billed))
+        return F.inline(F.when(F.col(first) <= until, both))
+
+    own = eps.where(F.col("covers") & (F.col("start_date") <= end))
+    changes = (
+        own.select("therapy_id", events("start_date", "cover_end", 1, 0))
+        .unionByName(per_diems.where("from_date <= to_date and therapy_id is not null").select("therapy_id", events("from_date", "to_date", 0, 1)))
+        .groupBy("therapy_id", "day").agg(F.sum("episode").alias("episode"), F.sum("billed").alias("billed"))
+    )
+    w = Window.partitionBy("therapy_id").orderBy("day")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = changes.select(
+        "therapy_id", F.sum("episode").over(so_far).alias("episode"), F.sum("billed").over(so_far).alias("billed"),
+        F.coalesce(F.datediff(F.lead("day").over(w), "day"), F.lit(0)).alias("days"),
+    )
+
+    def days(kind: Column) -> Column:
+        return F.sum(F.when(kind, F.col("days")).otherwise(0)).cast("bigint")
+
+    covered, billed = F.col("episode") > 0, F.col("billed")
+    figures = stretches.groupBy("therapy_id").agg(
+        days(covered).alias("covered_days"), days(covered & (billed == 0)).alias("unbilled_days"),
+        days(~covered & (billed > 0)).alias("outside_days"), days(billed > 1).alias("double_billed_days"),
+    )
+    rated = F.when(F.col("from_date").isNotNull() & F.col("daily_rate").isNotNull(), F.struct("from_date", "daily_rate"))
+    charged = per_diems.groupBy("therapy_id").agg(F.sum("units").alias("units"), F.max(rated)["daily_rate"].alias("rate"))
+    joined = own.select("therapy_id", "patient_id").join(figures, "therapy_id").join(charged, "therapy_id", "left")
+    return joined.select(
+        "therapy_id", "patient_id", "covered_days", "unbilled_days", "outside_days", "double_billed_days",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("billed_units"),
+        (F.col("unbilled_days").cast("decimal(11,0)") * F.col("rate")).cast("decimal(24,2)").alias("unbilled_amount"),
+    )
+
+
+def therapy_persistence(therapies: DataFrame, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Kaplan-Meier share of episodes still running after each length at which some ended, per therapy type.
+
+    Episodes still running on ``as_of`` count as at risk up to their length so
+    far. Windows run over one row per type and length in days.
+    """
+    day = F.lit(as_of)
+    ongoing = F.col("end_date").isNull() | (F.col("end_date") > day)
+    lengths = (
+        therapies.where((F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
+        .select("therapy_type", (F.datediff(F.when(ongoing, day).otherwise(F.col("end_date")), "start_date") + 1).alias("days"), (~ongoing).alias("has_ended"))
+        .groupBy("therapy_type", "days").agg(F.count(F.lit(1)).alias("episodes"), F.count_if("has_ended").alias("ended"))
+    )
+    longest_first = Window.partitionBy("therapy_type").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shortest_first = Window.partitionBy("therapy_type").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = lengths.select("therapy_type", "days", F.sum("episodes").over(longest_first).alias("at_risk"), "ended").where("ended > 0")
+    stays = 1 - F.col("ended") / F.col("at_risk")
+    # A product of shares is the exponential of their logarithms' sum; once a share is 0, it stays 0.
+    share = F.when(F.min(stays).over(shortest_first) <= 0, 0.0).otherwise(F.exp(F.sum(F.log(stays)).over(shortest_first)))
+    return rows.select("therapy_type", F.col("days").cast("int").alias("days"), "at_risk", "ended", share.alias("share_remaining"))

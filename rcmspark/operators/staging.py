@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rcmspark.config import default_run_ts
+from rcmspark.functions.text import normalize_code
 from rcmspark.operators.cleaning import conform, drop_null_keys, normalize_text, stage_table
 
 MONEY = "decimal(12,2)"
@@ -104,13 +105,13 @@ def version_order_columns(columns: list[str]) -> list[str]:
     return ["updated_at", "created_at", *rest]
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per key under ``order``.
 
     ``row_number() == 1`` lets Spark insert a group limit on both sides of the
     shuffle, so each task forwards at most one row per key.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
     ranked = df.select("*", F.row_number().over(w).alias("_rank"))
     return ranked.where(F.col("_rank") == 1).select(*df.columns)
 
@@ -245,3 +246,45 @@ def stage_referrals(raw: DataFrame) -> DataFrame:
 def stage_therapies(raw: DataFrame) -> DataFrame:
     """Therapy episodes as given: ids as text, type normalised, reason trimmed."""
     return stage_table(raw, THERAPY_SCHEMA, codes=["therapy_type"], labels=["discharge_reason"])
+
+
+CHARGE_SCHEMA = {
+    "charge_id": "string", "claim_id": "string", "line_number": "bigint", "procedure_code": "string",
+    "service_date": "date", "units": "bigint", "charge_amount": MONEY, "created_at": "timestamp_ntz",
+}
+PER_DIEM_SCHEMA = {
+    "per_diem_id": "string", "therapy_id": "string", "from_date": "date", "to_date": "date",
+    "units": "bigint", "daily_rate": MONEY,
+}
+REMITTANCE_SCHEMA = {"remittance_line_id": "string", "payment_id": "string", "charge_id": "string", "paid_amount": MONEY}
+
+
+def stage_charges(raw: DataFrame) -> DataFrame:
+    """One row per charge id (repeats are copies); the procedure code normalised."""
+    return stage_table(raw, CHARGE_SCHEMA, "charge_id", codes=["procedure_code"], one_per_key=True)
+
+
+def stage_per_diems(raw: DataFrame) -> DataFrame:
+    """Daily charges of therapy episodes, typed, ids as text."""
+    return stage_table(raw, PER_DIEM_SCHEMA, "per_diem_id")
+
+
+def stage_remittance_lines(raw: DataFrame) -> DataFrame:
+    """One row per remittance line (repeats are copies), ids as text, with its list of adjustments."""
+    once = drop_null_keys(raw, "remittance_line_id").dropDuplicates(["remittance_line_id"])
+    return once.select(*[F.col(c).cast(t).alias(c) for c, t in REMITTANCE_SCHEMA.items()], "adjustments")
+
+
+def stage_adjustments(raw: DataFrame) -> DataFrame:
+    """One row per adjustment of a remittance line, with its place in the line's list from 1.
+
+    NULL entries give no row but keep their place; an entry whose fields are
+    NULL stays.
+    """
+    entries = stage_remittance_lines(raw).select(
+        "remittance_line_id", "payment_id", "charge_id", F.posexplode("adjustments").alias("position", "entry")
+    )
+    return entries.where(F.col("entry").isNotNull()).select(
+        "remittance_line_id", (F.col("position") + 1).alias("position"), "payment_id", "charge_id",
+        normalize_code("entry.reason_code").alias("reason_code"), F.col("entry.amount").cast(MONEY).alias("amount"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rcmspark.operators.staging import (
@@ -70,3 +70,32 @@ def claim_bucket(buckets: int):
     The id is hashed as text, so raw (numeric) and staged (text) ids agree.
     """
     return F.pmod(F.xxhash64(F.col("claim_id").cast("string")), F.lit(buckets)).cast("int")
+
+
+# Columns of the claim history besides the claim id and the validity.
+HISTORY_COLUMNS = [c for c in STAGED_CLAIM_COLUMNS if c not in ("claim_id", "updated_at", "_loaded_at")]
+
+
+def claim_history(versions: DataFrame) -> DataFrame:
+    """Typed claim versions as a dated history: one row per claim and update time, valid until the next one.
+
+    Of versions with the same update time, the one that staging prefers is kept.
+    An unknown update time comes first. Both steps work within a claim, so one
+    shuffle by claim serves them.
+    """
+    kept = latest_per_key(versions.repartition("claim_id"), ["claim_id", "updated_at"], version_order(STAGED_CLAIM_COLUMNS))
+    later = Window.partitionBy("claim_id").orderBy(F.asc_nulls_first("updated_at"))
+    return kept.select(
+        "claim_id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(later).alias("valid_to"),
+        F.lead(F.lit(True)).over(later).isNull().alias("is_current"), *HISTORY_COLUMNS,
+    )
+
+
+def extend_claim_history(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
+    """The history after more raw versions arrived, wherever in time they belong.
+
+    Which version of an update time is kept depends on the versions alone, so loads
+    may come in any order, overlap or be repeated.
+    """
+    known = stored.select("claim_id", F.col("valid_from").alias("updated_at"), *HISTORY_COLUMNS)
+    return claim_history(known.unionByName(typed_claims(batch_raw).drop("_loaded_at")))

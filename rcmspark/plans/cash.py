@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rcmspark.config import DEFAULTS
 from rcmspark.operators import cash as ops
+from rcmspark.operators import collections
 from rcmspark.plans import inputs
-from rcmspark.sources.sinks import write_table
+from rcmspark.sources.sinks import materialize, write_table
 
 
 def stage_payments(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -67,3 +69,21 @@ def cash_collections_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_underpayment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Underpaid paid claims per claim payer and procedure, with the total shortfall."""
     return ops.payer_underpayment(inputs.claims(spark, data_dir))
+
+
+def collection_waterfall(spark: SparkSession, data_dir: str, *, first: dt.date = dt.date(2022, 1, 1),
+                         as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Cumulative collection curve of each billing month and payer type."""
+    return collections.collection_waterfall(inputs.claims(spark, data_dir), inputs.payments(spark, data_dir), first, as_of)
+
+
+def cash_forecast(spark: SparkSession, data_dir: str, *, first: dt.date = dt.date(2022, 1, 1),
+                  as_of: dt.date = DEFAULTS.as_of, months: int = 12) -> DataFrame:
+    """Cash expected from claims already billed, per month ahead and payer type."""
+    curve = materialize(collection_waterfall(spark, data_dir, first=first, as_of=as_of))
+    return collections.cash_forecast(curve, as_of, months)
+
+
+def match_unapplied_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim that each unapplied payer posting most likely pays."""
+    return collections.match_unapplied_cash(inputs.payments(spark, data_dir), inputs.claims(spark, data_dir))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rcmspark.plans import cash, clinical, denials, lookups, quality, receivables, referrals, refresh, scoring, versions
+from rcmspark.plans import cash, charges, clinical, denials, lookups, quality, receivables, referrals, refresh, scoring, versions
 from rcmspark.streaming import cash_stream, claims_stream, denials_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -87,6 +87,20 @@ JOBS: dict[str, Job] = {
     "approx_top_denial_reasons": quality.approx_top_denial_reasons,
     "denial_risk_score": scoring.denial_risk_score,
     "appeal_success_score": scoring.appeal_success_score,
+    "snapshot_claims": versions.snapshot_claims,
+    "stage_charges": charges.stage_charges,
+    "stage_adjustments": charges.stage_adjustments,
+    "reconcile_charge_lines": charges.reconcile_charge_lines,
+    "claim_ledger": charges.claim_ledger,
+    "services_billed_twice": charges.services_billed_twice,
+    "collection_waterfall": cash.collection_waterfall,
+    "cash_forecast": cash.cash_forecast,
+    "match_unapplied_cash": cash.match_unapplied_cash,
+    "referral_to_cash": referrals.referral_to_cash,
+    "therapy_billing_gaps": clinical.therapy_billing_gaps,
+    "therapy_persistence": clinical.therapy_persistence,
+    "payer_dimension": receivables.payer_dimension,
+    "publish_marts": refresh.publish_marts,
     "stream_stage_claims": claims_stream.stream_stage_claims,
     "stream_cash_postings": cash_stream.stream_cash_postings,
     "stream_denial_summary": denials_stream.stream_denial_summary,

@@ -66,3 +66,13 @@ def therapy_episode_gaps(spark: SparkSession, data_dir: str, *, min_gap_days: in
                          as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Gaps of more than ``min_gap_days`` between a patient's therapy spells, for readmission review."""
     return ops.therapy_episode_gaps(_episodes(spark, data_dir, as_of), min_gap_days)
+
+
+def therapy_billing_gaps(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Days of each therapy episode against the days billed for it."""
+    return ops.therapy_billing_gaps(_episodes(spark, data_dir, as_of), inputs.per_diems(spark, data_dir), as_of)
+
+
+def therapy_persistence(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Share of therapy episodes still running after each number of days, per therapy type."""
+    return ops.therapy_persistence(inputs.therapies(spark, data_dir), as_of)

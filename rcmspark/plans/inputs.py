@@ -51,6 +51,22 @@ def therapies(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_therapies(read_table(spark, data_dir, "therapies"))
 
 
+def per_diems(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_per_diems(read_table(spark, data_dir, "per_diem_charges"))
+
+
+def charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_charges(read_table(spark, data_dir, "charges"))
+
+
+def remittance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_remittance_lines(read_table(spark, data_dir, "remittance_lines"))
+
+
+def adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.stage_adjustments(read_table(spark, data_dir, "remittance_lines"))
+
+
 def aged_claims(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.functions.dates import month_ends
-from rcmspark.operators import aging, receivables, staging
+from rcmspark.operators import aging, payers, receivables, staging
 from rcmspark.plans import inputs
 from rcmspark.sources.readers import read_table
 from rcmspark.sources.sinks import write_table
@@ -166,3 +166,8 @@ def days_in_ar_by_payer(spark: SparkSession, data_dir: str, *, as_of: dt.date =
                         window_days: int = 90) -> DataFrame:
     """Days in A/R per payer: open AR over average daily billing in the trailing window."""
     return receivables.days_in_ar(inputs.claims(spark, data_dir), as_of, window_days)
+
+
+def payer_dimension(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """One clean row per payer, written as table ``payer_dimension``."""
+    return write_table(payers.payer_dimension(inputs.claims(spark, data_dir)), "payer_dimension", root=root, scope=data_dir)

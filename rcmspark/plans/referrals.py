@@ -30,3 +30,8 @@ def referral_conversion_by_source(spark: SparkSession, data_dir: str) -> DataFra
 def referral_backlog(spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Referrals still waiting to start, aged in weeks."""
     return ops.referral_backlog(inputs.referrals(spark, data_dir), as_of)
+
+
+def referral_to_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and cash of each started referral."""
+    return ops.referral_to_cash(inputs.referrals(spark, data_dir), inputs.claims(spark, data_dir), inputs.payments(spark, data_dir))

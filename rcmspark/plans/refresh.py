@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 
 from rcmspark.config import DEFAULTS, default_run_ts
 from rcmspark.operators import aging, denials, receivables
-from rcmspark.plans import inputs
+from rcmspark.plans import cash, clinical, inputs, referrals
+from rcmspark.plans import denials as denial_plans
+from rcmspark.plans import receivables as receivable_plans
 from rcmspark.plans.quality import data_tests
-from rcmspark.sources.sinks import write_table
+from rcmspark.sources.sinks import attach_schema, publish_in_schema, write_table
+
+# Finished marts by the schema that reporting tools find them in.
+MARTS = {
+    "mart_rcm": {
+        "ar_aging_mart": receivable_plans.ar_aging_mart,
+        "denial_summary_mart": denial_plans.denial_summary_mart,
+        "cash_collections_daily": cash.cash_collections_daily,
+    },
+    "mart_clinical": {
+        "patient_census_daily": clinical.patient_census_daily,
+        "referral_to_start": referrals.referral_to_start,
+    },
+}
 
 
 def _stage_all(spark: SparkSession, data_dir: str, ts: dt.datetime, root: str | None,
@@ -61,3 +76,21 @@ def refresh_revenue_cycle(spark: SparkSession, data_dir: str, *, as_of: dt.date
     rows = [(name, tables[name].count(), failed) for name in
             ("stage_claims", "stage_denials", "stage_patients", "ar_aging_mart", "denial_summary_mart")]
     return spark.createDataFrame(rows, "object_name string, row_count bigint, tests_failed bigint")
+
+
+def publish_marts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Build every mart and publish it as a lasting table in its schema; report the rows stored.
+
+    A rerun replaces each table in full.
+    """
+    rows = [
+        (schema, name, publish_in_schema(job(spark, data_dir), schema, name, root=root).count())
+        for schema, jobs in MARTS.items() for name, job in jobs.items()
+    ]
+    return spark.createDataFrame(rows, "schema_name string, table_name string, row_count bigint")
+
+
+def attach_marts(spark: SparkSession, *, root: str | None = None) -> None:
+    """Make the published marts known to a session whose catalog doesn't last."""
+    for schema, jobs in MARTS.items():
+        attach_schema(spark, schema, list(jobs), root=root)

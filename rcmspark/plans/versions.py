@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from rcmspark.config import default_run_ts
 from rcmspark.operators import staging
 from rcmspark.operators.versions import claim_version_history as history
-from rcmspark.operators.versions import claim_bucket, merge_claim_versions
+from rcmspark.operators.versions import claim_bucket, claim_history, extend_claim_history, merge_claim_versions
 from rcmspark.sources.readers import read_table
 from rcmspark.sources.schemas import RAW_CLAIMS_WITH_REMARKS
-from rcmspark.sources.sinks import materialize, table_location
+from rcmspark.sources.sinks import materialize, table_exists, table_location
 
 # Partition column and default bucket count of a mergeable staged-claims table.
 BUCKET = "claim_bucket"
@@ -50,11 +51,17 @@ def merge_into_staged_claims(spark: SparkSession, path: str, batch_raw: DataFram
     so no partition is overwritten while it is being read. Merging the same
     batch again leaves the table as it is.
     """
+    return _merge_buckets(spark, path, batch_raw, lambda current, batch: merge_claim_versions(current, batch, run_ts), buckets)
+
+
+def _merge_buckets(spark: SparkSession, path: str, batch_raw: DataFrame,
+                   merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int) -> DataFrame:
+    """Replace the buckets that a batch touches by ``merge(their rows, batch)``; return the whole table."""
     batch = batch_raw.where(F.col("claim_id").isNotNull())
     touched = batch.select(claim_bucket(buckets).alias(BUCKET)).distinct()
     stored = spark.read.parquet(path)
     current = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-    merged = merge_claim_versions(current, batch, run_ts).withColumn(BUCKET, claim_bucket(buckets))
+    merged = merge(current, batch).withColumn(BUCKET, claim_bucket(buckets))
     rows = _by_bucket(materialize(merged))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path).drop(BUCKET)
@@ -77,3 +84,31 @@ def upsert_staged_claims(spark: SparkSession, data_dir: str, *, cutoff: dt.datet
     write_staged_claims(staging.stage_claims(first, ts), path, buckets)
     merged = merge_into_staged_claims(spark, path, batch, buckets=buckets, run_ts=ts + dt.timedelta(days=1))
     return merged.drop("_loaded_at")
+
+
+def add_to_claim_history(spark: SparkSession, path: str, batch_raw: DataFrame, *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add raw claim versions to the history table at ``path``, making it if it is missing; return the table.
+
+    Only the buckets of the batch's claims are rewritten. Versions that arrive late
+    take their place between those already known, and a repeated load changes nothing.
+    ``buckets`` must stay the same for one table.
+    """
+    if not table_exists(spark, path):
+        write_staged_claims(claim_history(staging.typed_claims(batch_raw)), path, buckets)
+        return spark.read.parquet(path).drop(BUCKET)
+    return _merge_buckets(spark, path, batch_raw, extend_claim_history, buckets)
+
+
+def snapshot_claims(spark: SparkSession, data_dir: str, *, loaded_until: dt.datetime = dt.datetime(2024, 7, 1),
+                    root: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The dated history of every claim, kept as table ``claim_history``.
+
+    The first load brings the versions created before ``loaded_until``, the second
+    the rest, among them corrections older than versions already stored. Later runs
+    over the same folder add what is new.
+    """
+    raw = read_table(spark, data_dir, "raw_claims")
+    path = table_location(spark, "claim_history", root, scope=data_dir)
+    later = F.col("created_at") >= F.lit(loaded_until)
+    add_to_claim_history(spark, path, raw.where(~later), buckets=buckets)
+    return add_to_claim_history(spark, path, raw.where(later), buckets=buckets)

@@ -9,6 +9,7 @@ left out, so they are never scanned.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     LongType,
@@ -85,6 +86,20 @@ THERAPIES = _schema(
     "start_date date, end_date date, discharge_reason text"
 )
 
+CHARGES = _schema(
+    "charge_id id, claim_id id, line_number id, procedure_code text, service_date date,"
+    "units id, charge_amount money, created_at ts"
+)
+
+REMITTANCE_LINES = StructType(
+    [*_schema("remittance_line_id id, payment_id id, charge_id id, paid_amount money").fields,
+     StructField("adjustments", ArrayType(_schema("reason_code text, amount money")), True)]
+)
+
+PER_DIEM_CHARGES = _schema(
+    "per_diem_id id, therapy_id id, from_date date, to_date date, units id, daily_rate money, created_at ts"
+)
+
 DENIAL_REASONS = _schema("reason_code text, description text, denial_category text, group_code text")
 
 DIAGNOSIS_CODES = _schema("icd10_code text, description text, chapter text")
@@ -96,6 +111,9 @@ RAW_TABLES: dict[str, StructType] = {
     "patients": PATIENTS,
     "referrals": REFERRALS,
     "therapies": THERAPIES,
+    "charges": CHARGES,
+    "remittance_lines": REMITTANCE_LINES,
+    "per_diem_charges": PER_DIEM_CHARGES,
     "denial_reasons": DENIAL_REASONS,
     "diagnosis_codes": DIAGNOSIS_CODES,
 }

@@ -108,3 +108,35 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{table_root(spark)}/_materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished table lies at ``path``."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def publish_in_schema(df: DataFrame, schema: str, name: str, *, root: str | None = None) -> DataFrame:
+    """Replace the catalog table ``schema.name`` in full and return it; a missing schema is created.
+
+    Its files lie in a folder of their own under :func:`table_root`. Sessions that share
+    the catalog find the table by name; one that read it before needs ``REFRESH TABLE``. Where the catalog ends with the session, as
+    Spark's built-in one does, :func:`attach_schema` makes a later session find it.
+    """
+    spark = df.sparkSession
+    path = _schema_path(spark, schema, name, root)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(f"`{schema}`.`{name}`")
+    return spark.table(f"`{schema}`.`{name}`")
+
+
+def attach_schema(spark: SparkSession, schema: str, names: list[str], *, root: str | None = None) -> None:
+    """Enter the published tables of ``schema`` in this session's catalog, unless they are there."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    for name in names:
+        if not spark.catalog.tableExists(f"`{schema}`.`{name}`"):
+            spark.catalog.createTable(f"`{schema}`.`{name}`", _schema_path(spark, schema, name, root), "parquet")
+
+
+def _schema_path(spark: SparkSession, schema: str, name: str, root: str | None) -> str:
+    return f"{table_root(spark, root)}/schemas/{_safe(schema)}/{_safe(name)}"
