@@ -25,13 +25,14 @@ Span = tuple[int, int, int]  # start, rank of the kind, end
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+#: A match in a run of digits begins at its start, so the other places need no try.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: What the generators propose for each kind.
 GENERATORS = (
-    re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]+)+"),
+    re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]++(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]+)+"),
     re.compile(r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){3,7}(?::?[0-9A-Fa-f]{1,4})(?![0-9A-Za-z:])"),
     re.compile(r"(?<![0-9A-Za-z])[0-9]{4}(?:[./_ -]{1,2}[0-9]{3,6}){2,4}(?![0-9A-Za-z])"),
     re.compile(r"(?<![0-9A-Za-z])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9A-Za-z])"),
@@ -65,7 +66,7 @@ def strict_spans(text: str) -> list[Span]:
             found.append((start, 0, end := match.end()))
         at = text.find("@", max(at + 1, end))
     for match in _IP.finditer(text):
-        if all(int(part) <= 255 for part in match.group().split(".")):
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in match.group().split("."))):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = match.group().replace(" ", "").replace("-", "")
@@ -187,15 +188,19 @@ def all_spans(text: str, base: list[Span], model: Boosted) -> list[Span]:
         if kind == 0 and "@" not in text and "at)" not in text and "at]" not in text or kind == 1 and text.count(":") < 3:
             continue
         proposed += [(m.start(), kind, m.end()) for m in generator.finditer(text)]
-    proposed = [s for s in proposed if not any(s[0] < b[2] and b[0] < s[2] for b in base)]
+    taken = bytearray(len(text) if proposed else 0)
+    for start, _, end in base if proposed else ():
+        taken[start:end] = b"\1" * (end - start)
+    proposed = [s for s in proposed if taken.find(1, s[0], s[2]) < 0]
     if not proposed:
         return base
     scores = model.score(np.array([features(text, *s) for s in proposed]))
-    taken: list[Span] = []
+    found = list(base)
     for score, span in sorted(zip(-scores, proposed)):
-        if -score >= model.thresholds[span[1]] and not any(span[0] < t[2] and t[0] < span[2] for t in taken):
-            taken.append(span)
-    return sorted(base + taken)
+        if -score >= model.thresholds[span[1]] and taken.find(1, span[0], span[2]) < 0:
+            found.append(span)
+            taken[span[0] : span[2]] = b"\1" * (span[2] - span[0])
+    return sorted(found)
 
 
 SCHEMA = "doc_id long, base array<struct<kind:string,start:int,end:int>>, spans array<struct<kind:string,start:int,end:int>>"

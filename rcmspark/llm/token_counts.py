@@ -40,7 +40,7 @@ def _opens(path: str) -> bool:
 
 
 def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """``file, doc_no, first_token, n_tokens`` of every document in the files under ``path``.
+    """``file, doc_no, first_token, n_tokens, path`` of every document in the files under ``path``.
 
     ``dtype`` is the numpy type of a token. The identifier itself is not
     counted; two in a row hold an empty document, and tokens after the last one
@@ -51,15 +51,14 @@ def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2"
     width = np.dtype(dtype).itemsize
     size = block_tokens * width
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    name = F.element_at(F.split("path", "/"), -1).alias("file")
     block = F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block")
-    listed = files.select("path", name, block)
+    listed = files.select("path", block)
     some = files.select("path").first()
     if some is None or _opens(some["path"]):
         n_blocks, cores = listed.count(), spark.sparkContext.defaultParallelism
         blocks = listed.repartition(max(1, min(n_blocks, max(cores, n_blocks // TASK_BLOCKS))))
     else:
-        blocks = files.select("path", name, "content", block).select("path", "file", "block", F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})").alias("tokens"))
+        blocks = files.select("path", "content", block).select("path", "block", F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})").alias("tokens"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,18 +72,19 @@ def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2"
                         data = file.read_buffer(size)
                 tokens = np.frombuffer(data, dtype)
                 ends = pa.array([np.flatnonzero(tokens == end_id)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([row["file"], row["block"], pa.array([len(tokens)], pa.int64()), ends], names=["file", "block", "n", "ends"])
+                yield pa.RecordBatch.from_arrays([row["path"], row["block"], pa.array([len(tokens)], pa.int64()), ends], names=["path", "block", "n", "ends"])
 
-    summary = blocks.mapInArrow(search, "file string, block long, n long, ends array<long>")
+    summary = blocks.mapInArrow(search, "path string, block long, n long, ends array<long>")
     # An end is a place in the file; a file's last block gets one more after unfinished tokens.
     start = F.col("block") * block_tokens
     ends = F.transform("ends", lambda e: e + start)
-    order = Window.partitionBy("file").orderBy("block")
-    scanned = summary.select("file", "block", (start + F.col("n")).alias("stop"), ends.alias("ends")).withColumn("final", F.lead("block").over(order).isNull())
+    order = Window.partitionBy("path").orderBy("block")
+    scanned = summary.select("path", "block", (start + F.col("n")).alias("stop"), ends.alias("ends")).withColumn("final", F.lead("block").over(order).isNull())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     scanned = scanned.withColumns({"docs": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)), "last": F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1))})
     latest = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("last"))
     closed = F.when(F.col("final") & (latest < F.col("stop") - 1), F.concat("ends", F.array("stop"))).otherwise(F.col("ends"))
-    each = scanned.select("file", "docs", "last", closed.alias("ends")).select("file", "docs", "last", "ends", F.posexplode("ends").alias("i", "end"))
+    each = scanned.select("path", "docs", "last", closed.alias("ends")).select("path", "docs", "last", "ends", F.posexplode("ends").alias("i", "end"))
     first = F.when(F.col("i") == 0, F.col("last")).otherwise(F.get("ends", F.col("i") - 1)) + 1
-    return each.select("file", (F.col("docs") + F.col("i")).alias("doc_no"), first.alias("first_token"), (F.col("end") - first).alias("n_tokens"))
+    name = F.element_at(F.split("path", "/"), -1).alias("file")
+    return each.select(name, (F.col("docs") + F.col("i")).alias("doc_no"), first.alias("first_token"), (F.col("end") - first).alias("n_tokens"), "path")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -121,6 +123,27 @@ def test_personal_data(spark, none):
     assert pii.personal_spans(none).count() == 0
 
 
+def test_strict_spans_equal_the_plain_patterns():
+    plain = {0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", 2: r"[0-9]([\x20-]?[0-9])+", 3: r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(5)
+    for _ in range(4000):
+        text = "".join(rng.choice(["a", "@", ".", "-", "+", " ", "(", "4", "11", "1111", "255", "0256", "b.c"]) for _ in range(40))
+        want = []
+        for kind, pattern in plain.items():
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m.group())
+                right = (True, all(int(x) <= 255 for x in m.group().split(".")) if kind == 1 else True, 12 <= len(digits) <= 19 and pii.luhn(digits), 9 <= len(digits) <= 15)
+                want += [(m.start(), kind, m.end())] * right[kind]
+        assert pii.strict_spans(text) == sorted(want)
+
+
+def test_very_long_runs_take_seconds():
+    model, began = pii.train(), time.process_time()
+    for text in ("1" * 5000 + ".1.1.1", "x" * 10**6 + "@", "1" * 10**6, "x@" * 10**5, "a (at) " + "b" * 10**6, "555 201 7788, " * 10**4):
+        pii.all_spans(text, pii.strict_spans(text), model)
+    assert time.process_time() - began < 30
+
+
 def test_boosted_trees_hold_on_unseen_examples():
     model, examples = pii.train(), pii.invented_examples(600, seed=8)
     scores = model.score(np.array([pii.features(*e[:4]) for e in examples]))
@@ -162,7 +185,15 @@ def test_token_counts_across_blocks(spark, tmp_path):
             want[name].append((len(want[name]), start, len(body) - start))
     for size in (1, 2, 3, 100):
         got = token_counts.token_counts(spark, str(tmp_path), 9, "<u2", size).collect()
-        assert sorted(map(tuple, got)) == sorted((f, *d) for f, docs in want.items() for d in docs)
+        assert sorted(r[:4] for r in got) == sorted((f, *d) for f, docs in want.items() for d in docs)
+
+
+def test_token_files_of_one_name_stay_apart(spark, tmp_path):
+    for folder, body in {"x": [1, 9, 2], "y": [1, 2, 3, 4]}.items():
+        (tmp_path / folder).mkdir()
+        np.array(body, "<u2").tofile(tmp_path / folder / "tokens")
+    got = token_counts.token_counts(spark, f"{tmp_path}/*", 9).collect()
+    assert sorted((r.path.split("/")[-2], *r[:4]) for r in got) == [("x", "tokens", 0, 0, 1), ("x", "tokens", 1, 2, 1), ("y", "tokens", 0, 0, 4)]
 
 
 def test_token_counts_of_a_file_above_two_gigabytes(spark, tmp_path):
@@ -173,11 +204,11 @@ def test_token_counts_of_a_file_above_two_gigabytes(spark, tmp_path):
             file.write(np.array([9], "<u2").tobytes())
         file.truncate(2 * length)
     got = token_counts.token_counts(spark, str(tmp_path), 9).collect()
-    assert sorted(tuple(r)[1:] for r in got) == [(0, 0, 5), (1, 6, ends[1] - 6), (2, ends[1] + 1, length - ends[1] - 1)]
+    assert sorted(r[1:4] for r in got) == [(0, 0, 5), (1, 6, ends[1] - 6), (2, ends[1] + 1, length - ends[1] - 1)]
 
 
 def test_token_counts_in_a_store_that_only_spark_opens(spark, tmp_path, monkeypatch):
     np.array([1, 9, 2, 3, 9, 4], "<u2").tofile(tmp_path / "a")
     monkeypatch.setattr(token_counts, "_opens", lambda path: False)
     got = token_counts.token_counts(spark, str(tmp_path), 9, "<u2", 2).collect()
-    assert sorted(map(tuple, got)) == [("a", 0, 0, 1), ("a", 1, 2, 2), ("a", 2, 5, 1)]
+    assert sorted(r[:4] for r in got) == [("a", 0, 0, 1), ("a", 1, 2, 2), ("a", 2, 5, 1)]
