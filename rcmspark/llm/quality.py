@@ -61,27 +61,27 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", failed).drop("hashes", "windows", "sorted")
 
 
-def token_hashes(text: Column) -> Column:
-    """Hash of each token of a text."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
+def token_buckets(text: Column) -> Column:
+    """The bucket of each token of a text, in two bytes each."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("smallint"))
 
 
-def _buckets(tokens: Column, h: Column, i: Column) -> tuple[Column, Column]:
-    """Buckets of token ``h`` at place ``i`` and of the pair that it forms with the next one."""
-    pair = F.xxhash64(h, F.get(tokens, i + 1))
-    return F.pmod(h, F.lit(BUCKETS)).cast("int"), F.pmod(pair, F.lit(BUCKETS)).cast("int")
+def _pair_bucket(tokens: Column, b: Column, i: Column) -> Column:
+    """Bucket of the pair that the token at place ``i``, of bucket ``b``, forms with the next one."""
+    return F.pmod(F.xxhash64(b, F.get(tokens, i + 1)), F.lit(BUCKETS)).cast("smallint")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket the log of its share in the ``trusted(doc_id)`` texts over its share in all texts.
 
-    Counts are smoothed by one half per bucket.
+    Counts are smoothed by one half per bucket. The texts meet the trusted ids as
+    bucket numbers, a fraction of their size, and always by sorting both sides:
+    neither has a bound below which it could be sent to all tasks.
     """
     chosen = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("chosen", F.lit(1))
-    marked = docs.select("doc_id", _text(docs).alias("text")).join(chosen, "doc_id", "left")
-    hashed = marked.select(F.coalesce("chosen", F.lit(0)).alias("chosen"), token_hashes(F.col("text")).alias("tokens"))
-    places = F.transform("tokens", lambda h, i: F.array(*_buckets(F.col("tokens"), h, i)))
-    grams = hashed.select("chosen", F.explode(F.flatten(places)).alias("bucket"))
+    marked = docs.select("doc_id", token_buckets(_text(docs)).alias("tokens")).hint("merge").join(chosen, "doc_id", "left")
+    pairs = F.transform("tokens", lambda b, i: _pair_bucket(F.col("tokens"), b, i))
+    grams = marked.select(F.coalesce("chosen", F.lit(0)).alias("chosen"), F.explode(F.concat("tokens", pairs)).alias("bucket"))
     counts = {r["bucket"]: (r["target"], r["raw"]) for r in grams.groupBy("bucket").agg(F.sum("chosen").alias("target"), F.count("*").alias("raw")).collect()}
     target, raw = (sum(c[k] for c in counts.values()) + BUCKETS / 2 for k in (0, 1))
     if target == BUCKETS / 2:
@@ -97,11 +97,10 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ratio is 0 and only the base rules decide. Other columns are ignored.
     """
     weights = F.from_json(F.lit(json.dumps([round(x, 6) for x in likelihood_ratios(docs, trusted)])), "array<double>")
-    rated = with_base_rules(docs.select("doc_id", "text")).withColumn("tokens", token_hashes(F.col("text")))
+    rated = with_base_rules(docs.select("doc_id", "text")).withColumn("tokens", token_buckets(F.col("text")))
 
-    def both(h: Column, i: Column) -> Column:
-        one, pair = _buckets(F.col("tokens"), h, i)
-        return F.get(weights, one) + F.get(weights, pair)
+    def both(b: Column, i: Column) -> Column:
+        return F.get(weights, b.cast("int")) + F.get(weights, _pair_bucket(F.col("tokens"), b, i).cast("int"))
 
     total = F.aggregate(F.transform("tokens", both), F.lit(0.0), lambda s, x: s + x)
     rated = rated.withColumn("ratio", total / F.greatest(2 * F.size("tokens"), F.lit(1)))
