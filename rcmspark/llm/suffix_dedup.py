@@ -29,6 +29,7 @@ LENGTH = 400
 ANCHOR = 32
 #: Blocks that may hold an anchor before its strings are spread by their own hashes.
 FREQUENT = 64
+_SLICE = 1 << 20
 
 
 class Strings:
@@ -37,24 +38,30 @@ class Strings:
     def __init__(self, table: pa.Table):
         self.ids, texts = B.texts_of(table)
         self.data, self.offsets = B.joined(texts)
-        values = T.byte_values(self.data)
-        inside, _ = T.window_owner(self.offsets, LENGTH)
-        self.at = np.flatnonzero(inside)
-        self.values = values
-        anchors = np.zeros(0, np.int64)
-        if len(self.at):
+        runs: list[np.ndarray] = []  # neighbouring strings with one anchor: its place and hash, first and last string
+        for start, values in self._slices():
             hashes = T.window_hashes(values, ANCHOR)
             # The upper half of a hash above the place, so that the least is the leftmost of equal ones.
             ranked = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-            anchors = (_sliding_least(ranked, LENGTH - ANCHOR + 1)[self.at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        # One run of neighbouring strings per anchor: first and last string.
-        new = np.flatnonzero(np.diff(anchors, prepend=-1)) if len(anchors) else anchors
-        self.anchor = anchors[new]
-        self.first = self.at[new]
-        self.last = self.at[np.append(new[1:], len(anchors)) - 1] if len(new) else new
-        self.keys, self.key_of = np.unique(hashes[self.anchor] if len(new) else np.zeros(0, np.uint64), return_inverse=True)
+            anchors = (_sliding_least(ranked, LENGTH - ANCHOR + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            at = np.arange(len(anchors))
+            at = at[self.offsets[np.searchsorted(self.offsets, start + at, "right")] >= start + at + LENGTH]  # in one text
+            new = np.flatnonzero(np.diff(anchors[at], prepend=-1))
+            if len(new):
+                anchors = anchors[at[new]]
+                last = at[np.append(new[1:], len(at)) - 1]
+                runs.append(np.stack([anchors + start, hashes[anchors].view(np.int64), at[new] + start, last + start]))
+        anchor, keys, first, last = np.concatenate(runs, 1) if runs else np.zeros((4, 0), np.int64)
+        new = np.flatnonzero(np.diff(anchor, prepend=-1))  # a run may go on in the next slice
+        self.anchor, self.first, self.last = anchor[new], first[new], last[np.append(new[1:], len(anchor)) - 1] if len(new) else last
+        self.keys, self.key_of = np.unique(keys[new].view(np.uint64), return_inverse=True)
         self.twice = np.bincount(self.key_of, minlength=len(self.keys)) > 1
 
+    def _slices(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Starts of slices and the values of the bytes that strings starting in each slice cover."""
+        for start in range(0, len(self.data) - LENGTH + 1, _SLICE):
+            yield start, T.byte_values(self.data[start : start + _SLICE + LENGTH - 1])
+
     def contexts(self, runs: np.ndarray) -> tuple[dict[tuple[int, bytes], int], np.ndarray, np.ndarray]:
         """Distinct texts around the anchors of ``runs`` with their numbers, the number of each run, and how many runs have it."""
         body, numbers = self.data.tobytes(), {}
@@ -65,7 +72,12 @@ class Strings:
         """The strings of ``runs``, their distinct hashes, the hash of each, and which hashes occur twice."""
         sizes = self.last[runs] - self.first[runs] + 1
         at = np.repeat(self.first[runs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        hashes, of = np.unique(T.window_hashes(self.values, LENGTH)[at], return_inverse=True) if len(at) else (np.zeros(0, np.uint64), at)
+        each = np.zeros(len(at), np.uint64)
+        for start, values in self._slices() if len(at) else ():
+            a, b = np.searchsorted(at, [start, start + _SLICE])
+            if a < b:
+                each[a:b] = T.window_hashes(values, LENGTH)[at[a:b] - start]
+        hashes, of = np.unique(each, return_inverse=True)
         return at, hashes, of, np.bincount(of, minlength=len(hashes)) > 1
 
 
@@ -98,12 +110,13 @@ def repeated_strings(before: np.ndarray, texts: list[bytes], several: np.ndarray
         columns.seek(0)
         order, common = np.arange(m), np.zeros(m, np.int32)
         for column in range(right - 1, -left - 1, -1):
-            symbols = np.frombuffer(columns.read(m), np.uint8)[order]
+            there = (column >= -before[order]) & (column < (sizes - before)[order])
+            # 0 stands for no symbol, so that a byte of 0 is one.
+            symbols = np.where(there, np.frombuffer(columns.read(m), np.uint8)[order].astype(np.int16) + 1, 0)
             moved = np.argsort(symbols, kind="stable")
             common = _next_common(symbols[moved], moved, common)
-            order = order[moved]
+            order, there = order[moved], there[moved]
             # A text has no common prefix where it has no symbol.
-            there = (column >= -before[order]) & (column < (sizes - before)[order])
             common[~there] = 0
             common[1:][~there[:-1]] = 0
             long = common >= length
@@ -222,14 +235,16 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
             repeated[spread] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(spread)).astype(bool)
         hit = runs[first[of] <= last[of]]
         found = of[first[of] <= last[of]]
-        edge = np.bincount(strings.anchor[hit] + first[found], minlength=len(strings.data) + 1)
-        edge -= np.bincount(strings.anchor[hit] + last[found] + LENGTH, minlength=len(strings.data) + 1)
-        gone = (np.cumsum(edge)[:-1] > 0) | T.covered(at[repeated[which]] if len(at) else at, LENGTH, len(strings.data))
+        spread = at[repeated[which]]
+        edge = np.zeros(len(strings.data) + 1, np.int32)
+        np.add.at(edge, np.concatenate([strings.anchor[hit] + first[found], spread]), 1)
+        np.add.at(edge, np.concatenate([strings.anchor[hit] + last[found], spread]) + LENGTH, -1)
+        gone = np.cumsum(edge, out=edge)[:-1] > 0
         starts = gone.copy()
         starts[1:] &= ~gone[:-1]
         inner = strings.offsets[:-1][strings.offsets[:-1] < len(gone)]
         starts[inner] = gone[inner]
-        removed, spans = (np.concatenate([[0], np.cumsum(x)])[strings.offsets] for x in (gone, starts))
+        removed, spans = (np.append(np.cumsum(x, dtype=np.int32), 0)[strings.offsets - 1] for x in (gone, starts))  # the appended 0 stands before the first byte
         kept = [strings.data[a:b][~gone[a:b]].tobytes() for a, b in zip(strings.offsets[:-1], strings.offsets[1:])]
         return pa.table([pa.array(strings.ids, pa.int64()), *(pa.array(np.diff(x).astype(np.int64)) for x in (strings.offsets, removed, spans)), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 

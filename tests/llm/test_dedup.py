@@ -115,10 +115,18 @@ def test_repeated_windows(spark):
     assert C.order(tuple(r) for r in got.collect()) == C.order(want)
 
 
+def _with_null_characters() -> list[tuple[int, str]]:
+    """Copied passages full of NUL characters, at different places of short texts."""
+    passage = "\0".join(C.prose(90, 5).split()) + "\0" * 30
+    return [(k, "\0" * (k % 3) + C.prose(k % 7, k) + passage[k % 5 * 40 :] + "\0" * (k % 4)) for k in range(30)]
+
+
+@pytest.mark.parametrize("texts", [C.texts(), _with_null_characters()], ids=["odd", "null characters"])
 @pytest.mark.parametrize("frequent", [64, 0])
-def test_repeated_strings(spark, monkeypatch, frequent):
+def test_repeated_strings(spark, monkeypatch, frequent, texts):
     """With 0 every repeated string is told apart by its own hash, as around very frequent anchors."""
-    rows = [(i, (t or "").encode()) for i, t in C.texts()]
+    monkeypatch.setattr(suffix_dedup, "_SLICE", 5000)
+    rows = [(i, (t or "").encode()) for i, t in texts]
     count = Counter(t[a : a + 400] for _, t in rows for a in range(len(t) - 399))
     want = []
     for i, t in rows:
@@ -130,7 +138,7 @@ def test_repeated_strings(spark, monkeypatch, frequent):
     if not frequent:
         plain = suffix_dedup._frequencies
         monkeypatch.setattr(suffix_dedup, "_frequencies", lambda b, p: _all_frequent(plain(b, p)))
-    got = suffix_dedup.drop_repeated_strings(C.frame(spark, C.texts()))
+    got = suffix_dedup.drop_repeated_strings(C.frame(spark, texts))
     assert C.order((r[0], r[1], r[2], r[3], C.sha(bytes(r[4]))) for r in got.collect()) == C.order(want)
 
 
