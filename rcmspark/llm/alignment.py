@@ -40,7 +40,7 @@ A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pairs whose counts are sent to all tasks (16 bytes each).
 FREQUENT_PAIRS = 1 << 18
 #: A worker forgets its words beyond this number of characters.
-_REMEMBERED = 1 << 24
+_REMEMBERED = 1 << 22
 #: A space after a visible character starts a word, which runs up to the next such space; white space at the end joins the last word.
 _WORD = regex.compile(r" \s*+\S*+(?:[^\S ]\s*+\S*+)*+(?:\s++\Z)?+")
 
