@@ -147,11 +147,14 @@ def _fill_later(begun: DataFrame, others: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, repeated as often as it takes them, with the columns of ``docs``.
 
-    Rows that share an id are repeated alike, by the most that one of them is taken.
+    Copies of one shard lie together in slices, in the order of their places, so
+    that a reader of any part meets all sources mixed. Rows that share an id are
+    repeated alike, by the most that one of them is taken.
     """
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies")).withColumnRenamed("doc_id", "__taken")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["__taken"]))
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)
+    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max(F.struct("copies", "shards", "place")).alias("__mix")).withColumnRenamed("doc_id", "__taken")
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["__taken"])).select(*[docs[c] for c in docs.columns], F.explode("__mix.shards").alias("__shard"), F.col("__mix.place").alias("__place"))
+    dealt = taken.repartition("__shard", F.shiftright("__place", 48)).sortWithinPartitions("__shard", "__place")
+    return dealt.select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
