@@ -37,9 +37,14 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document of the mix, with the digest of what they decode to."""
+    """Token ids of each document of the mix, with the digest of what they decode to.
+
+    The ids are stored before they are decoded, so that a task runs one Python worker at a time.
+    """
     ranks = bpe.read_ranks()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    path = f"{table_root(spark)}/token_ids/{uuid.uuid4().hex}"
+    bpe.encode(docs, ranks).write.parquet(path)
+    return bpe.decode(spark.read.parquet(path), ranks).select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
