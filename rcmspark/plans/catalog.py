@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rcmspark.plans import cash, charges, clinical, denials, lookups, quality, receivables, referrals, refresh, scoring, versions
+from rcmspark.plans import cash, charges, clinical, denials, lookups, patients, quality, receivables, referrals, refresh
+from rcmspark.plans import scoring, versions
 from rcmspark.streaming import cash_stream, claims_stream, denials_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -101,6 +102,8 @@ JOBS: dict[str, Job] = {
     "therapy_persistence": clinical.therapy_persistence,
     "payer_dimension": receivables.payer_dimension,
     "publish_marts": refresh.publish_marts,
+    "patient_master_index": patients.patient_master_index,
+    "deidentify_billing": patients.deidentify_billing,
     "stream_stage_claims": claims_stream.stream_stage_claims,
     "stream_cash_postings": cash_stream.stream_cash_postings,
     "stream_denial_summary": denials_stream.stream_denial_summary,
