@@ -41,9 +41,10 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
     winners = salted.groupBy("text_sha256", "body").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    # Winners without their texts are small. Different texts of one digest are told apart below.
-    winners = materialize(winners.select("text_sha256", "keep_id", "group_size"))
+    # One small row per digest; different texts of one digest are told apart below. They are stored
+    # so that the join reads them without a step between, and Spark can split the copies of one text among tasks.
     texts = winners.groupBy("text_sha256").agg(F.count("*").alias("texts"), F.min("keep_id").alias("keep_id"), F.min("group_size").alias("group_size"))
+    texts = materialize(texts)
     members = rows.select("doc_id", "text_sha256")
     out = members.join(texts.where("texts = 1").drop("texts"), "text_sha256")
     clash = texts.where("texts > 1").select("text_sha256")

@@ -8,8 +8,10 @@ temporary file, inserts one symbol per text, and updates the order (the rows of
 the Burrows-Wheeler transform) and the common prefixes of neighbours. A string
 whose common prefix with a neighbour reaches the full length is repeated.
 
-Around an anchor that is very frequent, strings are told apart by their own
-hashes instead, which spreads them over all buckets.
+The strings around a very frequent anchor are cut into pieces of neighbours, and
+the bytes that all strings of a piece cover choose its bucket. Equal strings lie in
+equal places from their anchor, so they still meet, while the anchor's texts are
+spread over many buckets.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from rcmspark.llm import text as T
 
 LENGTH = 400
 ANCHOR = 32
-#: Blocks that may hold an anchor before its strings are spread by their own hashes.
+#: Blocks that may hold an anchor before its strings are spread in pieces.
 FREQUENT = 64
+#: Neighbouring strings of a piece.
+PIECE = 64
 _SLICE = 1 << 20
 
 
@@ -62,23 +66,29 @@ class Strings:
         for start in range(0, len(self.data) - LENGTH + 1, _SLICE):
             yield start, T.byte_values(self.data[start : start + _SLICE + LENGTH - 1])
 
-    def contexts(self, runs: np.ndarray) -> tuple[dict[tuple[int, bytes], int], np.ndarray, np.ndarray]:
-        """Distinct texts around the anchors of ``runs`` with their numbers, the number of each run, and how many runs have it."""
-        body, numbers = self.data.tobytes(), {}
-        of = np.array([numbers.setdefault((a - f, body[f : e + LENGTH]), len(numbers)) for a, f, e in zip(self.anchor[runs].tolist(), self.first[runs].tolist(), self.last[runs].tolist())], np.int64)
-        return numbers, of, np.bincount(of, minlength=len(numbers))
-
-    def spread(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The strings of ``runs``, their distinct hashes, the hash of each, and which hashes occur twice."""
-        sizes = self.last[runs] - self.first[runs] + 1
-        at = np.repeat(self.first[runs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        each = np.zeros(len(at), np.uint64)
-        for start, values in self._slices() if len(at) else ():
-            a, b = np.searchsorted(at, [start, start + _SLICE])
+    def compared(self, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Anchor, first and last string and home of each run to compare, given 1 or, for a frequent anchor, 2 per key."""
+        each = answer[self.key_of] if len(self.anchor) else answer
+        runs, frequent = np.flatnonzero(each == 1), np.flatnonzero(each == 2)
+        anchor, first, last = (x[frequent] for x in (self.anchor, self.first, self.last))
+        low = (first - anchor) // PIECE
+        count = (last - anchor) // PIECE - low + 1
+        of = np.repeat(np.arange(len(count)), count)
+        start = anchor[of] + (np.arange(len(of)) - (np.cumsum(count) - count)[of] + low[of]) * PIECE
+        first, last = np.maximum(first[of], start), np.minimum(last[of], start + PIECE - 1)
+        homes = np.zeros(len(of), np.uint64)
+        for begin, values in self._slices() if len(of) else ():
+            a, b = np.searchsorted(first, [begin, begin + _SLICE])
             if a < b:
-                each[a:b] = T.window_hashes(values, LENGTH)[at[a:b] - start]
-        hashes, of = np.unique(each, return_inverse=True)
-        return at, hashes, of, np.bincount(of, minlength=len(hashes)) > 1
+                homes[a:b] = T.window_hashes(values, LENGTH - PIECE + 1)[start[a:b] + PIECE - 1 - begin]
+        whole = self.anchor[runs], self.first[runs], self.last[runs], self.keys[self.key_of[runs]] if len(runs) else homes[:0]
+        return tuple(np.concatenate(x) for x in zip(whole, (anchor[of], first, last, homes)))
+
+    def contexts(self, anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[list[tuple[int, bytes]], np.ndarray, np.ndarray]:
+        """Distinct texts around anchors with their bytes before it, the number of each run's text, and how many runs have it."""
+        body, numbers = self.data.tobytes(), {}
+        of = np.array([numbers.setdefault((a - f, body[f : e + LENGTH]), len(numbers)) for a, f, e in zip(anchor.tolist(), first.tolist(), last.tolist())], np.int64)
+        return list(numbers), of, np.bincount(of, minlength=len(numbers))
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -157,12 +167,12 @@ def _frequencies(_: list[int], payloads: list[bytes]) -> list[bytes]:
 
 
 def _compared(_: list[int], payloads: list[bytes]) -> list[bytes]:
-    """Repeated strings around anchors, and which of the spread hashes are repeated."""
+    """First and last repeated string of each text around an anchor."""
     parts = [B.unpack(p) for p in payloads]
     numbers: dict[tuple[int, bytes], int] = {}
     times: list[int] = []
     of = []
-    for before, sizes, several, body, _hashes, _twice in parts:
+    for before, sizes, several, body in parts:
         own = []
         at = 0
         for b, size, more in zip(np.frombuffer(before, np.int32).tolist(), np.frombuffer(sizes, np.int32).tolist(), several):
@@ -174,14 +184,10 @@ def _compared(_: list[int], payloads: list[bytes]) -> list[bytes]:
             at += size
         of.append(np.array(own, np.int64))
     first, last = repeated_strings(np.array([b for b, _ in numbers], np.int64), [t for _, t in numbers], np.array(times, np.int64) > 1)
-    hashes = [np.frombuffer(p[4], np.uint64) for p in parts]
-    known, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    count = np.bincount(which, np.concatenate([np.frombuffer(p[5], np.uint8) for p in parts]) + 1, minlength=len(known))
-    repeated = np.split((count > 1)[which], np.cumsum([len(h) for h in hashes])[:-1])
-    return [B.pack(first[o].astype(np.int32), last[o].astype(np.int32), np.packbits(r)) for o, r in zip(of, repeated)]
+    return [B.pack(first[o].astype(np.int32), last[o].astype(np.int32)) for o in of]
 
 
-def drop_repeated_strings(docs: DataFrame) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` per input row: the UTF-8 bytes outside repeated strings.
 
     A byte goes when a string of 400 bytes that covers it also starts anywhere
@@ -189,56 +195,41 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     are judged on the input. A null text is empty, and rows that share an id
     are separate texts. Other columns are ignored.
     """
-    blocks, n = B.document_blocks(docs)
+    blocks, n = B.document_blocks(docs, block_bytes)
 
     def anchors(_: int, table: pa.Table) -> Iterator[tuple[int, bytes]]:
         strings = Strings(table)
         for bucket, rows in B.by_bucket(strings.keys % np.uint64(n)):
             yield bucket, B.pack(strings.keys[rows], strings.twice[rows].astype(np.uint8))
 
-    def split(strings: Strings, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Runs of strings to compare around their anchors, and those to compare by hash."""
+    def asked(strings: Strings, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, bytes]], Iterator[tuple[int, np.ndarray]]]:
+        """Anchors of the runs to compare, the number of each one's text, how many runs have a text, the texts, and those that each bucket gets."""
         answer = np.zeros(len(strings.keys), np.uint8)
         for bucket, rows in B.by_bucket(strings.keys % np.uint64(n)):
             answer[rows] = np.frombuffer(B.unpack(answers[bucket])[0], np.uint8)
-        each = answer[strings.key_of] if len(strings.anchor) else answer
-        return np.flatnonzero(each == 1), np.flatnonzero(each == 2)
-
-    def dealt(strings: Strings, runs: np.ndarray, of: np.ndarray, count: int, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The texts and the hashes that each bucket gets."""
-        home = np.zeros(count, np.uint64)
-        home[of] = strings.keys[strings.key_of[runs]] % np.uint64(n) if count else 0
-        texts, spread = dict(B.by_bucket(home)), dict(B.by_bucket(hashes % np.uint64(n)))
-        none = np.zeros(0, np.int64)
-        for bucket in sorted({*texts, *spread}):
-            yield bucket, texts.get(bucket, none), spread.get(bucket, none)
+        anchor, first, last, homes = strings.compared(answer)
+        texts, of, copies = strings.contexts(anchor, first, last)
+        home = np.zeros(len(texts), np.uint64)
+        home[of] = homes % np.uint64(n)
+        return anchor, of, copies, texts, B.by_bucket(home)
 
     def questions(_: int, table: pa.Table, answers: dict[int, bytes]) -> Iterator[tuple[int, bytes]]:
-        strings = Strings(table)
-        runs, frequent = split(strings, answers)
-        numbers, of, copies = strings.contexts(runs)
-        _at, hashes, _of, twice = strings.spread(frequent)
-        texts = list(numbers)
-        for bucket, own, spread in dealt(strings, runs, of, len(texts), hashes):
+        _anchor, _of, copies, texts, dealt = asked(Strings(table), answers)
+        for bucket, own in dealt:
             before, bodies = np.array([texts[i][0] for i in own], np.int32), [texts[i][1] for i in own]
-            yield bucket, B.pack(before, np.array([len(b) for b in bodies], np.int32), (copies[own] > 1).astype(np.uint8), b"".join(bodies), hashes[spread], twice[spread].astype(np.uint8))
+            yield bucket, B.pack(before, np.array([len(b) for b in bodies], np.int32), (copies[own] > 1).astype(np.uint8), b"".join(bodies))
 
     def cleaned(table: pa.Table, answers: dict[int, bytes]) -> pa.Table:
         strings = Strings(table)
-        runs, frequent = split(strings, {b - n: p for b, p in answers.items() if b >= n})
-        numbers, of, _copies = strings.contexts(runs)
-        at, hashes, which, _twice = strings.spread(frequent)
-        first, last, repeated = np.ones(len(numbers), np.int64), np.zeros(len(numbers), np.int64), np.zeros(len(hashes), bool)
-        for bucket, own, spread in dealt(strings, runs, of, len(numbers), hashes):
-            a, b, bits = B.unpack(answers[bucket])
-            first[own], last[own] = np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)
-            repeated[spread] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(spread)).astype(bool)
-        hit = runs[first[of] <= last[of]]
-        found = of[first[of] <= last[of]]
-        spread = at[repeated[which]]
+        anchor, of, _copies, texts, dealt = asked(strings, {b - n: p for b, p in answers.items() if b >= n})
+        first, last = np.ones(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        for bucket, own in dealt:
+            first[own], last[own] = (np.frombuffer(x, np.int32) for x in B.unpack(answers[bucket]))
+        hit = first[of] <= last[of]
+        anchor, of = anchor[hit], of[hit]
         edge = np.zeros(len(strings.data) + 1, np.int32)
-        np.add.at(edge, np.concatenate([strings.anchor[hit] + first[found], spread]), 1)
-        np.add.at(edge, np.concatenate([strings.anchor[hit] + last[found], spread]) + LENGTH, -1)
+        np.add.at(edge, anchor + first[of], 1)
+        np.add.at(edge, anchor + last[of] + LENGTH, -1)
         gone = np.cumsum(edge, out=edge)[:-1] > 0
         starts = gone.copy()
         starts[1:] &= ~gone[:-1]

@@ -1,9 +1,9 @@
 """Token counts of the documents in flat token files without an index.
 
 A token file is a run of unsigned integers in which an identifier ends each
-document. Files are cut into blocks, each task reads only its own blocks, a
-vectorised search finds the identifiers of each, and a prefix scan over the blocks' summaries numbers the
-documents and joins those that cross a boundary.
+document. Files are cut into blocks, each task reads only its own blocks, and a
+vectorised search finds the identifiers of each. A prefix scan over one small row
+per block numbers the documents and joins those that cross a boundary.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rcmspark.sources.sinks import materialize
+
 BLOCK_TOKENS = 1 << 21
 #: Blocks that a task reads one after another once all cores have work.
 TASK_BLOCKS = 16
@@ -74,14 +76,19 @@ def token_counts(spark: SparkSession, path: str, end_id: int, dtype: str = "<u2"
                 ends = pa.array([np.flatnonzero(tokens == end_id)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([row["path"], row["block"], pa.array([len(tokens)], pa.int64()), ends], names=["path", "block", "n", "ends"])
 
-    summary = blocks.mapInArrow(search, "path string, block long, n long, ends array<long>")
     # An end is a place in the file; a file's last block gets one more after unfinished tokens.
     start = F.col("block") * block_tokens
-    ends = F.transform("ends", lambda e: e + start)
+    found = blocks.mapInArrow(search, "path string, block long, n long, ends array<long>")
+    found = materialize(found.select("path", "block", (start + F.col("n")).alias("stop"), F.transform("ends", lambda e: e + start).alias("ends")))
+    # Only one small row per block passes through the scan, which takes a whole file in order.
+    marks = found.select("path", "block", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("end"))
     order = Window.partitionBy("path").orderBy("block")
-    scanned = summary.select("path", "block", (start + F.col("n")).alias("stop"), ends.alias("ends")).withColumn("final", F.lead("block").over(order).isNull())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = scanned.withColumns({"docs": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)), "last": F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1))})
+    marks = marks.select(
+        "path", "block", F.lead("block").over(order).isNull().alias("final"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("docs"), F.coalesce(F.max("end").over(before), F.lit(-1)).alias("last"),
+    )
+    scanned = found.join(marks, ["path", "block"])
     latest = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("last"))
     closed = F.when(F.col("final") & (latest < F.col("stop") - 1), F.concat("ends", F.array("stop"))).otherwise(F.col("ends"))
     each = scanned.select("path", "docs", "last", closed.alias("ends")).select("path", "docs", "last", "ends", F.posexplode("ends").alias("i", "end"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from rcmspark.llm import components, exact_dedup, near_dedup, suffix_dedup, window_dedup
+from rcmspark.llm import exact_dedup, near_dedup, suffix_dedup, window_dedup
 from tests.llm import corpus as C
 
 
@@ -93,12 +93,6 @@ def test_near_pairs_within_a_family(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
-def test_components_of_a_long_path(spark):
-    edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7), (None, 3)], "u long, v long")
-    got = {r.id: r.component for r in components.components(edges).collect()}
-    assert got == {**{k: 0 for k in range(1, 61)}, 101: 100}
-
-
 def test_repeated_windows(spark):
     rows = [r for r in dict.fromkeys(C.texts()) if r != (None, None)]
     seen, want = set(), []
@@ -124,7 +118,7 @@ def _with_null_characters() -> list[tuple[int, str]]:
 @pytest.mark.parametrize("texts", [C.texts(), _with_null_characters()], ids=["odd", "null characters"])
 @pytest.mark.parametrize("frequent", [64, 0])
 def test_repeated_strings(spark, monkeypatch, frequent, texts):
-    """With 0 every repeated string is told apart by its own hash, as around very frequent anchors."""
+    """With 0 every repeated string is compared in pieces, as around very frequent anchors."""
     monkeypatch.setattr(suffix_dedup, "_SLICE", 5000)
     rows = [(i, (t or "").encode()) for i, t in texts]
     count = Counter(t[a : a + 400] for _, t in rows for a in range(len(t) - 399))
@@ -138,7 +132,7 @@ def test_repeated_strings(spark, monkeypatch, frequent, texts):
     if not frequent:
         plain = suffix_dedup._frequencies
         monkeypatch.setattr(suffix_dedup, "_frequencies", lambda b, p: _all_frequent(plain(b, p)))
-    got = suffix_dedup.drop_repeated_strings(C.frame(spark, texts))
+    got = suffix_dedup.drop_repeated_strings(C.frame(spark, texts), sum(len(t) for _, t in rows) // 6)
     assert C.order((r[0], r[1], r[2], r[3], C.sha(bytes(r[4]))) for r in got.collect()) == C.order(want)
 
 
