@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_COL = "micro_batch"
 # Version of the checkpoint and sink layout; a change to a stream's state or sink schema bumps
 # it, so that a new layout never resumes a checkpoint written by an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def stream_root(spark: SparkSession, root: str | None = None) -> str:
@@ -35,6 +36,17 @@ def stream_paths(spark: SparkSession, name: str, source: str, root: str | None =
     return f"{base}/checkpoint", f"{base}/sink"
 
 
+def read_files(spark: SparkSession, source_glob: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Stream of the Parquet files matching ``source_glob``.
+
+    A micro-batch takes every file that has arrived, since each one costs a
+    round of planning, jobs and commits however little it reads; ``max_files``
+    makes them smaller.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source_glob)
+
+
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch into its own folder of the changelog, replacing a replayed one."""
     df.write.mode("overwrite").parquet(f"{sink}/{BATCH_COL}={batch_id}")
@@ -50,11 +62,5 @@ def read_changelog(spark: SparkSession, sink: str, schema) -> DataFrame:
         raise
 
 
-def latest_by_batch(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """Current row per key: the one from the latest micro-batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return changelog.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH_COL)
-
-
 def max_struct(cols: list[str]) -> Column:
     return F.max(F.struct(*[F.col(c) for c in cols]))

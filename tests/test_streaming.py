@@ -98,3 +98,29 @@ def test_denial_stream_with_a_longer_lookback_in_the_same_root(spark, small_dir)
         got = denials_stream.stream_denial_summary(spark, small_dir, lookback_days=days, root=root)
         want = denial_summary(denials, claims, lookback_days=days)
         assert _rows(got, got.columns) == _rows(want, got.columns)
+
+
+def test_files_that_have_arrived_share_a_batch(spark, small_dir):
+    for module, table in ((cash_stream, "payments"),):
+        src, root = tempfile.mkdtemp(prefix="many-src-"), tempfile.mkdtemp(prefix="many-stream-")
+        split_files(read_table(spark, small_dir, table).limit(200), src, table, 4)
+        q, sink = module.start(spark, os.path.join(src, f"{table}*.parquet"), root=root)
+        q.awaitTermination()
+        assert os.listdir(sink) == ["micro_batch=0"]
+
+
+def test_cash_stream_replays_a_batch_once(spark, small_dir):
+    raw = read_table(spark, small_dir, "payments")
+    src, root = tempfile.mkdtemp(prefix="replay-src-"), tempfile.mkdtemp(prefix="replay-stream-")
+    glob = os.path.join(src, "payments*.parquet")
+    split_files(raw, src, "payments", 3)
+    q, sink = cash_stream.start(spark, glob, root=root, max_files_per_trigger=1)
+    q.awaitTermination()
+    # Without its commit, the last batch counts as cut off and runs again.
+    commits = os.path.join(os.path.dirname(sink), "checkpoint", "commits")
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(commits, name))
+    q, sink = cash_stream.start(spark, glob, root=root, max_files_per_trigger=1)
+    q.awaitTermination()
+    got, want = cash_stream.current_postings(spark, sink), cash.cash_postings_daily(staging.stage_payments(raw))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
