@@ -5,53 +5,48 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rcmspark.operators.staging import STAGED_CLAIM_COLUMNS, typed_claims
+from rcmspark.operators.staging import STAGED_CLAIM_COLUMNS, latest_per_key, stage_claims, version_order
 from rcmspark.sources.readers import table_path
 from rcmspark.sources.schemas import RAW_CLAIMS
-from rcmspark.streaming.common import BATCH_COL, latest_by_batch, read_changelog, stream_paths, write_batch
+from rcmspark.streaming.common import BATCH_COL, read_changelog, read_files, stream_paths, write_batch
 
 CURRENT_COLUMNS = [c for c in STAGED_CLAIM_COLUMNS if c != "_loaded_at"]
-# Version order: latest update, then creation, then the other columns, NULLs losing.
-ORDER_COLUMNS = ["updated_at", "created_at", *[c for c in CURRENT_COLUMNS if c not in ("claim_id", "updated_at", "created_at")]]
 
 
-def current_versions(stream: DataFrame) -> DataFrame:
-    """Stateful winner per claim over every version seen so far.
-
-    ``max`` over a struct compares field by field with NULL lowest, which is
-    the staging order (each field descending, NULLs last). The state store
-    keeps one struct per claim, so a late, older version never replaces a
-    newer one and a replayed version changes nothing.
-    """
-    typed = typed_claims(stream).drop("_loaded_at")
-    best = typed.groupBy("claim_id").agg(F.max(F.struct(*[F.col(c) for c in ORDER_COLUMNS])).alias("v"))
-    return best.select("claim_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS]).select(*CURRENT_COLUMNS)
+def current_versions(raw: DataFrame) -> DataFrame:
+    """The winning version of each claim among the raw rows given."""
+    return stage_claims(raw).select(*CURRENT_COLUMNS)
 
 
-def start(spark: SparkSession, source_glob: str, *, root: str | None = None, max_files_per_trigger: int = 1,
+def start(spark: SparkSession, source_glob: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
           available_now: bool = True):
-    """Start the stream from Parquet files matching ``source_glob``; returns (query, sink)."""
+    """Start the stream from Parquet files matching ``source_glob``; returns (query, sink).
+
+    Each micro-batch stores its own winner per claim, so it costs no more when
+    many claims are known already and no state has to hold them all.
+    """
     checkpoint, sink = stream_paths(spark, "stage_claims", source_glob, root)
-    stream = spark.readStream.schema(RAW_CLAIMS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        source_glob
-    )
+    stream = read_files(spark, source_glob, RAW_CLAIMS, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        write_batch(current_versions(batch), sink, batch_id)
 
-    writer = current_versions(stream).writeStream.outputMode("update").foreachBatch(upsert)
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), sink
 
 
 def current_claims(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    """The current-claims table: each claim's row from its latest micro-batch."""
+    """The current-claims table: each claim's winner among the versions that the micro-batches stored.
+
+    The staging order decides again, so a late, older version never replaces
+    a newer one and a repeated version changes nothing.
+    """
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    return latest_by_batch(read_changelog(spark, sink, full), ["claim_id"]).select(*CURRENT_COLUMNS)
+    stored = read_changelog(spark, sink, full).select(*CURRENT_COLUMNS)
+    return latest_per_key(stored, "claim_id", version_order(CURRENT_COLUMNS))
 
 
 def stream_stage_claims(spark: SparkSession, data_dir: str, *, root: str | None = None,

@@ -101,7 +101,7 @@ def test_denial_stream_with_a_longer_lookback_in_the_same_root(spark, small_dir)
 
 
 def test_files_that_have_arrived_share_a_batch(spark, small_dir):
-    for module, table in ((cash_stream, "payments"),):
+    for module, table in ((claims_stream, "raw_claims"), (cash_stream, "payments")):
         src, root = tempfile.mkdtemp(prefix="many-src-"), tempfile.mkdtemp(prefix="many-stream-")
         split_files(read_table(spark, small_dir, table).limit(200), src, table, 4)
         q, sink = module.start(spark, os.path.join(src, f"{table}*.parquet"), root=root)
@@ -109,6 +109,13 @@ def test_files_that_have_arrived_share_a_batch(spark, small_dir):
         assert os.listdir(sink) == ["micro_batch=0"]
 
 
+def test_claims_stream_keeps_no_state_per_claim(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="claims-state-")
+    query, sink = claims_stream.start(spark, os.path.join(small_dir, "raw_claims.parquet"), root=root)
+    query.awaitTermination()
+    assert "state" not in os.listdir(os.path.join(os.path.dirname(sink), "checkpoint"))
+
+
 def test_cash_stream_replays_a_batch_once(spark, small_dir):
     raw = read_table(spark, small_dir, "payments")
     src, root = tempfile.mkdtemp(prefix="replay-src-"), tempfile.mkdtemp(prefix="replay-stream-")
