@@ -14,10 +14,10 @@ from rcmspark.plans import inputs
 from rcmspark.sources.readers import table_path
 from rcmspark.sources.schemas import RAW_DENIALS
 from rcmspark.sources.sinks import write_table
-from rcmspark.streaming.common import BATCH_COL, read_changelog, stream_paths, write_batch
+from rcmspark.streaming.common import BATCH_COL, read_changelog, read_files, stream_paths, write_batch
 
 
-def start(spark: SparkSession, source_glob: str, *, root: str | None = None, max_files_per_trigger: int = 1,
+def start(spark: SparkSession, source_glob: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
           available_now: bool = True):
     """Start the stream; returns (query, sink of staged denial rows).
 
@@ -28,9 +28,7 @@ def start(spark: SparkSession, source_glob: str, *, root: str | None = None, max
     counted twice.
     """
     checkpoint, sink = stream_paths(spark, "denial_summary", source_glob, root)
-    stream = spark.readStream.schema(RAW_DENIALS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        source_glob
-    )
+    stream = read_files(spark, source_glob, RAW_DENIALS, max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_batch(stage_denials(batch, default_run_ts()), sink, batch_id)

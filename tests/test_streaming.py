@@ -101,7 +101,7 @@ def test_denial_stream_with_a_longer_lookback_in_the_same_root(spark, small_dir)
 
 
 def test_files_that_have_arrived_share_a_batch(spark, small_dir):
-    for module, table in ((claims_stream, "raw_claims"), (cash_stream, "payments")):
+    for module, table in ((claims_stream, "raw_claims"), (cash_stream, "payments"), (denials_stream, "raw_denials")):
         src, root = tempfile.mkdtemp(prefix="many-src-"), tempfile.mkdtemp(prefix="many-stream-")
         split_files(read_table(spark, small_dir, table).limit(200), src, table, 4)
         q, sink = module.start(spark, os.path.join(src, f"{table}*.parquet"), root=root)
