@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rcmspark.functions.text import clean_diagnosis_code
 from rcmspark.operators.aging import with_claim_flags
+from rcmspark.sources.sinks import materialize
 
 CLAIM_CATEGORICAL = ["payer_id", "payer_type", "procedure_code", "place_of_service_code", "revenue_code", "dx_chapter"]
 CLAIM_NUMERIC = ["log_billed", "service_to_bill_days"]
@@ -44,8 +45,12 @@ def _holdout(df: DataFrame, key: str, share: int = 5) -> tuple[DataFrame, DataFr
 
 
 def fit(df: DataFrame, categorical: list[str], numeric: list[str], label: str) -> PipelineModel:
-    """Fit on all rows."""
-    return _pipeline(categorical, numeric, label).fit(df)
+    """Fit on all rows.
+
+    Indexing, encoding and the regression each read the rows, so the columns
+    that they use are stored once first.
+    """
+    return _pipeline(categorical, numeric, label).fit(materialize(df.select(*categorical, *numeric, label)))
 
 
 def holdout_auc(df: DataFrame, categorical: list[str], numeric: list[str], label: str, key: str) -> float:
@@ -116,8 +121,11 @@ def appeal_training_set(denials_with_payer: DataFrame) -> DataFrame:
 
 def appeal_success(denials_with_payer: DataFrame) -> DataFrame:
     """Probability that an open denial is overturned, from decided appeals."""
-    feats = denial_features(denials_with_payer)
-    fitted = fit(appeal_training_set(denials_with_payer), DENIAL_CATEGORICAL, DENIAL_NUMERIC, "overturned")
+    used = ["denial_id", "claim_id", "denied_amount", "denial_date", "appeal_date", "appeal_status", "is_open"]
+    # Training and scoring both need the claim's payer, which takes a join with the claims.
+    stored = materialize(denials_with_payer.select(*used, *DENIAL_CATEGORICAL))
+    feats = denial_features(stored)
+    fitted = fit(appeal_training_set(stored), DENIAL_CATEGORICAL, DENIAL_NUMERIC, "overturned")
     scored = fitted.transform(feats.where(F.col("is_open")))
     p = probability(scored)
     out = scored.select(

@@ -23,6 +23,9 @@ def denial_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appeal_success_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overturn probability of each open denial, learned from decided appeals."""
-    with_payer = attach_claim_payer(inputs.denials(spark, data_dir), inputs.claims(spark, data_dir))
-    return ops.appeal_success(with_payer)
+    """Overturn probability of each open denial, learned from decided appeals.
+
+    Only the claims that denials name are staged, since only their payer is needed.
+    """
+    denials = inputs.denials(spark, data_dir)
+    return ops.appeal_success(attach_claim_payer(denials, inputs.claims_for(spark, data_dir, denials)))

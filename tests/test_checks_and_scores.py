@@ -102,3 +102,8 @@ def test_staged_claims_are_read_once_for_all_checks(spark, small_dir):
     with contextlib.redirect_stdout(buf):
         quality_jobs.check_unique(spark, small_dir).explain()
     assert "raw_claims" not in buf.getvalue()
+
+
+def test_appeal_scores_stage_the_claims_once(spark, small_dir):
+    scored = scoring.appeal_success_score(spark, small_dir)
+    assert not any("raw_claims" in path for path in scored.inputFiles())
