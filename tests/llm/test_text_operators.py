@@ -172,6 +172,17 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert toxicity.drop_toxic(none, marks).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "GROUP", 200_000)
+    # Made-up texts: few of the many toxic ones hold the second word, so a part of the rows would not teach it.
+    rows = [(k, f"{C.prose(12, k)} {('qualm' if k % 400 == 0 else 'vile') if k % 2 == 0 else 'kind'}") for k in range(16000)]
+    docs = C.frame(spark, rows)
+    model = toxicity.train(docs, spark.createDataFrame([(k, int(k % 2 == 0)) for k, _ in rows], "doc_id long, toxic int"))
+    asked = C.frame(spark, [(k, f"{C.prose(12, 20000 + k)} {'qualm' if k % 2 == 0 else 'kind'}") for k in range(40)])
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(asked, model).collect()}
+    assert np.mean([(s >= 0.5) == (k % 2 == 0) for k, s in scores.items()]) > 0.9
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     want = defaultdict(list)
     for name, body in {"a": [1, 2, 9, 9, 3, 4, 5, 6, 7, 8, 9], "b": [1, 2, 3, 4, 5, 6, 7], "c": [9], "d": []}.items():
