@@ -111,7 +111,7 @@ def test_files_that_have_arrived_share_a_batch(spark, small_dir):
 
 def test_claims_stream_keeps_no_state_per_claim(spark, small_dir):
     root = tempfile.mkdtemp(prefix="claims-state-")
-    query, sink = claims_stream.start(spark, os.path.join(small_dir, "raw_claims.parquet"), root=root)
+    query, sink = claims_stream.start(spark, os.path.join(small_dir, "raw_claims*.parquet"), root=root)
     query.awaitTermination()
     assert "state" not in os.listdir(os.path.join(os.path.dirname(sink), "checkpoint"))
 
