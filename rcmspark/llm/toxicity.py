@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rcmspark.llm import blocks as B
 from rcmspark.llm import text as T
 from rcmspark.sources.sinks import materialize
 
@@ -196,16 +197,22 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed word ids in place of each text."""
     for whole in batches:
         for batch in T.pieces(whole):
             ids, offsets = word_ids(batch["text"])
             ids = ids.astype(np.uint16)
-            words = [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch["checked"], batch["lang"], batch["toxic"], pa.array(words, pa.binary())], names=["checked", "lang", "toxic", "words"])
+            words = [B.pack(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            kept = ["doc_id", "checked", "lang", "size"]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(words, pa.binary())], names=[*kept, "words"])
 
 
-def _words(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(w, np.uint16).reshape(-1, 2).astype(np.int32) for w in column.to_pylist()]
+def _words(column: pa.Array) -> list[bytes]:
+    return [B.unpack(w)[0] for w in column.to_pylist()]
+
+
+def _ids(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint16).reshape(-1, 2).astype(np.int32)
 
 
 def _summed(rows: DataFrame, size: int, of_group: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray:
@@ -213,9 +220,9 @@ def _summed(rows: DataFrame, size: int, of_group: Callable[[list[np.ndarray], np
     cut = 1 << 14
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = sorted((w, t) for b in batches for w, t in zip(b["words"].to_pylist(), b["toxic"].to_pylist()))
+        texts = sorted((w, t) for b in batches for w, t in zip(_words(b["words"]), b["toxic"].to_pylist()))
         if texts:
-            out = of_group(_words(pa.array([w for w, _ in texts], pa.binary())), np.array([t for _, t in texts], np.float32)).astype(np.float32)
+            out = of_group([_ids(w) for w, _ in texts], np.array([t for _, t in texts], np.float32)).astype(np.float32)
             parts = [out[a : a + cut].tobytes() for a in range(0, size, cut)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["part", "numbers"])
 
@@ -236,21 +243,22 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     the share of toxic labels, and rejects nothing.
     """
     sc = docs.sparkSession.sparkContext
-    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    learned = docs.where(~held_out(F.col("doc_id")))
-    sizes = learned.select("doc_id", F.octet_length("text").alias("size")).join(usable, "doc_id")
-    n, n_toxic, size = sizes.agg(F.count("*"), F.sum("toxic"), F.sum("size")).first()
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    learned = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    parts = 1 + (learned.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP
+    checked = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("checked")
+    texts = learned.select(F.col("doc_id").cast("long").alias("doc_id"), checked, F.col("lang").cast("string").alias("lang"), F.octet_length("text").cast("long").alias("size"), "text")
+    # The texts' word ids move once, to where their labels are, and stay in these parts.
+    words = texts.mapInArrow(_encoded, "doc_id long, checked boolean, lang string, size long, words binary").repartition(parts, "doc_id")
+    rows = materialize(words.join(usable.repartition(parts, "doc_id"), "doc_id").drop("doc_id"))
+    n, n_toxic, size = rows.agg(F.count("*"), F.sum("toxic"), F.sum("size")).first()
     model = new_model()
     if not n_toxic or n_toxic == n:
         share = usable.agg(F.avg("toxic")).first()[0] or 0.0
         model.scale, model.shift, model.thresholds = 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))), {None: 2.0}
         return model
-    checked = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("checked")
-    texts = learned.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).join(usable, "doc_id").select(checked, "lang", "toxic", "text")
-    # Each partition is a group, so its texts fit into a task's memory however many there are.
-    groups = texts.mapInArrow(_encoded, "checked boolean, lang string, toxic int, words binary").repartition(1 + (size or 0) // GROUP)
-    rows = materialize(groups)
-    seen = rows.where(~F.col("checked"))
+    # Each group of parts is trained in one task, so its texts fit into the task's memory however many there are.
+    seen = rows.where(~F.col("checked")).coalesce(1 + (size or 0) // GROUP)
 
     def counts(ids: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
         return np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=BUCKETS)
@@ -274,7 +282,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _words(batch["words"])
+            ids = [_ids(w) for w in _words(batch["words"])]
             if ids:
                 x = logits(sent.value, np.concatenate(ids), np.concatenate([[0], np.cumsum([len(i) for i in ids])]))
                 steps = pa.array(np.rint(np.clip(x, -30, 30) * STEPS).astype(np.int32))

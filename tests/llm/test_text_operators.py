@@ -14,6 +14,7 @@ import tiktoken
 
 from rcmspark.llm import bpe, mixing, pii, quality, token_counts, toxicity
 from tests.llm import corpus as C
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -183,6 +184,25 @@ def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
     assert np.mean([(s >= 0.5) == (k % 2 == 0) for k, s in scores.items()]) > 0.9
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_toxicity_encodes_texts_before_their_only_shuffle(spark, monkeypatch, broadcast):
+    plans, store = [], toxicity.materialize
+    monkeypatch.setattr(toxicity, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    monkeypatch.setattr(toxicity, "GROUP", 8000)
+    monkeypatch.setattr(toxicity, "LEAST_TRAINED", 1)
+    docs = C.frame(spark, [(k, C.prose(20, k)) for k in range(200)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        toxicity.train(docs, spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    (plan,) = plans
+    # One for the texts and one for the labels.
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == 2
+    assert plan.index(" Exchange ") < plan.index("MapInArrow")
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     want = defaultdict(list)
     for name, body in {"a": [1, 2, 9, 9, 3, 4, 5, 6, 7, 8, 9], "b": [1, 2, 3, 4, 5, 6, 7], "c": [9], "d": []}.items():
